@@ -20,11 +20,12 @@ import json
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from coinpulse.operators.merge import upsert_with_policy
+
 MARK_COLUMN = "fetched_at"
 
 LOG_TABLE = "_commits"
@@ -52,18 +53,19 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[Commit] | None = None
+        # An empty append makes sure the log exists, so reads of it never fail.
+        self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/{LOG_TABLE}"
+        )
 
     # ------------------------------------------------------------------ log
     def _commits(self) -> list[Commit]:
         if self._cache is None:
-            try:
-                log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
-                rows = log.select(
-                    "table_name", "generation", "segment", "kind", "row_count",
-                    "max_fetched_at", "schema_json",
-                ).collect()
-            except AnalysisException:
-                rows = []
+            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
+            rows = log.select(
+                "table_name", "generation", "segment", "kind", "row_count",
+                "max_fetched_at", "schema_json",
+            ).collect()
             self._cache = [Commit(*r) for r in rows]
         return self._cache
 
@@ -82,7 +84,8 @@ class TableStore:
         )]
         entry = self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
-        self._cache = None
+        # This store is the only writer, so its view of the log stays current.
+        self._commits().append(commit)
 
     # ---------------------------------------------------------------- reads
     def exists(self, table: str) -> bool:
@@ -154,3 +157,27 @@ class TableStore:
         if [f.name for f in stored.fields] != df.columns:
             raise ValueError(f"append to {table!r} needs columns {stored.fieldNames()}, got {df.columns}")
         return self._write_segment(table, df, current[0].generation, "append", run_ts)
+
+    def upsert(self, table: str, batch: DataFrame, keys: list[str], policy: str = "ignore",
+               run_ts: dt.datetime | None = None) -> Commit:
+        """Merge ``batch`` on ``keys`` under a schema ``policy`` and store the result as a new generation.
+
+        The merged rows are computed from the current generation and written
+        beside it, so the rewrite never reads and writes the same files.
+        """
+        if not self.exists(table):
+            return self.replace(table, batch, run_ts)
+        merged = upsert_with_policy(self.read(table), batch, keys, policy)
+        return self.replace(table, merged, run_ts)
+
+    def read_at_or_after(self, table: str, ts: dt.datetime) -> DataFrame:
+        """Segments that hold some ``fetched_at`` at or after ``ts`` (rows still to be filtered)."""
+        current = self._current(table)
+        schema = self.schema(table)
+        paths = [
+            f"{self.root}/{c.segment}" for c in current
+            if c.row_count > 0 and c.max_fetched_at is not None and c.max_fetched_at >= ts
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
