@@ -15,8 +15,9 @@ from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
 from coinpulse.plans import enriched, feed_reports, market_reports, marts, staging, trending_reports
-from coinpulse.session import configure
-from coinpulse.sources.raw import MARKETS, TRENDING, read_poll_log, read_raw
+from coinpulse.session import configure, work_folder
+from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
+from coinpulse.sources.store import TableStore
 
 
 def market_envelopes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -310,3 +311,43 @@ def staging_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]
 def staging_not_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null counts of the seven checked staging columns; no row is removed."""
     return feed_reports.not_null_report(staging_tables(spark, source_dir))
+
+
+# ------------------------------------------------------------ ingest and quarantine
+def ingest_raw_markets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed market records parsed to ``(payload, fetched_at, loaded_at)``; unparsable ones set aside."""
+    configure(spark)
+    clean, _ = ingest_raw(read_raw(spark, source_dir, MARKETS))
+    return clean
+
+
+def ingest_raw_trending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed trending polls parsed to ``(payload, fetched_at, loaded_at)``; unparsable ones set aside."""
+    configure(spark)
+    clean, _ = ingest_raw(read_raw(spark, source_dir, TRENDING))
+    return clean
+
+
+def quarantine_market_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Staged market rows breaking the not-null rules, with reasons.
+
+    Clean rows are written to the staging table and quarantined rows to a side
+    table (in a fresh folder under the checkpoint root); the side table is
+    returned.
+    """
+    store = TableStore(spark, work_folder(spark, "quarantine_market_rows"))
+    clean, quarantined = feed_reports.split_market_quarantine(stg_coins_markets(spark, source_dir))
+    store.replace("stg_coins_markets", clean)
+    store.replace("stg_coins_markets_quarantine", quarantined.select("coin_id", "fetched_at", "last_updated", "reason"))
+    return store.read("stg_coins_markets_quarantine")
+
+
+def quarantine_nft_money(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NFT rows with parsed money, bad money text set aside in a quarantine table instead of failing."""
+    store = TableStore(spark, work_folder(spark, "quarantine_nft_money"))
+    nfts = stg_trending_nfts(spark, source_dir)
+    bad = trending_reports.nft_money_is_bad()
+    store.replace("stg_trending_nfts_quarantine", nfts.where(bad))
+    good = enriched.int_nfts_enriched(nfts.where(~bad)).drop("ingested_at")
+    store.replace("int_nfts_enriched", good)
+    return store.read("int_nfts_enriched")

@@ -148,11 +148,17 @@ def stg_coins_markets(envelopes: DataFrame, run_ts: dt.datetime | None = None) -
     return envelopes.select(*typed_fields(F.col("v"), MARKET_FIELDS), "fetched_at", run_stamp(run_ts))
 
 
+def flatten_typed(envelopes: DataFrame, list_name: str, fields: list[FieldSpec],
+                  run_ts: dt.datetime | None = None) -> DataFrame:
+    """One row per element of ``list_name`` in each trending poll, typed by ``fields``."""
+    items = flatten_list(envelopes, "v", list_name, "item", keep=["fetched_at"])
+    return items.select(*typed_fields(F.col("item"), fields), "fetched_at", run_stamp(run_ts))
+
+
 def stg_trending_list(envelopes: DataFrame, table: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """One typed row per element of one list of each trending poll."""
     list_name, fields = TRENDING_LISTS[table]
-    items = flatten_list(envelopes, "v", list_name, "item", keep=["fetched_at"])
-    return items.select(*typed_fields(F.col("item"), fields), "fetched_at", run_stamp(run_ts))
+    return flatten_typed(envelopes, list_name, fields, run_ts)
 
 
 def stg_coins_trending(envelopes: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinpulse.functions.arithmetic import liquidity_ratio as ratio
@@ -61,7 +61,7 @@ def nft_money_fields(nft_stg: DataFrame) -> DataFrame:
     return nft_stg.select("nft_id", "fetched_at", fields).select("nft_id", "fetched_at", "f.field", "f.raw_text")
 
 
-def nft_money_is_bad(nft_stg_columns: list[str] | None = None):
+def nft_money_is_bad() -> Column:
     """True for NFT rows with any money text that is not a number after stripping."""
     bad = None
     for _, col in NFT_MONEY_FIELDS:
