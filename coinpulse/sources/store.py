@@ -31,7 +31,7 @@ MARK_COLUMN = "fetched_at"
 LOG_TABLE = "_commits"
 LOG_SCHEMA = (
     "table_name string, generation bigint, segment string, kind string, row_count bigint, "
-    "max_fetched_at timestamp_ntz, schema_json string, run_ts timestamp, committed_at timestamp"
+    "max_fetched_at timestamp_ntz, schema_json string, run_ts timestamp, committed_at timestamp, txn string"
 )
 
 
@@ -44,6 +44,7 @@ class Commit:
     row_count: int
     max_fetched_at: dt.datetime | None
     schema_json: str
+    txn: str | None = None
 
 
 class TableStore:
@@ -64,7 +65,7 @@ class TableStore:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
             rows = log.select(
                 "table_name", "generation", "segment", "kind", "row_count",
-                "max_fetched_at", "schema_json",
+                "max_fetched_at", "schema_json", "txn",
             ).collect()
             self._cache = [Commit(*r) for r in rows]
         return self._cache
@@ -80,7 +81,7 @@ class TableStore:
         row = [(
             commit.table_name, commit.generation, commit.segment, commit.kind,
             commit.row_count, commit.max_fetched_at, commit.schema_json,
-            run_ts, dt.datetime.now(dt.timezone.utc),
+            run_ts, dt.datetime.now(dt.timezone.utc), commit.txn,
         )]
         entry = self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1)
         entry.write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
@@ -121,8 +122,12 @@ class TableStore:
         return sum(c.row_count for c in self._current(table))
 
     # --------------------------------------------------------------- writes
+    def committed(self, table: str, txn: str) -> bool:
+        """Whether a write tagged ``txn`` was committed to ``table`` (makes replays idempotent)."""
+        return any(c.table_name == table and c.txn == txn for c in self._commits())
+
     def _write_segment(self, table: str, df: DataFrame, generation: int, kind: str,
-                       run_ts: dt.datetime | None) -> Commit:
+                       run_ts: dt.datetime | None, txn: str | None = None) -> Commit:
         segment = f"{table}/g{generation:06d}-{uuid.uuid4().hex}"
         stats = Observation(f"commit_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -138,6 +143,7 @@ class TableStore:
             row_count=int(got.get("rows", 0) or 0),
             max_fetched_at=got.get("mark"),
             schema_json=df.schema.json(),
+            txn=txn,
         )
         self._record(commit, run_ts)
         return commit
@@ -148,15 +154,24 @@ class TableStore:
         generation = max((c.generation for c in entries), default=0) + 1
         return self._write_segment(table, df, generation, "replace", run_ts)
 
-    def append(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None) -> Commit:
-        """Add ``df``'s rows to the current generation (columns as stored)."""
+    def append(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None,
+               txn: str | None = None) -> Commit | None:
+        """Add ``df``'s rows to the current generation (columns as stored).
+
+        With ``txn``, a write already committed under that tag is skipped, so
+        a replayed micro-batch adds nothing twice.
+        """
+        if txn is not None and self.committed(table, txn):
+            return None
         current = self._current(table)
         if not current:
-            return self.replace(table, df, run_ts)
+            entries = [c for c in self._commits() if c.table_name == table]
+            generation = max((c.generation for c in entries), default=0) + 1
+            return self._write_segment(table, df, generation, "replace", run_ts, txn)
         stored = self.schema(table)
         if [f.name for f in stored.fields] != df.columns:
             raise ValueError(f"append to {table!r} needs columns {stored.fieldNames()}, got {df.columns}")
-        return self._write_segment(table, df, current[0].generation, "append", run_ts)
+        return self._write_segment(table, df, current[0].generation, "append", run_ts, txn)
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str], policy: str = "ignore",
                run_ts: dt.datetime | None = None) -> Commit:

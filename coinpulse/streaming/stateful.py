@@ -1,0 +1,143 @@
+"""Stateful streaming: live per-poll top-20 lists and whole-day trending KPIs.
+
+Both keep a small state per group in Spark's state store (checkpointed with
+the query) through ``applyInPandasWithState``:
+
+* per poll, the best 20 rows seen so far: the top 20 of (state + new rows)
+  is the top 20 of all rows, so a late row simply updates its poll's list;
+* per calendar day, the set of coin ids and the running sums behind the five
+  trending KPIs, so late polls revise their day.
+
+Each group's new rows arrive as one Arrow batch; state stays bounded by the
+list length (movers) or by the number of distinct coins of a day (KPIs).
+Output runs in update mode: a group emits its whole current answer whenever
+it changes, and a sink keeps the newest emission per group.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+# The per-group functions below run in Python workers; shipping this module
+# by value means executors need pandas and pyspark but not this package.
+cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
+
+LIST_LENGTH = 20
+
+MOVER_COLUMNS = ["coin_id", "price_change_pct_24h", "current_price", "last_updated"]
+# Rank order: greatest change first, then coin id, price and provider time ascending, nulls last.
+MOVER_ORDER = ["price_change_pct_24h", "coin_id", "current_price", "last_updated"]
+MOVERS_SCHEMA = (
+    "fetched_at timestamp_ntz, mover_rank bigint, coin_id string, price_change_pct_24h double, "
+    "current_price double, last_updated timestamp_ntz"
+)
+MOVERS_STATE = "best string"
+
+
+def _encode_rows(pdf: pd.DataFrame) -> str:
+    out = pdf[MOVER_COLUMNS].copy()
+    out["last_updated"] = out["last_updated"].map(lambda t: None if pd.isna(t) else pd.Timestamp(t).isoformat())
+    return json.dumps(out.astype(object).where(out.notna(), None).values.tolist())
+
+
+def _decode_rows(text: str) -> pd.DataFrame:
+    pdf = pd.DataFrame(json.loads(text), columns=MOVER_COLUMNS)
+    pdf["last_updated"] = pd.to_datetime(pdf["last_updated"])
+    return pdf
+
+
+def best_of_poll(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a poll's new rows into its kept best rows and emit the renumbered list."""
+    frames = [b[MOVER_COLUMNS] for b in batches]
+    if state.exists:
+        frames.append(_decode_rows(state.get[0]))
+    rows = pd.concat(frames, ignore_index=True)
+    rows["last_updated"] = pd.to_datetime(rows["last_updated"])
+    best = rows.sort_values(
+        MOVER_ORDER, ascending=[False, True, True, True], na_position="last", kind="mergesort"
+    ).head(LIST_LENGTH).reset_index(drop=True)
+    state.update((_encode_rows(best),))
+    best.insert(0, "mover_rank", range(1, len(best) + 1))
+    best.insert(0, "fetched_at", key[0])
+    yield best[["fetched_at", "mover_rank", *MOVER_COLUMNS]]
+
+
+def live_top_movers(staged: DataFrame) -> DataFrame:
+    """Streaming top-20 gainers per poll from staged market rows (update mode)."""
+    rows = staged.where(F.col("fetched_at").isNotNull()).select(
+        "fetched_at",
+        "coin_id",
+        F.coalesce(F.col("price_change_pct_24h"), F.lit(0.0)).alias("price_change_pct_24h"),
+        "current_price",
+        "last_updated",
+    )
+    return rows.groupBy("fetched_at").applyInPandasWithState(
+        best_of_poll, MOVERS_SCHEMA, MOVERS_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+KPI_SCHEMA = (
+    "trend_date date, total_trending_coins bigint, avg_rank_position decimal(38,6), "
+    "avg_trending_price double, total_trending_marketcap decimal(38,0), total_trending_volume decimal(38,0)"
+)
+KPI_STATE = "coins string, n bigint, rank_sum bigint, price_sum double, cap_sum string, volume_sum string"
+
+
+def _add_decimal(total: str | None, values: pd.Series) -> str | None:
+    present = [Decimal(str(v)) for v in values if v is not None and not pd.isna(v)]
+    if not present:
+        return total
+    base = Decimal(total) if total is not None else Decimal(0)
+    return str(base + sum(present))
+
+
+def day_kpis(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold a day's new trending rows into its KPI state and emit the day's KPIs."""
+    if state.exists:
+        coins_json, n, rank_sum, price_sum, cap_sum, volume_sum = state.get
+        coins = set(json.loads(coins_json))
+    else:
+        coins, n, rank_sum, price_sum, cap_sum, volume_sum = set(), 0, 0, 0.0, None, None
+    for b in batches:
+        coins.update(c for c in b["coin_id"] if c is not None and not pd.isna(c))
+        n += len(b)
+        rank_sum += int(b["rank_position"].sum())
+        price_sum += float(b["current_price_usd"].sum())
+        cap_sum = _add_decimal(cap_sum, b["market_cap_usd"])
+        volume_sum = _add_decimal(volume_sum, b["total_volume_usd"])
+    state.update((json.dumps(sorted(coins)), n, rank_sum, price_sum, cap_sum, volume_sum))
+    mean_rank = (Decimal(rank_sum) / Decimal(n)).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP)
+    yield pd.DataFrame([{
+        "trend_date": key[0],
+        "total_trending_coins": len(coins),
+        "avg_rank_position": mean_rank,
+        "avg_trending_price": price_sum / n,
+        "total_trending_marketcap": None if cap_sum is None else Decimal(cap_sum),
+        "total_trending_volume": None if volume_sum is None else Decimal(volume_sum),
+    }])
+
+
+def live_daily_kpis(trending_enriched: DataFrame) -> DataFrame:
+    """Streaming whole-day trending KPIs from enriched trending rows (update mode)."""
+    rows = trending_enriched.where(F.col("fetched_at").isNotNull()).select(
+        F.to_date("fetched_at").alias("trend_date"),
+        "coin_id", "rank_position", "current_price_usd", "market_cap_usd", "total_volume_usd",
+    )
+    return rows.groupBy("trend_date").applyInPandasWithState(
+        day_kpis, KPI_SCHEMA, KPI_STATE, "update", GroupStateTimeout.NoTimeout
+    )
+
+
+def newest_emissions(versions: DataFrame, group: list[str]) -> DataFrame:
+    """The rows of each group's newest emission (greatest ``version``), without ``version``."""
+    w = Window.partitionBy(*group)
+    flagged = versions.withColumn("__newest", F.max("version").over(w))
+    return flagged.where(F.col("version") == F.col("__newest")).drop("version", "__newest")
