@@ -171,3 +171,110 @@ def stg_trending_nfts(envelopes: DataFrame, run_ts: dt.datetime | None = None) -
 
 def stg_trending_categories(envelopes: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     return stg_trending_list(envelopes, "stg_trending_categories", run_ts)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the staged tables over views named as the landed tables,
+# written independently of the field lists above so that a wrong path shows up
+# as a difference.  The run timestamp is left out.  Timestamps drop their zone
+# suffix and keep the wall-clock time; integers round half away from zero.
+
+STG_COINS_MARKETS_SQL = r"""
+select
+  json_extract_string(data, '$.id') as coin_id,
+  json_extract_string(data, '$.symbol') as symbol,
+  json_extract_string(data, '$.name') as name,
+  json_extract_string(data, '$.image') as image_url,
+  cast(json_extract_string(data, '$.current_price') as double) as current_price,
+  cast(json_extract_string(data, '$.market_cap') as double) as market_cap,
+  cast(round(cast(json_extract_string(data, '$.market_cap_rank') as double)) as bigint) as market_cap_rank,
+  cast(json_extract_string(data, '$.fully_diluted_valuation') as double) as fully_diluted_valuation,
+  cast(json_extract_string(data, '$.total_volume') as double) as total_volume,
+  cast(json_extract_string(data, '$.high_24h') as double) as high_24h,
+  cast(json_extract_string(data, '$.low_24h') as double) as low_24h,
+  cast(json_extract_string(data, '$.price_change_24h') as double) as price_change_24h,
+  cast(json_extract_string(data, '$.price_change_percentage_24h') as double) as price_change_pct_24h,
+  cast(json_extract_string(data, '$.market_cap_change_24h') as double) as market_cap_change_24h,
+  cast(json_extract_string(data, '$.market_cap_change_percentage_24h') as double) as market_cap_change_pct_24h,
+  cast(json_extract_string(data, '$.circulating_supply') as double) as circulating_supply,
+  cast(json_extract_string(data, '$.total_supply') as double) as total_supply,
+  cast(json_extract_string(data, '$.max_supply') as double) as max_supply,
+  cast(json_extract_string(data, '$.ath') as double) as all_time_high,
+  cast(json_extract_string(data, '$.ath_change_percentage') as double) as ath_change_pct,
+  cast(regexp_replace(json_extract_string(data, '$.ath_date'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as ath_date,
+  cast(json_extract_string(data, '$.atl') as double) as all_time_low,
+  cast(json_extract_string(data, '$.atl_change_percentage') as double) as atl_change_pct,
+  cast(regexp_replace(json_extract_string(data, '$.atl_date'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as atl_date,
+  json_extract_string(data, '$.roi.currency') as roi_currency,
+  cast(json_extract_string(data, '$.roi.percentage') as double) as roi_pct,
+  cast(json_extract_string(data, '$.roi.times') as double) as roi_times,
+  cast(regexp_replace(json_extract_string(data, '$.last_updated'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as last_updated,
+  cast(regexp_replace(json_extract_string(meta, '$.fetched_at'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as fetched_at
+from raw_coins_markets
+"""
+
+# One row per element of a list of each trending poll: (fetched_at, loaded_at, e).
+TRENDING_ELEMENTS_SQL = r"""
+select
+  cast(regexp_replace(json_extract_string(meta, '$.fetched_at'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as fetched_at,
+  loaded_at,
+  unnest(json_extract(data, '$.{list}[*]')) as e
+from raw_coins_trending
+"""
+
+STG_COINS_TRENDING_SQL = r"""
+select
+  json_extract_string(e, '$.item.id') as coin_id,
+  cast(round(cast(json_extract_string(e, '$.item.coin_id') as double)) as bigint) as coin_numeric_id,
+  json_extract_string(e, '$.item.name') as name,
+  json_extract_string(e, '$.item.symbol') as symbol,
+  cast(round(cast(json_extract_string(e, '$.item.market_cap_rank') as double)) as bigint) as market_cap_rank,
+  json_extract_string(e, '$.item.thumb') as image_thumb,
+  json_extract_string(e, '$.item.small') as image_small,
+  json_extract_string(e, '$.item.large') as image_large,
+  json_extract_string(e, '$.item.slug') as slug,
+  cast(json_extract_string(e, '$.item.price_btc') as double) as price_btc,
+  cast(round(cast(json_extract_string(e, '$.item.score') as double)) as bigint) as score,
+  cast(json_extract_string(e, '$.item.data.price') as double) as current_price_usd,
+  cast(json_extract_string(e, '$.item.data.price_btc') as double) as current_price_btc,
+  json_extract_string(e, '$.item.data.market_cap') as market_cap_str,
+  cast(json_extract_string(e, '$.item.data.market_cap_btc') as double) as market_cap_btc,
+  json_extract_string(e, '$.item.data.total_volume') as total_volume_str,
+  cast(json_extract_string(e, '$.item.data.total_volume_btc') as double) as total_volume_btc,
+  json_extract_string(e, '$.item.data.sparkline') as sparkline_url,
+  json_extract_string(e, '$.item.data.content.title') as content_title,
+  json_extract_string(e, '$.item.data.content.description') as content_description,
+  fetched_at
+from (""" + TRENDING_ELEMENTS_SQL.replace("{list}", "coins") + ")"
+
+STG_TRENDING_NFTS_SQL = r"""
+select
+  json_extract_string(e, '$.id') as nft_id,
+  json_extract_string(e, '$.name') as name,
+  json_extract_string(e, '$.symbol') as symbol,
+  cast(round(cast(json_extract_string(e, '$.nft_contract_id') as double)) as bigint) as nft_contract_id,
+  json_extract_string(e, '$.thumb') as image_thumb,
+  json_extract_string(e, '$.native_currency_symbol') as native_currency,
+  cast(json_extract_string(e, '$.floor_price_in_native_currency') as double) as floor_price_native,
+  cast(json_extract_string(e, '$.floor_price_24h_percentage_change') as double) as floor_price_pct_24h,
+  json_extract_string(e, '$.data.floor_price') as floor_price_str,
+  json_extract_string(e, '$.data.h24_volume') as h24_volume,
+  json_extract_string(e, '$.data.h24_average_sale_price') as h24_avg_sale_price,
+  json_extract_string(e, '$.data.sparkline') as sparkline_url,
+  fetched_at
+from (""" + TRENDING_ELEMENTS_SQL.replace("{list}", "nfts") + ")"
+
+STG_TRENDING_CATEGORIES_SQL = r"""
+select
+  cast(round(cast(json_extract_string(e, '$.id') as double)) as bigint) as category_id,
+  json_extract_string(e, '$.name') as name,
+  json_extract_string(e, '$.slug') as slug,
+  cast(round(cast(json_extract_string(e, '$.coins_count') as double)) as bigint) as coins_count,
+  cast(json_extract_string(e, '$.market_cap_1h_change') as double) as market_cap_1h_change,
+  cast(json_extract_string(e, '$.data.market_cap') as double) as market_cap_usd,
+  cast(json_extract_string(e, '$.data.market_cap_btc') as double) as market_cap_btc,
+  cast(json_extract_string(e, '$.data.total_volume') as double) as total_volume_usd,
+  cast(json_extract_string(e, '$.data.total_volume_btc') as double) as total_volume_btc,
+  json_extract_string(e, '$.data.sparkline') as sparkline_url,
+  fetched_at
+from (""" + TRENDING_ELEMENTS_SQL.replace("{list}", "categories") + ")"
