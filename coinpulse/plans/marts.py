@@ -9,6 +9,7 @@ from coinpulse.functions.arithmetic import liquidity_ratio
 from coinpulse.functions.labels import market_tier, trend_category
 from coinpulse.operators.ranking import top_k
 from coinpulse.operators.snapshot import latest_snapshot
+from coinpulse.plans.enriched import INT_COINS_ENRICHED_SQL, INT_TRENDING_ENRICHED_SQL
 
 TOP_MOVERS_K = 20
 
@@ -104,3 +105,47 @@ def mart_trending_coins(trending_enriched: DataFrame) -> DataFrame:
     summary = daily_trending_summary(trending_enriched)
     joined = attach_daily_summary(metrics, summary)
     return joined.select(*metrics.columns, *KPI_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the marts and the daily summary (without run timestamps).
+
+MART_TOP_MOVERS_SQL = f"""
+with c as ({INT_COINS_ENRICHED_SQL}),
+latest as (select * from c where fetched_at = (select max(fetched_at) from c))
+select * from (
+  select coin_id, symbol, name, current_price, market_cap, total_volume, price_change_pct_24h,
+    price_diff, price_change_pct_since_prev, market_cap_rank, fetched_at,
+    row_number() over (order by price_change_pct_24h desc, coin_id asc nulls last, symbol, name,
+      current_price, market_cap, total_volume, price_diff, price_change_pct_since_prev,
+      market_cap_rank, fetched_at) as mover_rank
+  from latest
+) where mover_rank <= 20
+"""
+
+DAILY_TRENDING_SUMMARY_SQL = f"""
+select cast(fetched_at as date) as trend_date,
+  count(distinct coin_id) as total_trending_coins,
+  round(avg(rank_position), 6) as avg_rank_position,
+  avg(current_price_usd) as avg_trending_price,
+  sum(market_cap_usd) as total_trending_marketcap,
+  sum(total_volume_usd) as total_trending_volume
+from ({INT_TRENDING_ENRICHED_SQL})
+group by 1
+"""
+
+MART_TRENDING_COINS_SQL = f"""
+with t as ({INT_TRENDING_ENRICHED_SQL}),
+s as ({DAILY_TRENDING_SUMMARY_SQL})
+select t.*,
+  case when t.market_cap_usd > 0 then round(t.total_volume_usd / t.market_cap_usd, 6) else 0 end
+    as volume_to_marketcap_ratio,
+  case when t.market_cap_rank between 1 and 10 then 'Top 10'
+       when t.market_cap_rank between 11 and 50 then 'Top 50'
+       when t.market_cap_rank between 51 and 100 then 'Top 100' else 'Others' end as market_tier,
+  case when t.rank_position between 1 and 5 then 'Hot Movers'
+       when t.rank_position between 6 and 10 then 'Trending' else 'Lower Trend' end as trend_category,
+  s.total_trending_coins, s.avg_rank_position, s.avg_trending_price,
+  s.total_trending_marketcap, s.total_trending_volume
+from t left join s on cast(t.fetched_at as date) = s.trend_date
+"""
