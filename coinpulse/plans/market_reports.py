@@ -13,7 +13,8 @@ from coinpulse.operators.asof import asof_latest
 from coinpulse.operators.ranking import top_k, top_k_per_group
 from coinpulse.operators.sequence import previous_value
 from coinpulse.operators.snapshot import latest_snapshot
-from coinpulse.plans.enriched import fill_market_defaults, with_previous_price
+from coinpulse.plans.enriched import INT_COINS_ENRICHED_SQL, fill_market_defaults, with_previous_price
+from coinpulse.plans.staging import STG_COINS_MARKETS_SQL, STG_COINS_TRENDING_SQL
 
 
 def poll_order(change: str, descending: bool = True) -> list[Column]:
@@ -63,7 +64,11 @@ def top_movers_by_poll_change(coins_enriched: DataFrame, k: int = 20) -> DataFra
 def top_movers_every_poll(coins_enriched: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` greatest 24h gainers of every poll (watch-list polls included)."""
     timed = coins_enriched.where(F.col("fetched_at").isNotNull())
-    ranked = top_k_per_group(timed, ["fetched_at"], poll_order("price_change_pct_24h"), k, "mover_rank")
+    # A coin listed twice in a poll ties on every rank column; its changes decide.
+    order = poll_order("price_change_pct_24h") + [
+        F.col("price_diff").asc_nulls_last(), F.col("price_change_pct_since_prev").asc_nulls_last()
+    ]
+    ranked = top_k_per_group(timed, ["fetched_at"], order, k, "mover_rank")
     return ranked.select(
         "fetched_at", "mover_rank", "coin_id", "current_price", "price_change_pct_24h",
         "price_diff", "price_change_pct_since_prev",
@@ -147,7 +152,8 @@ def latest_full_poll_time(envelopes: DataFrame) -> Column:
 def coin_latest_state(coins_enriched: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Each coin's most recent enriched row, flagged stale when older than the latest full poll."""
     cols = ["fetched_at", "current_price", "prev_price", "market_cap", "market_cap_rank"]
-    recency = F.struct("fetched_at", "last_updated", "current_price", "market_cap")
+    # Exact repeats tie on all of these; the greater previous price then decides.
+    recency = F.struct("fetched_at", "last_updated", "current_price", "market_cap", "prev_price", "market_cap_rank")
     latest = (
         coins_enriched.where(F.col("coin_id").isNotNull())
         .groupBy("coin_id")
@@ -259,3 +265,153 @@ def approx_change_quantiles_per_poll(stg: DataFrame, accuracy: int = 10000) -> D
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select("fetched_at", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the market reports over views named as the landed tables.
+
+_STG = f"({STG_COINS_MARKETS_SQL})"
+_ENRICHED = f"({INT_COINS_ENRICHED_SQL})"
+_ENVELOPES = r"""(
+  select cast(regexp_replace(json_extract_string(meta, '$.fetched_at'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as fetched_at,
+    json_extract(meta, '$.ids') is null as is_full_poll
+  from raw_coins_markets)"""
+
+LATEST_POLL_ROWS_SQL = f"""
+with s as (select * from {_STG})
+select coin_id, current_price, price_change_pct_24h, last_updated, fetched_at
+from s where fetched_at = (select max(fetched_at) from s)
+"""
+
+TOP_K_MOVERS_SQL = f"""
+select * from (
+  select coin_id, coalesce(price_change_pct_24h, 0.0) as price_change_pct_24h, current_price, fetched_at,
+    row_number() over (order by coalesce(price_change_pct_24h, 0.0) desc, coin_id asc nulls last,
+      current_price asc nulls last, last_updated asc nulls last) as mover_rank
+  from ({LATEST_POLL_ROWS_SQL})
+) where mover_rank <= 20
+"""
+
+TOP_LOSERS_LATEST_SQL = f"""
+select * from (
+  select coin_id, coalesce(price_change_pct_24h, 0.0) as price_change_pct_24h, current_price, fetched_at,
+    row_number() over (order by coalesce(price_change_pct_24h, 0.0) asc, coin_id asc nulls last,
+      current_price asc nulls last, last_updated asc nulls last) as loser_rank
+  from ({LATEST_POLL_ROWS_SQL})
+) where loser_rank <= 20
+"""
+
+TOP_MOVERS_BY_POLL_CHANGE_SQL = f"""
+with c as (select * from {_ENRICHED})
+select * from (
+  select coin_id, current_price, prev_price, price_change_pct_since_prev, fetched_at,
+    row_number() over (order by price_change_pct_since_prev desc, coin_id asc nulls last,
+      current_price asc nulls last, last_updated asc nulls last) as change_rank
+  from c where fetched_at = (select max(fetched_at) from c)
+) where change_rank <= 20
+"""
+
+TOP_MOVERS_EVERY_POLL_SQL = f"""
+select * from (
+  select fetched_at,
+    row_number() over (partition by fetched_at order by price_change_pct_24h desc, coin_id asc nulls last,
+      current_price asc nulls last, last_updated asc nulls last, price_diff, price_change_pct_since_prev) as mover_rank,
+    coin_id, current_price, price_change_pct_24h, price_diff, price_change_pct_since_prev
+  from {_ENRICHED} where fetched_at is not null
+) where mover_rank <= 20
+"""
+
+PREVIOUS_PRICE_SQL = f"select coin_id, fetched_at, current_price, prev_price from {_ENRICHED}"
+
+MARKET_BREADTH_PER_POLL_SQL = f"""
+select fetched_at,
+  count(distinct coin_id) as coins,
+  count(*) filter (where coin_id is not null and price_change_pct_24h > 0) as gainers,
+  count(*) filter (where coin_id is not null and price_change_pct_24h < 0) as losers,
+  count(*) filter (where coin_id is not null and price_change_pct_24h = 0) as flat,
+  avg(price_change_pct_24h) filter (where coin_id is not null) as mean_change_pct,
+  sum(market_cap) as total_market_cap
+from {_STG} where fetched_at is not null group by fetched_at
+"""
+
+ONE_ROW_PER_COIN_POLL_SQL = f"""
+select coin_id, fetched_at, last_updated, current_price, market_cap, total_volume, price_change_pct_24h, copies
+from (
+  select *, count(*) over (partition by coin_id, fetched_at) as copies,
+    row_number() over (partition by coin_id, fetched_at order by last_updated desc nulls last,
+      (current_price is not null) desc, market_cap desc nulls last, total_volume desc nulls last,
+      price_change_pct_24h desc nulls last) as pick
+  from {_STG} where coin_id is not null and fetched_at is not null
+) where pick = 1
+"""
+
+HOURLY_PRICE_BARS_SQL = f"""
+select coin_id, date_trunc('hour', fetched_at) as hour,
+  arg_min(current_price, (fetched_at, last_updated is null, last_updated, current_price)) as open,
+  max(current_price) as high, min(current_price) as low,
+  arg_max(current_price, (fetched_at, last_updated is not null, last_updated, current_price)) as close,
+  count(distinct fetched_at) as polls, count(*) as row_count
+from {_STG}
+where coin_id is not null and fetched_at is not null and current_price is not null
+group by 1, 2
+"""
+
+COIN_LATEST_STATE_SQL = f"""
+select coin_id, fetched_at, current_price, prev_price, market_cap, market_cap_rank,
+  fetched_at < (select max(fetched_at) from {_ENVELOPES} where is_full_poll) as stale
+from (
+  select *, row_number() over (partition by coin_id order by fetched_at desc nulls last,
+    last_updated desc nulls last, current_price desc, market_cap desc, prev_price desc,
+    market_cap_rank desc) as pick
+  from {_ENRICHED} where coin_id is not null
+) where pick = 1
+"""
+
+DAILY_MARKET_SUMMARY_SQL = f"""
+with c as (select * from {_ENRICHED} where fetched_at is not null),
+closing as (
+  select cast(fetched_at as date) as poll_date, max(fetched_at) as closing_at
+  from {_ENVELOPES} where is_full_poll and fetched_at is not null group by 1
+),
+at_close as (
+  select cast(c.fetched_at as date) as poll_date, sum(c.market_cap) as closing_market_cap,
+    arg_min(c.coin_id, (-c.price_change_pct_24h, c.coin_id is null, c.coin_id, c.current_price,
+      c.last_updated is null, c.last_updated)) as top_gainer
+  from c join closing on c.fetched_at = closing.closing_at group by 1
+),
+daily as (
+  select cast(fetched_at as date) as poll_date, count(distinct fetched_at) as polls,
+    count(distinct coin_id) as coins
+  from c group by 1
+)
+select d.poll_date, d.polls, d.coins, a.closing_market_cap, a.top_gainer
+from daily d left join at_close a using (poll_date)
+"""
+
+APPROX_CHANGE_QUANTILES_PER_POLL_EXACT_SQL = f"""
+select fetched_at, count(price_change_pct_24h) as n,
+  quantile_disc(price_change_pct_24h, 0.5) as p50, quantile_disc(price_change_pct_24h, 0.9) as p90
+from {_STG} where fetched_at is not null and price_change_pct_24h is not null group by 1
+"""
+
+TRENDING_VS_MARKET_PRICE_SQL = f"""
+with t as (
+  select row_number() over () as rid, coin_id, fetched_at, current_price_usd from ({STG_COINS_TRENDING_SQL})
+  where coin_id is not null and fetched_at is not null
+),
+m as (
+  select coin_id, fetched_at, last_updated, current_price from {_STG}
+  where coin_id is not null and fetched_at is not null and current_price is not null
+),
+ranked as (
+  select t.coin_id, t.fetched_at, t.current_price_usd, m.fetched_at as market_fetched_at,
+    m.current_price as market_price,
+    row_number() over (partition by t.rid
+      order by m.fetched_at desc, m.last_updated desc nulls last, m.current_price desc) as pick
+  from t left join m on m.coin_id = t.coin_id and m.fetched_at <= t.fetched_at
+)
+select coin_id, fetched_at, current_price_usd, market_fetched_at, market_price,
+  case when market_price is null or market_price = 0 or current_price_usd is null then null
+       else (current_price_usd - market_price) / market_price * 100 end as gap_pct
+from ranked where pick = 1
+"""
