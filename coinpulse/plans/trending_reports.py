@@ -11,6 +11,14 @@ from coinpulse.functions.labels import trend_category as category
 from coinpulse.functions.money import money_is_unparsable, parse_amount_lenient
 from coinpulse.operators.flatten import list_elements
 from coinpulse.operators.sequence import consecutive_runs, previous_value
+from coinpulse.plans.enriched import INT_NFTS_ENRICHED_SQL, INT_TRENDING_ENRICHED_SQL
+from coinpulse.plans.marts import DAILY_TRENDING_SUMMARY_SQL
+from coinpulse.plans.staging import (
+    STG_COINS_TRENDING_SQL,
+    STG_TRENDING_CATEGORIES_SQL,
+    STG_TRENDING_NFTS_SQL,
+    TRENDING_ELEMENTS_SQL,
+)
 
 TRENDING_LIST_NAMES = ["coins", "nfts", "categories"]
 
@@ -213,3 +221,157 @@ def co_listing_links(trending_stg: DataFrame, min_shared: int) -> DataFrame:
     return pairs.select(F.col("coin_a").alias("src"), F.col("coin_b").alias("dst")).unionByName(
         pairs.select(F.col("coin_b").alias("src"), F.col("coin_a").alias("dst"))
     )
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the trending reports over views named as the landed tables.
+
+_TRENDING = f"({INT_TRENDING_ENRICHED_SQL})"
+_COINS = f"({STG_COINS_TRENDING_SQL})"
+
+MARKET_TIER_SQL = f"""
+select coin_id, market_cap_rank, fetched_at,
+  case when market_cap_rank between 1 and 10 then 'Top 10'
+       when market_cap_rank between 11 and 50 then 'Top 50'
+       when market_cap_rank between 51 and 100 then 'Top 100' else 'Others' end as market_tier
+from {_TRENDING}
+"""
+
+TREND_CATEGORY_SQL = f"""
+select coin_id, rank_position, fetched_at,
+  case when rank_position between 1 and 5 then 'Hot Movers'
+       when rank_position between 6 and 10 then 'Trending' else 'Lower Trend' end as trend_category
+from {_TRENDING}
+"""
+
+LIQUIDITY_RATIO_SQL = f"""
+select coin_id, fetched_at, market_cap_usd, total_volume_usd,
+  case when market_cap_usd > 0 then round(total_volume_usd / market_cap_usd, 6) else 0 end
+    as volume_to_marketcap_ratio
+from {_TRENDING}
+"""
+
+ATTACH_DAILY_SUMMARY_SQL = f"""
+select t.coin_id, t.fetched_at, t.rank_position, s.total_trending_coins, s.avg_rank_position,
+  s.avg_trending_price, s.total_trending_marketcap, s.total_trending_volume
+from {_TRENDING} t left join ({DAILY_TRENDING_SUMMARY_SQL}) s on cast(t.fetched_at as date) = s.trend_date
+"""
+
+PARSE_MONEY_LENIENT_SQL = f"""
+select coin_id, fetched_at, 'market_cap' as field, market_cap_str as raw_text,
+  try_cast(regexp_replace(market_cap_str, '[^0-9.]', '', 'g') as decimal(38,0)) as amount
+from {_COINS}
+union all
+select coin_id, fetched_at, 'total_volume' as field, total_volume_str as raw_text,
+  try_cast(regexp_replace(total_volume_str, '[^0-9.]', '', 'g') as decimal(38,0)) as amount
+from {_COINS}
+"""
+
+PARSE_MONEY_STRICT_SQL = f"""
+with n as ({STG_TRENDING_NFTS_SQL})
+select nft_id, fetched_at, 'floor_price' as field, floor_price_str as raw_text,
+  cast(regexp_replace(floor_price_str, '[^0-9.]', '', 'g') as decimal(38,0)) as amount from n
+union all
+select nft_id, fetched_at, 'h24_volume', h24_volume,
+  cast(regexp_replace(h24_volume, '[^0-9.]', '', 'g') as decimal(38,0)) from n
+union all
+select nft_id, fetched_at, 'h24_average_sale_price', h24_avg_sale_price,
+  cast(regexp_replace(h24_avg_sale_price, '[^0-9.]', '', 'g') as decimal(38,0)) from n
+"""
+
+FLATTEN_TRENDING_LISTS_SQL = r"""
+with r as (
+  select cast(regexp_replace(json_extract_string(meta, '$.fetched_at'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) as fetched_at,
+    loaded_at, data
+  from raw_coins_trending
+), l as (
+  select fetched_at, loaded_at, 'coins' as list_name, json_extract(data, '$.coins[*]') as items from r
+  union all
+  select fetched_at, loaded_at, 'nfts', json_extract(data, '$.nfts[*]') from r
+  union all
+  select fetched_at, loaded_at, 'categories', json_extract(data, '$.categories[*]') from r
+)
+select fetched_at, loaded_at, list_name, coalesce(len(items), 0) as elements,
+  coalesce(len(list_filter(items, lambda x: json_type(x) = 'NULL')), 0) as null_elements
+from l
+"""
+
+COIN_TRENDING_FREQUENCY_SQL = f"""
+select coin_id, count(distinct fetched_at) as polls_listed, count(*) as appearances,
+  min(rank_position) as best_position, avg(rank_position) as avg_position,
+  min(fetched_at) as first_seen, max(fetched_at) as last_seen,
+  avg(case when rank_position <= 5 then 1.0 else 0.0 end) as hot_share
+from {_TRENDING} where coin_id is not null group by coin_id
+"""
+
+COIN_COTRENDING_PAIRS_SQL = f"""
+with l as (select distinct fetched_at, coin_id from {_COINS} where coin_id is not null and fetched_at is not null)
+select a.coin_id as coin_a, b.coin_id as coin_b, count(*) as shared_polls
+from l a join l b on a.fetched_at = b.fetched_at and a.coin_id < b.coin_id
+group by 1, 2
+"""
+
+CATEGORY_TRENDING_DAILY_SQL = f"""
+with c as (
+  select *, cast(fetched_at as date) as poll_date from ({STG_TRENDING_CATEGORIES_SQL})
+  where fetched_at is not null and category_id is not null
+), names as (
+  select poll_date, category_id, name,
+    row_number() over (partition by poll_date, category_id order by count(*) desc, name) as pick
+  from c where name is not null group by 1, 2, 3
+), latest as (
+  select poll_date, category_id, max(market_cap_usd) as last_market_cap_usd
+  from c where (poll_date, category_id, fetched_at) in (
+    select poll_date, category_id, max(fetched_at) from c group by 1, 2)
+  group by 1, 2
+)
+select s.poll_date, s.category_id, n.name, s.appearances, s.polls, s.avg_cap_1h_change, l.last_market_cap_usd
+from (
+  select poll_date, category_id, count(*) as appearances, count(distinct fetched_at) as polls,
+    avg(market_cap_1h_change) as avg_cap_1h_change
+  from c group by 1, 2
+) s
+left join (select * from names where pick = 1) n using (poll_date, category_id)
+left join latest l using (poll_date, category_id)
+"""
+
+NFT_FLOOR_CHANGES_SQL = f"""
+with n as (
+  select distinct * from ({STG_TRENDING_NFTS_SQL}) where nft_id is not null and fetched_at is not null
+), p as (
+  select nft_id, fetched_at, floor_price_native,
+    lag(floor_price_native) over (partition by nft_id order by fetched_at, floor_price_native asc nulls last) as prev_floor
+  from n
+)
+select nft_id, fetched_at, floor_price_native, prev_floor,
+  floor_price_native - prev_floor as floor_change,
+  case when prev_floor = 0 then null else (floor_price_native - prev_floor) / prev_floor * 100 end as floor_change_pct
+from p
+"""
+
+NFT_DAILY_ACTIVITY_SQL = f"""
+select cast(fetched_at as date) as poll_date, native_currency, count(distinct nft_id) as collections,
+  count(*) as appearances, sum(h24_volume_usd) as total_h24_volume, max(floor_price_native) as max_floor_native
+from ({INT_NFTS_ENRICHED_SQL}) where fetched_at is not null group by 1, 2
+"""
+
+TRENDING_STREAKS_SQL = f"""
+with polls as (
+  select fetched_at, row_number() over (order by fetched_at) as poll_no
+  from (select distinct fetched_at from ({TRENDING_ELEMENTS_SQL.replace("{list}", "coins")})
+        where fetched_at is not null
+        union
+        select distinct cast(regexp_replace(json_extract_string(meta, '$.fetched_at'),
+          '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp) from raw_coins_trending
+        where json_extract_string(meta, '$.fetched_at') is not null)
+), listed as (
+  select c.coin_id, c.fetched_at, min(c.score) as best_score, p.poll_no
+  from {_COINS} c join polls p using (fetched_at)
+  where c.coin_id is not null group by 1, 2, 4
+), runs as (
+  select *, poll_no - row_number() over (partition by coin_id order by poll_no) as run_id from listed
+)
+select coin_id, min(fetched_at) as started_at, max(fetched_at) as ended_at, count(*) as polls,
+  min(best_score) + 1 as best_position
+from runs group by coin_id, run_id
+"""
