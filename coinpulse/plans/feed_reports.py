@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coinpulse.plans.staging import MARKET_KEYS_READ
+from coinpulse.plans.staging import (
+    MARKET_KEYS_READ,
+    STG_COINS_MARKETS_SQL,
+    STG_COINS_TRENDING_SQL,
+    STG_TRENDING_CATEGORIES_SQL,
+    STG_TRENDING_NFTS_SQL,
+)
 
 
 def delay_seconds(loaded_at: Column, fetched_at: Column) -> Column:
@@ -212,3 +218,116 @@ def split_market_quarantine(stg: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = reasoned.where(F.col("reason") == "").drop("reason")
     quarantined = reasoned.where(F.col("reason") != "")
     return clean, quarantined
+
+
+# ---------------------------------------------------------------------------
+# DuckDB statements of the feed reports over views named as the landed tables.
+
+_POLL_TIME = r"cast(regexp_replace(json_extract_string(meta, '$.fetched_at'), '(Z|[+-][0-9][0-9]:?[0-9][0-9])$', '') as timestamp)"
+
+_FEEDS = f"""(
+  select 'markets' as feed, {_POLL_TIME} as fetched_at, loaded_at from raw_coins_markets
+  union all
+  select 'trending' as feed, {_POLL_TIME} as fetched_at, loaded_at from raw_coins_trending
+)"""
+
+_DELAY = "cast(floor(epoch_us(loaded_at) / 1e6 - epoch_us(fetched_at) / 1e6) as bigint)"
+
+POLL_HEALTH_DAILY_SQL = """
+select endpoint, cast(fetched_at as date) as poll_date, count(*) as requests,
+  count(*) filter (where http_status <> 200) as failed,
+  count(*) filter (where http_status = 429) as rate_limited,
+  count(*) filter (where http_status = 500) as server_errors,
+  count(*) filter (where http_status = 504) as timeouts,
+  count(*) filter (where attempt > 1) as retries,
+  avg(duration_ms) as mean_duration_ms, max(duration_ms) as max_duration_ms,
+  cast(sum(response_bytes) as bigint) as total_bytes, cast(sum(item_count) as bigint) as items
+from poll_log group by 1, 2
+"""
+
+PAYLOAD_KEY_DRIFT_SQL = f"""
+with k as (
+  select {_POLL_TIME} as fetched_at, data, unnest(json_keys(data)) as json_key from raw_coins_markets
+)
+select json_key, count(*) as rows,
+  count(*) filter (where json_type(data, '$."' || json_key || '"') = 'NULL') as null_rows,
+  min(fetched_at) as first_seen, max(fetched_at) as last_seen,
+  json_key in ({", ".join(f"'{k}'" for k in MARKET_KEYS_READ)}) as read_by_staging
+from k group by json_key
+"""
+
+FEED_FRESHNESS_SQL = f"""
+with f as (select * from {_FEEDS})
+select feed, max(fetched_at) as latest_fetched_at, max(loaded_at) as latest_loaded_at,
+  count(*) filter (where fetched_at is null) as untimed_rows,
+  quantile_disc({_DELAY}, 0.5) filter (where fetched_at is not null) as median_delay_seconds
+from f group by feed
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+with f as (select * from {_FEEDS} where fetched_at is not null),
+flagged as (
+  select f.*, exists (
+    select 1 from f g where g.feed = f.feed and g.fetched_at > f.fetched_at and g.loaded_at < f.loaded_at
+  ) as late
+  from f
+)
+select feed, cast(fetched_at as date) as poll_date, count(*) as rows,
+  count(*) filter (where late) as late_rows,
+  max({_DELAY}) filter (where late) as max_delay_seconds
+from flagged group by 1, 2
+"""
+
+RAW_REPEAT_REPORT_SQL = f"""
+select 'markets' as feed, count(*) as total_rows,
+  count(*) - (select count(*) from (select distinct data, meta, loaded_at from raw_coins_markets)) as exact_repeats,
+  (select count(*) from (select distinct data, meta, loaded_at from raw_coins_markets))
+    - (select count(*) from (select distinct data, meta from raw_coins_markets)) as relanded,
+  (select count(*) from (
+     select json_extract_string(data, '$.id') as id, {_POLL_TIME} as t from raw_coins_markets
+     where json_extract_string(data, '$.id') is not null and {_POLL_TIME} is not null
+     group by 1, 2 having count(*) > 1)) as repeated_keys
+from raw_coins_markets
+union all
+select 'trending', count(*),
+  count(*) - (select count(*) from (select distinct data, meta, loaded_at from raw_coins_trending)),
+  (select count(*) from (select distinct data, meta, loaded_at from raw_coins_trending))
+    - (select count(*) from (select distinct data, meta from raw_coins_trending)),
+  (select count(*) from (
+     select coin_id, fetched_at from ({STG_COINS_TRENDING_SQL})
+     where coin_id is not null and fetched_at is not null group by 1, 2 having count(*) > 1))
+from raw_coins_trending
+"""
+
+POLL_COMPLETENESS_SQL = """
+with r as (select * from poll_log where endpoint = 'coins/markets'),
+pages as (
+  select fetched_at, page, bool_or(http_status = 200) as ok from r group by 1, 2
+),
+landed as (
+  select r.fetched_at, count(*) as landed_rows
+  from (select distinct data, meta from raw_coins_markets) m
+  join r on r.http_status = 200
+    and r.request_id = cast(json_extract_string(m.meta, '$.request_id') as bigint)
+  group by 1
+)
+select cast(timezone('UTC', p.fetched_at) as timestamp) as fetched_at,
+  p.expected_items, coalesce(f.pages_failed, 0) as pages_failed, coalesce(l.landed_rows, 0) as landed_rows,
+  coalesce(f.pages_failed, 0) = 0 and coalesce(l.landed_rows, 0) = p.expected_items as complete
+from (select fetched_at, coalesce(sum(item_count) filter (where http_status = 200), 0) as expected_items
+      from r group by 1) p
+left join (select fetched_at, count(*) filter (where not ok) as pages_failed from pages group by 1) f using (fetched_at)
+left join landed l using (fetched_at)
+"""
+
+STAGING_NOT_NULL_REPORT_SQL = f"""
+select *, failures = 0 as passed from (
+select 'stg_coins_markets' as table_name, 'coin_id' as column_name, count(*) filter (where coin_id is null) as failures from ({STG_COINS_MARKETS_SQL})
+union all select 'stg_coins_markets', 'current_price', count(*) filter (where current_price is null) from ({STG_COINS_MARKETS_SQL})
+union all select 'stg_coins_markets', 'last_updated', count(*) filter (where last_updated is null) from ({STG_COINS_MARKETS_SQL})
+union all select 'stg_coins_trending', 'coin_id', count(*) filter (where coin_id is null) from ({STG_COINS_TRENDING_SQL})
+union all select 'stg_coins_trending', 'score', count(*) filter (where score is null) from ({STG_COINS_TRENDING_SQL})
+union all select 'stg_trending_categories', 'category_id', count(*) filter (where category_id is null) from ({STG_TRENDING_CATEGORIES_SQL})
+union all select 'stg_trending_nfts', 'nft_id', count(*) filter (where nft_id is null) from ({STG_TRENDING_NFTS_SQL})
+)
+"""

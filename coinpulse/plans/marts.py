@@ -126,7 +126,7 @@ select * from (
 DAILY_TRENDING_SUMMARY_SQL = f"""
 select cast(fetched_at as date) as trend_date,
   count(distinct coin_id) as total_trending_coins,
-  round(avg(rank_position), 6) as avg_rank_position,
+  cast(round(avg(rank_position), 6) as decimal(38,6)) as avg_rank_position,
   avg(current_price_usd) as avg_trending_price,
   sum(market_cap_usd) as total_trending_marketcap,
   sum(total_volume_usd) as total_trending_volume
@@ -138,8 +138,8 @@ MART_TRENDING_COINS_SQL = f"""
 with t as ({INT_TRENDING_ENRICHED_SQL}),
 s as ({DAILY_TRENDING_SUMMARY_SQL})
 select t.*,
-  case when t.market_cap_usd > 0 then round(t.total_volume_usd / t.market_cap_usd, 6) else 0 end
-    as volume_to_marketcap_ratio,
+  cast(case when t.market_cap_usd > 0 then round(t.total_volume_usd / t.market_cap_usd, 6) else 0 end
+    as decimal(38,6)) as volume_to_marketcap_ratio,
   case when t.market_cap_rank between 1 and 10 then 'Top 10'
        when t.market_cap_rank between 11 and 50 then 'Top 50'
        when t.market_cap_rank between 51 and 100 then 'Top 100' else 'Others' end as market_tier,

@@ -246,8 +246,8 @@ from {_TRENDING}
 
 LIQUIDITY_RATIO_SQL = f"""
 select coin_id, fetched_at, market_cap_usd, total_volume_usd,
-  case when market_cap_usd > 0 then round(total_volume_usd / market_cap_usd, 6) else 0 end
-    as volume_to_marketcap_ratio
+  cast(case when market_cap_usd > 0 then round(total_volume_usd / market_cap_usd, 6) else 0 end
+    as decimal(38,6)) as volume_to_marketcap_ratio
 from {_TRENDING}
 """
 
