@@ -74,11 +74,18 @@ class Refresh:
         else:
             self.store.replace(table, rows, self.run_ts)
 
-    def _upstream(self, upstream: str, table: str) -> DataFrame:
-        """Stored upstream rows newer than ``table``'s mark (all of them on a full build)."""
+    def _upstream(self, upstream: str, table: str) -> DataFrame | None:
+        """Stored upstream rows newer than ``table``'s mark (all of them on a full build).
+
+        None when the commit log shows the upstream table holds nothing newer
+        than the mark, so the table is already up to date.
+        """
         if not self._incremental(table):
             return self.store.read(upstream)
         mark = self._mark(table) or EPOCH
+        upstream_mark = self.store.mark(upstream)
+        if upstream_mark is None or upstream_mark <= mark:
+            return None
         return after_high_water_mark(self.store.read(upstream, newer_than=mark), mark)
 
     # -- tables ---------------------------------------------------------------
@@ -96,7 +103,10 @@ class Refresh:
 
     def int_coins_enriched(self) -> None:
         table = "int_coins_enriched"
-        base = enriched.fill_market_defaults(self._upstream("stg_coins_markets", table), self.run_ts)
+        upstream = self._upstream("stg_coins_markets", table)
+        if upstream is None:
+            return
+        base = enriched.fill_market_defaults(upstream, self.run_ts)
         if self._incremental(table):
             history = self.store.read(table).select("coin_id", *enriched.COIN_ORDER)
             rows = enriched.int_coins_enriched_increment(base, history)
@@ -106,11 +116,15 @@ class Refresh:
 
     def int_trending_enriched(self) -> None:
         table = "int_trending_enriched"
-        self._write(table, enriched.int_trending_enriched(self._upstream("stg_coins_trending", table), self.run_ts))
+        upstream = self._upstream("stg_coins_trending", table)
+        if upstream is not None:
+            self._write(table, enriched.int_trending_enriched(upstream, self.run_ts))
 
     def int_nfts_enriched(self) -> None:
         table = "int_nfts_enriched"
-        self._write(table, enriched.int_nfts_enriched(self._upstream("stg_trending_nfts", table), self.run_ts))
+        upstream = self._upstream("stg_trending_nfts", table)
+        if upstream is not None:
+            self._write(table, enriched.int_nfts_enriched(upstream, self.run_ts))
 
     def mart_top_movers(self) -> None:
         """Ranks the latest poll of the stored enriched table and upserts the list.
@@ -131,7 +145,9 @@ class Refresh:
 
     def mart_trending_coins(self) -> None:
         table = "mart_trending_coins"
-        self._write(table, marts.mart_trending_coins(self._upstream("int_trending_enriched", table)))
+        upstream = self._upstream("int_trending_enriched", table)
+        if upstream is not None:
+            self._write(table, marts.mart_trending_coins(upstream))
 
     # -- the whole run --------------------------------------------------------
     def run(self, markets_raw: DataFrame | None, trending_raw: DataFrame | None,

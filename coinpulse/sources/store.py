@@ -83,8 +83,7 @@ class TableStore:
             commit.row_count, commit.max_fetched_at, commit.schema_json,
             run_ts, dt.datetime.now(dt.timezone.utc), commit.txn,
         )]
-        entry = self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1)
-        entry.write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
+        self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
         # This store is the only writer, so its view of the log stays current.
         self._commits().append(commit)
 
@@ -145,6 +144,9 @@ class TableStore:
             schema_json=df.schema.json(),
             txn=txn,
         )
+        if kind == "append" and commit.row_count == 0 and txn is None:
+            # Nothing was added: the empty segment stays unlisted and unread.
+            return commit
         self._record(commit, run_ts)
         return commit
 
