@@ -19,17 +19,18 @@ from coinpulse.sources.store import TableStore
 TRENDING_STAGING = [t for t in STAGING_TABLES if t != "stg_coins_markets"]
 
 
-def _txn(name: str, batch_id: int) -> str:
-    return f"{name}:{batch_id}"
+def _txn(checkpoint: str, batch_id: int) -> str:
+    """Tag of one micro-batch: its query's checkpoint and its batch id."""
+    return f"{checkpoint}:{batch_id}"
 
 
-def stage_markets(raw: DataFrame, store: TableStore, checkpoint: str, name: str = "stage_markets",
+def stage_markets(raw: DataFrame, store: TableStore, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Start a query appending each batch of landed market rows to ``stg_coins_markets``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stg_coins_markets(staging.parse_envelope(batch), utc_now())
-        store.append("stg_coins_markets", staged, txn=_txn(name, batch_id))
+        store.append("stg_coins_markets", staged, txn=_txn(checkpoint, batch_id))
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -37,7 +38,7 @@ def stage_markets(raw: DataFrame, store: TableStore, checkpoint: str, name: str
     return writer.start()
 
 
-def stage_trending(raw: DataFrame, store: TableStore, checkpoint: str, name: str = "stage_trending",
+def stage_trending(raw: DataFrame, store: TableStore, checkpoint: str,
                    available_now: bool = True) -> StreamingQuery:
     """Start a query flattening each batch of trending polls into the three staging tables.
 
@@ -51,7 +52,7 @@ def stage_trending(raw: DataFrame, store: TableStore, checkpoint: str, name: str
         try:
             for table in TRENDING_STAGING:
                 rows = staging.stg_trending_list(envelopes, table, run_ts)
-                store.append(table, rows, txn=_txn(name, batch_id))
+                store.append(table, rows, txn=_txn(checkpoint, batch_id))
         finally:
             envelopes.unpersist()
 
