@@ -35,7 +35,20 @@ def _table_path(source_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
     """The landed rows of one raw feed (``raw_coins_markets`` or ``raw_coins_trending``)."""
-    return spark.read.schema(RAW_SCHEMA).parquet(_table_path(source_dir, feed))
+    return spread(spark.read.schema(RAW_SCHEMA).parquet(_table_path(source_dir, feed)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads rows over all cores when the files yield fewer splits than there are cores.
+
+    Parsing JSON is the costly step of staging; a feed landed as one or two
+    large row groups would otherwise parse in one or two tasks.  Landings of
+    many files already arrive in enough splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_poll_log(spark: SparkSession, source_dir: str) -> DataFrame:
