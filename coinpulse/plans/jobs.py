@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
-from coinpulse.plans import enriched, feed_reports, market_reports, marts, staging, trending_reports
+from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, staging, trending_reports
 from coinpulse.session import configure, work_folder
 from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
 from coinpulse.sources.store import TableStore
@@ -351,3 +351,14 @@ def quarantine_nft_money(spark: SparkSession, source_dir: str) -> DataFrame:
     good = enriched.int_nfts_enriched(nfts.where(~bad)).drop("ingested_at")
     store.replace("int_nfts_enriched", good)
     return store.read("int_nfts_enriched")
+
+
+# ------------------------------------------------------------------------ models
+def coin_return_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coins grouped by the shape of their daily return series."""
+    return models.coin_return_clusters(stg_coins_markets(spark, source_dir))
+
+
+def price_direction_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Held-out predictions of whether each coin's price rises by its next poll."""
+    return models.price_direction_model(stg_coins_markets(spark, source_dir))
