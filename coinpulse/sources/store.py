@@ -187,6 +187,14 @@ class TableStore:
         merged = upsert_with_policy(self.read(table), batch, keys, policy)
         return self.replace(table, merged, run_ts)
 
+    def compact(self, table: str, run_ts: dt.datetime | None = None) -> Commit:
+        """Rewrites the table's many appended segments as one new generation.
+
+        Incremental runs add one segment each; compacting now and then keeps
+        the number of files a read lists small.  The rows are unchanged.
+        """
+        return self.replace(table, self.read(table), run_ts)
+
     def read_at_or_after(self, table: str, ts: dt.datetime) -> DataFrame:
         """Segments that hold some ``fetched_at`` at or after ``ts`` (rows still to be filtered)."""
         current = self._current(table)

@@ -63,3 +63,12 @@ def test_upsert_writes_new_generation(spark, store_root):
     store.replace("t", _rows(spark, [(1, 1), (2, 1)]))
     store.upsert("t", _rows(spark, [(2, 1), (3, 2)]), ["k", "fetched_at"])
     assert sorted(r.k for r in store.read("t").collect()) == [1, 2, 3]
+
+
+def test_compact_keeps_rows_and_mark(spark, store_root):
+    store = TableStore(spark, store_root)
+    for d in (1, 2, 3):
+        store.append("t", _rows(spark, [(d, d)]))
+    store.compact("t")
+    assert sorted(r.k for r in store.read("t").collect()) == [1, 2, 3]
+    assert store.mark("t") == dt.datetime(2024, 1, 3)
