@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from coinpulse.plans import enriched, marts, staging
@@ -68,11 +70,26 @@ class Refresh:
     def _mark(self, table: str) -> dt.datetime | None:
         return self.store.mark(table) if self._incremental(table) else None
 
-    def _write(self, table: str, rows: DataFrame) -> None:
+    def _write(self, table: str, rows: DataFrame, landed: Observation | None = None) -> None:
         if self._incremental(table):
-            self.store.append(table, rows, self.run_ts)
+            self.store.append(table, rows, self.run_ts, landed=landed)
         else:
-            self.store.replace(table, rows, self.run_ts)
+            self.store.replace(table, rows, self.run_ts, landed=landed)
+
+    def _landed(self, table: str, raw: DataFrame) -> tuple[DataFrame, Observation]:
+        """Raw rows that can be newer than ``table``'s mark, observed for how far they reach.
+
+        A raw row newer than the mark cannot have landed before the rows an
+        earlier run already scanned (else that run would have taken it and
+        moved the mark past it), so only rows landed since then are read.
+        The bound is a plain ``loaded_at`` filter, pushed into the scan.
+        """
+        if self._incremental(table):
+            since = self.store.landed_through(table)
+            if since is not None:
+                raw = raw.where(F.col("loaded_at") >= F.lit(since))
+        seen = Observation(f"landed_{uuid.uuid4().hex}")
+        return raw.observe(seen, F.max("loaded_at").alias("landed_through")), seen
 
     def _upstream(self, upstream: str, table: str) -> DataFrame | None:
         """Stored upstream rows newer than ``table``'s mark (all of them on a full build).
@@ -90,16 +107,19 @@ class Refresh:
 
     # -- tables ---------------------------------------------------------------
     def stg_coins_markets(self, markets_raw: DataFrame) -> None:
-        env = staging.parse_envelope(markets_raw)
-        if self._incremental("stg_coins_markets"):
-            env = after_high_water_mark(env, self._mark("stg_coins_markets"))
-        self._write("stg_coins_markets", staging.stg_coins_markets(env, self.run_ts))
+        table = "stg_coins_markets"
+        raw, seen = self._landed(table, markets_raw)
+        env = staging.parse_envelope(raw)
+        if self._incremental(table):
+            env = after_high_water_mark(env, self._mark(table))
+        self._write(table, staging.stg_coins_markets(env, self.run_ts), seen)
 
     def stg_trending(self, table: str, trending_raw: DataFrame) -> None:
-        env = staging.parse_envelope(trending_raw)
+        raw, seen = self._landed(table, trending_raw)
+        env = staging.parse_envelope(raw)
         if self._incremental(table):
             env = after_high_water_mark(env, self._mark(table))
-        self._write(table, staging.stg_trending_list(env, table, self.run_ts))
+        self._write(table, staging.stg_trending_list(env, table, self.run_ts), seen)
 
     def int_coins_enriched(self) -> None:
         table = "int_coins_enriched"
