@@ -75,9 +75,14 @@ def int_coins_enriched(stg: DataFrame, run_ts: dt.datetime | None = None) -> Dat
 
 
 def last_stored_prices(history: DataFrame) -> DataFrame:
-    """One seed row per coin: its latest stored row's order columns (null ids form one group)."""
+    """One seed row per coin: its latest timed stored row's order columns (null ids form one group).
+
+    Rows without a poll time sort after every timed row, so rows newer than
+    the mark come before them and never take them as their previous row.
+    """
     row = F.struct(*[F.col(c) for c in COIN_ORDER])
-    latest = history.groupBy("coin_id").agg(F.max_by(row, order_struct(COIN_ORDER)).alias("s"))
+    timed = history.where(F.col("fetched_at").isNotNull())
+    latest = timed.groupBy("coin_id").agg(F.max_by(row, order_struct(COIN_ORDER)).alias("s"))
     return latest.select("coin_id", "s.*")
 
 

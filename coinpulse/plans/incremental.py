@@ -29,6 +29,8 @@ ENRICHED_TABLES = ["int_coins_enriched", "int_trending_enriched", "int_nfts_enri
 MART_TABLES = ["mart_top_movers", "mart_trending_coins"]
 # All stored tables in dependency order.
 ALL_TABLES = STAGING_TABLES + ENRICHED_TABLES + MART_TABLES
+# Side table of int_coins_enriched: each coin's last stored row (its previous-price seed).
+LAST_ROWS = "int_coins_enriched_last_rows"
 
 
 def newer_than(mark: dt.datetime | None) -> Column:
@@ -122,17 +124,36 @@ class Refresh:
         self._write(table, staging.stg_trending_list(env, table, self.run_ts), seen)
 
     def int_coins_enriched(self) -> None:
+        """Appends new enriched rows, seeded from each coin's last stored row.
+
+        The last stored row of every coin is kept in a small side table
+        (``LAST_ROWS``, one row per coin) rewritten after each write, so a run
+        reads O(coins) rows of state instead of aggregating the whole history.
+        If that table does not match the enriched table's mark (a run stopped
+        between the two writes), it is rebuilt from the history.
+        """
         table = "int_coins_enriched"
         upstream = self._upstream("stg_coins_markets", table)
         if upstream is None:
             return
         base = enriched.fill_market_defaults(upstream, self.run_ts)
         if self._incremental(table):
-            history = self.store.read(table).select("coin_id", *enriched.COIN_ORDER)
-            rows = enriched.int_coins_enriched_increment(base, history)
+            before = self.store.mark(table)
+            last = self._last_rows()
+            self._write(table, enriched.int_coins_enriched_increment(base, last))
+            added = after_high_water_mark(self.store.read(table, newer_than=before), before)
+            seeds = last.unionByName(added.select("coin_id", *enriched.COIN_ORDER))
         else:
-            rows = enriched.add_price_changes(enriched.with_previous_price(base))
-        self._write(table, rows)
+            self._write(table, enriched.add_price_changes(enriched.with_previous_price(base)))
+            seeds = self.store.read(table).select("coin_id", *enriched.COIN_ORDER)
+        self.store.replace(LAST_ROWS, enriched.last_stored_prices(seeds), self.run_ts)
+
+    def _last_rows(self) -> DataFrame:
+        """Each coin's last stored enriched row, from the side table when it is current."""
+        if self.store.exists(LAST_ROWS) and self.store.mark(LAST_ROWS) == self.store.mark("int_coins_enriched"):
+            return self.store.read(LAST_ROWS)
+        history = self.store.read("int_coins_enriched").select("coin_id", *enriched.COIN_ORDER)
+        return enriched.last_stored_prices(history)
 
     def int_trending_enriched(self) -> None:
         table = "int_trending_enriched"

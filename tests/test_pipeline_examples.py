@@ -166,3 +166,18 @@ def test_upsert_null_keys_never_match_and_repeats(spark):
     batch = spark.createDataFrame([(None, 9), (2, 7), (2, 8)], "k int, v int")
     got = sorted(map(tuple, upsert_with_policy(target, batch, ["k"]).collect()), key=str)
     assert got == sorted([(None, 1), (4, 4), (None, 9), (2, 7), (2, 8)], key=str)
+
+
+def test_new_rows_skip_untimed_history_when_seeded(spark, store_root):
+    rows = [
+        (coin("alpha", 100.0, 1.0), T1, loaded(1)),
+        (coin("alpha", 7.0, 1.0), None, loaded(2)),
+        (coin("alpha", 110.0, 1.0), T2, loaded(13)),
+    ]
+    raw = raw_rows(spark, rows)
+    store = TableStore(spark, store_root)
+    Refresh(store, full=True).run(landed_before(raw, loaded(5)), None, TABLES[:2])
+    Refresh(store).run(raw, None, TABLES[:2])
+    new = [r for r in store.read("int_coins_enriched").collect() if r.fetched_at is not None and r.fetched_at.hour == 12]
+    assert [(r.current_price, r.prev_price) for r in new] == [(110.0, 100.0)]
+    assert store.read(incremental.LAST_ROWS).count() == 1
