@@ -10,8 +10,8 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinpulse.operators.sequence import previous_value
@@ -112,9 +112,22 @@ def price_direction_model(stg: DataFrame, train_share: float = 0.8, seed: int =
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    scored = model.transform(test)
-    return scored.select(
-        "coin_id", "fetched_at", F.col("label").cast("int").alias("rose"),
-        vector_to_array("probability")[1].alias("p_rise"),
-        F.col("prediction").cast("int").alias("predicted_rise"),
-    )
+    p_rise = _rise_probability(model.stages[1].std.toArray(), model.stages[2])
+    scored = test.select("coin_id", "fetched_at", F.col("label").cast("int").alias("rose"), p_rise.alias("p_rise"))
+    return scored.withColumn("predicted_rise", (F.col("p_rise") > 0.5).cast("int"))
+
+
+def _rise_probability(std, classifier) -> Column:
+    """The fitted classifier's probability of a rise, as a column expression over the raw features.
+
+    Scoring with the fitted weights keeps the held-out pass inside generated
+    code and avoids shipping the model object (and its training summary, which
+    holds the session) to the executors.  A feature the scaler saw as constant
+    scales to 0, as ``StandardScaler`` does.
+    """
+    weights = classifier.coefficients.toArray()
+    margin = F.lit(float(classifier.intercept))
+    for name, w, s in zip(DIRECTION_FEATURES, weights, std):
+        if s > 0:
+            margin = margin + F.lit(float(w / s)) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))

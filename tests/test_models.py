@@ -50,3 +50,25 @@ def test_direction_model_beats_chance_on_held_out_polls(spark):
     accuracy = sum(r.rose == r.predicted_rise for r in scored) / len(scored)
     assert accuracy >= 0.9
     assert all(0.0 <= r.p_rise <= 1.0 for r in scored)
+
+
+def test_direction_model_scores_after_observed_writes(spark):
+    # Table commits record metrics with observe(), which gives the session state
+    # that cannot be serialised; scoring must not depend on shipping the session.
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+
+    seen = Observation("before_scoring")
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 10
+    start = dt.datetime(2024, 1, 1)
+    rows = []
+    for c in range(4):
+        price = 20.0 + c
+        for step in range(30):
+            signal = 1 if (step + c) % 3 else -1
+            t = start + dt.timedelta(hours=step)
+            rows.append((coin(f"o{c}", price, 2.0 * signal, _iso(t)), _iso(t), t))
+            price *= 1 + 0.02 * signal
+    scored = models.price_direction_model(_stg(spark, rows)).collect()
+    assert scored and all(r.predicted_rise == int(r.p_rise > 0.5) for r in scored)
