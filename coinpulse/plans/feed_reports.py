@@ -331,3 +331,14 @@ union all select 'stg_trending_categories', 'category_id', count(*) filter (wher
 union all select 'stg_trending_nfts', 'nft_id', count(*) filter (where nft_id is null) from ({STG_TRENDING_NFTS_SQL})
 )
 """
+
+QUARANTINE_MARKET_ROWS_SQL = f"""
+select coin_id, fetched_at, last_updated, reason from (
+  select *, concat_ws(',',
+    case when coin_id is null then 'coin_id' end,
+    case when current_price is null then 'current_price' end,
+    case when last_updated is null then 'last_updated' end,
+    case when fetched_at is null then 'fetched_at' end) as reason
+  from ({STG_COINS_MARKETS_SQL})
+) where reason <> ''
+"""

@@ -345,6 +345,27 @@ from (
 ) where pick = 1
 """
 
+MARKET_RANK_CHANGES_SQL = f"""
+with kept as (
+  select coin_id, fetched_at, market_cap_rank from (
+    select *, row_number() over (partition by coin_id, fetched_at order by last_updated desc nulls last,
+      (current_price is not null) desc, market_cap desc nulls last, total_volume desc nulls last,
+      price_change_pct_24h desc nulls last) as pick
+    from {_STG} where coin_id is not null and fetched_at is not null
+  ) where pick = 1
+),
+full_polls as (select distinct fetched_at from {_ENVELOPES} where is_full_poll and fetched_at is not null),
+ranked as (
+  select k.coin_id, k.fetched_at, k.market_cap_rank,
+    lag(k.fetched_at) over w as prev_fetched_at, lag(k.market_cap_rank) over w as prev_rank
+  from kept k semi join full_polls f on k.fetched_at = f.fetched_at
+  where k.market_cap_rank is not null
+  window w as (partition by k.coin_id order by k.fetched_at)
+)
+select coin_id, fetched_at, market_cap_rank, prev_fetched_at, prev_rank, prev_rank - market_cap_rank as rank_delta
+from ranked where prev_rank is not null and prev_rank <> market_cap_rank
+"""
+
 HOURLY_PRICE_BARS_SQL = f"""
 select coin_id, date_trunc('hour', fetched_at) as hour,
   arg_min(current_price, (fetched_at, last_updated is null, last_updated, current_price)) as open,

@@ -311,6 +311,25 @@ from l a join l b on a.fetched_at = b.fetched_at and a.coin_id < b.coin_id
 group by 1, 2
 """
 
+# Components with the default link threshold of 10 shared polls; ``reach`` is
+# the transitive closure of the links, so each coin reaches itself.
+CO_TRENDING_COMPONENTS_SQL = f"""
+with recursive l as (
+  select distinct fetched_at, coin_id from {_COINS} where coin_id is not null and fetched_at is not null
+),
+links as (
+  select a.coin_id as src, b.coin_id as dst
+  from l a join l b on a.fetched_at = b.fetched_at and a.coin_id <> b.coin_id
+  group by 1, 2 having count(*) >= 10
+),
+reach(src, dst) as (
+  select src, dst from links
+  union
+  select r.src, k.dst from reach r join links k on r.dst = k.src
+)
+select src as coin_id, min(dst) as component, count(distinct dst) as size from reach group by src
+"""
+
 CATEGORY_TRENDING_DAILY_SQL = f"""
 with c as (
   select *, cast(fetched_at as date) as poll_date from ({STG_TRENDING_CATEGORIES_SQL})

@@ -16,6 +16,7 @@ CASES = [
     (jobs.raw_repeat_report, fr.RAW_REPEAT_REPORT_SQL),
     (jobs.poll_completeness, fr.POLL_COMPLETENESS_SQL),
     (jobs.staging_not_null_report, fr.STAGING_NOT_NULL_REPORT_SQL),
+    (jobs.quarantine_market_rows, fr.QUARANTINE_MARKET_ROWS_SQL),
 ]
 
 
@@ -38,3 +39,13 @@ def test_approx_distinct_within_five_percent(spark, folder):
     assert est.keys() == exact.keys()
     for day, n in exact.items():
         assert int(n * 0.95) <= est[day] <= -(-n * 105 // 100)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_market_quarantine_splits_every_staged_row(spark, folder):
+    source = data_dir(folder)
+    staged = jobs.stg_coins_markets(spark, source)
+    clean, quarantined = fr.split_market_quarantine(staged)
+    assert clean.columns == staged.columns
+    assert clean.count() + quarantined.count() == staged.count()
+    assert clean.where(" or ".join(f"{c} is null" for c in fr.MARKET_QUARANTINE_COLUMNS)).count() == 0

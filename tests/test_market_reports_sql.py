@@ -19,6 +19,7 @@ CASES = [
     (jobs.coin_latest_state, mr.COIN_LATEST_STATE_SQL),
     (jobs.daily_market_summary, mr.DAILY_MARKET_SUMMARY_SQL),
     (jobs.trending_vs_market_price, mr.TRENDING_VS_MARKET_PRICE_SQL),
+    (jobs.market_rank_changes, mr.MARKET_RANK_CHANGES_SQL),
 ]
 
 

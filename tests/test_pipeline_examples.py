@@ -181,3 +181,39 @@ def test_new_rows_skip_untimed_history_when_seeded(spark, store_root):
     new = [r for r in store.read("int_coins_enriched").collect() if r.fetched_at is not None and r.fetched_at.hour == 12]
     assert [(r.current_price, r.prev_price) for r in new] == [(110.0, 100.0)]
     assert store.read(incremental.LAST_ROWS).count() == 1
+
+
+def test_rank_changes_between_full_polls(spark):
+    # Made-up polls: full polls at 00:00, 01:00, 02:00, 03:00 and 04:00; a
+    # watch-list poll of coin "a" at 01:30 must not count as a full poll.
+    import json
+
+    from coinpulse.plans import market_reports, staging
+    from coinpulse.sources.raw import RAW_SCHEMA
+
+    def landed(coin_id, rank, at, updated=None, ids=None):
+        meta = {"fetched_at": f"2024-01-01T{at}:00Z", "request_id": 1, "endpoint": "coins/markets"}
+        if ids is not None:
+            meta["ids"] = ids
+        payload = coin(coin_id, 1.0, 0.0, updated or f"2024-01-01T{at}:00Z", market_cap_rank=rank)
+        return (json.dumps(payload), json.dumps(meta), loaded(1))
+
+    rows = [
+        landed("a", 3, "00:00"), landed("b", 1, "00:00"),
+        landed("a", 2, "01:00"), landed("b", 1, "01:00"),
+        landed("a", 9, "01:30", ids="a"),
+        landed("a", None, "02:00"), landed("b", 3, "02:00"),
+        # Two rows of "a" in one poll: the later last_updated (rank 2) is kept.
+        landed("a", 5, "03:00", updated="2024-01-01T02:59:00Z"), landed("a", 2, "03:00"),
+        landed("a", 1, "04:00"), landed("b", 3, "04:00"),
+    ]
+    env = staging.parse_envelope(spark.createDataFrame(rows, RAW_SCHEMA))
+    got = sorted(
+        (r.coin_id, r.fetched_at.hour, r.market_cap_rank, r.prev_fetched_at.hour, r.prev_rank, r.rank_delta)
+        for r in market_reports.market_rank_changes(staging.stg_coins_markets(env), env).collect()
+    )
+    assert got == [
+        ("a", 1, 2, 0, 3, 1),
+        ("a", 4, 1, 3, 2, 1),
+        ("b", 2, 3, 1, 1, -2),
+    ]

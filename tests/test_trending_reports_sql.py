@@ -20,6 +20,7 @@ CASES = [
     (jobs.nft_floor_changes, tr.NFT_FLOOR_CHANGES_SQL),
     (jobs.nft_daily_activity, tr.NFT_DAILY_ACTIVITY_SQL),
     (jobs.trending_streaks, tr.TRENDING_STREAKS_SQL),
+    (jobs.co_trending_components, tr.CO_TRENDING_COMPONENTS_SQL),
 ]
 
 
