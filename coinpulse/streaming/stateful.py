@@ -32,6 +32,22 @@ cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 LIST_LENGTH = 20
 
+STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark) -> None:
+    """Keep operator state in RocksDB unless the session already chose a state store.
+
+    Late rows may revise any poll or day, so state is never expired: it grows
+    by one small entry per poll and per day.  The default provider holds all of
+    it on the executor heap; RocksDB keeps it off-heap and on local disk and
+    uploads only changed files at each checkpoint.  The choice is recorded in
+    the query checkpoint, so a restarted query keeps its original provider.
+    """
+    if spark.conf.get(STATE_STORE_PROVIDER, None) is None:
+        spark.conf.set(STATE_STORE_PROVIDER, ROCKSDB_PROVIDER)
+
 MOVER_COLUMNS = ["coin_id", "price_change_pct_24h", "current_price", "last_updated"]
 # Rank order: greatest change first, then coin id, price and provider time ascending, nulls last.
 MOVER_ORDER = ["price_change_pct_24h", "coin_id", "current_price", "last_updated"]
