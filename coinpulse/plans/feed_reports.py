@@ -188,10 +188,13 @@ NOT_NULL_CHECKS = [
 def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, column) check: null rows found and whether the check passed.
 
-    Each table is read once by one aggregate; nothing is removed.
+    Each table is read once by one aggregate; nothing is removed.  Checks of
+    tables not given are left out.
     """
     parts = []
     for table, columns in NOT_NULL_CHECKS:
+        if table not in tables:
+            continue
         counts = tables[table].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
         stacked = counts.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in columns
@@ -203,6 +206,17 @@ def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 
+
+def stored_not_null_report(store) -> DataFrame:
+    """The not-null checks over the staging tables a refresh has stored (read only).
+
+    Runs on its own after any full or incremental refresh; a staging table
+    that has not been written yet is left out of the report.
+    """
+    tables = {t: store.read(t) for t, _ in NOT_NULL_CHECKS if store.exists(t)}
+    return not_null_report(tables)
+
+
 # Columns whose nulls put a staged market row in quarantine, in reason order.
 MARKET_QUARANTINE_COLUMNS = ["coin_id", "current_price", "last_updated", "fetched_at"]
 

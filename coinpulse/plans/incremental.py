@@ -29,6 +29,18 @@ ENRICHED_TABLES = ["int_coins_enriched", "int_trending_enriched", "int_nfts_enri
 MART_TABLES = ["mart_top_movers", "mart_trending_coins"]
 # All stored tables in dependency order.
 ALL_TABLES = STAGING_TABLES + ENRICHED_TABLES + MART_TABLES
+# The stored tables each table is computed from, in build order.
+UPSTREAM = {
+    "stg_coins_markets": [],
+    "stg_coins_trending": [],
+    "stg_trending_nfts": [],
+    "stg_trending_categories": [],
+    "int_coins_enriched": ["stg_coins_markets"],
+    "int_trending_enriched": ["stg_coins_trending"],
+    "int_nfts_enriched": ["stg_trending_nfts"],
+    "mart_top_movers": ["stg_coins_markets", "int_coins_enriched"],
+    "mart_trending_coins": ["stg_coins_trending", "int_trending_enriched"],
+}
 # Side table of int_coins_enriched: each coin's last stored row (its previous-price seed).
 LAST_ROWS = "int_coins_enriched_last_rows"
 
@@ -218,3 +230,10 @@ def refresh_all(store: TableStore, markets_raw: DataFrame, trending_raw: DataFra
                 tables: list[str] | None = None) -> DataFrame:
     """Bring all nine tables up to date (or rebuild them with ``full``); returns row counts."""
     return Refresh(store, run_ts, full).run(markets_raw, trending_raw, tables)
+
+
+def refresh_table(store: TableStore, markets_raw: DataFrame, trending_raw: DataFrame, table: str,
+                  run_ts: dt.datetime | None = None, full: bool = False) -> DataFrame:
+    """Bring one table and the stored tables it is computed from up to date; returns its stored rows."""
+    refresh_all(store, markets_raw, trending_raw, run_ts, full, tables=[*UPSTREAM[table], table])
+    return store.read(table)

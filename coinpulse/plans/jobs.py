@@ -15,6 +15,7 @@ from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
 from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, staging, trending_reports
+from coinpulse.plans.incremental import refresh_table
 from coinpulse.session import configure, work_folder
 from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
 from coinpulse.sources.store import TableStore
@@ -75,6 +76,63 @@ def mart_trending_coins(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.mart_trending_coins(int_trending_enriched(spark, source_dir))
 
 
+# ------------------------------------------------------------ stored model tables
+def _stored_model(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Full refresh of ``table`` and its upstream tables into a fresh store; returns the stored rows.
+
+    The store lives in a new folder under the session's checkpoint root.
+    """
+    configure(spark)
+    store = TableStore(spark, work_folder(spark, table))
+    markets, trending = read_raw(spark, source_dir, MARKETS), read_raw(spark, source_dir, TRENDING)
+    return refresh_table(store, markets, trending, table, full=True)
+
+
+def stored_stg_coins_markets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the stg_coins_markets table; returns its rows."""
+    return _stored_model(spark, source_dir, "stg_coins_markets")
+
+
+def stored_stg_coins_trending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the stg_coins_trending table; returns its rows."""
+    return _stored_model(spark, source_dir, "stg_coins_trending")
+
+
+def stored_stg_trending_nfts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the stg_trending_nfts table; returns its rows."""
+    return _stored_model(spark, source_dir, "stg_trending_nfts")
+
+
+def stored_stg_trending_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the stg_trending_categories table; returns its rows."""
+    return _stored_model(spark, source_dir, "stg_trending_categories")
+
+
+def stored_int_coins_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores stg_coins_markets and int_coins_enriched; returns the enriched rows."""
+    return _stored_model(spark, source_dir, "int_coins_enriched")
+
+
+def stored_int_trending_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores stg_coins_trending and int_trending_enriched; returns the enriched rows."""
+    return _stored_model(spark, source_dir, "int_trending_enriched")
+
+
+def stored_int_nfts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores stg_trending_nfts and int_nfts_enriched; fails the run on junk money text."""
+    return _stored_model(spark, source_dir, "int_nfts_enriched")
+
+
+def stored_mart_top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the market tables through mart_top_movers; returns the stored leaderboard."""
+    return _stored_model(spark, source_dir, "mart_top_movers")
+
+
+def stored_mart_trending_coins(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Builds and stores the trending tables through mart_trending_coins; returns the mart rows."""
+    return _stored_model(spark, source_dir, "mart_trending_coins")
+
+
 # ---------------------------------------------------------------- market reports
 def latest_poll_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows of the single latest markets poll."""

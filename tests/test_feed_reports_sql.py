@@ -49,3 +49,26 @@ def test_market_quarantine_splits_every_staged_row(spark, folder):
     assert clean.columns == staged.columns
     assert clean.count() + quarantined.count() == staged.count()
     assert clean.where(" or ".join(f"{c} is null" for c in fr.MARKET_QUARANTINE_COLUMNS)).count() == 0
+
+
+def test_not_null_report_over_stored_tables_changes_nothing(spark, store_root):
+    from coinpulse.plans.incremental import refresh_all
+    from coinpulse.sources.raw import MARKETS, TRENDING, read_raw
+    from coinpulse.sources.store import TableStore
+
+    source = data_dir("odd")
+    store = TableStore(spark, store_root)
+    refresh_all(store, read_raw(spark, source, MARKETS), read_raw(spark, source, TRENDING), full=True)
+    files_before = _files(store_root)
+    stored = fr.stored_not_null_report(store)
+    assert_same_rows(stored, fr.STAGING_NOT_NULL_REPORT_SQL, duck(source))
+    assert _files(store_root) == files_before
+
+
+def _files(root):
+    import os
+
+    return sorted(
+        (os.path.join(d, f), os.path.getsize(os.path.join(d, f)))
+        for d, _, names in os.walk(root) for f in names
+    )

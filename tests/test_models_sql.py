@@ -7,11 +7,11 @@ from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 CASES = [
-    (jobs.int_coins_enriched, enriched.INT_COINS_ENRICHED_SQL),
-    (jobs.int_trending_enriched, enriched.INT_TRENDING_ENRICHED_SQL),
-    (jobs.int_nfts_enriched, enriched.INT_NFTS_ENRICHED_SQL),
-    (jobs.mart_top_movers, marts.MART_TOP_MOVERS_SQL),
-    (jobs.mart_trending_coins, marts.MART_TRENDING_COINS_SQL),
+    (jobs.stored_int_coins_enriched, enriched.INT_COINS_ENRICHED_SQL),
+    (jobs.stored_int_trending_enriched, enriched.INT_TRENDING_ENRICHED_SQL),
+    (jobs.stored_int_nfts_enriched, enriched.INT_NFTS_ENRICHED_SQL),
+    (jobs.stored_mart_top_movers, marts.MART_TOP_MOVERS_SQL),
+    (jobs.stored_mart_trending_coins, marts.MART_TRENDING_COINS_SQL),
     (jobs.daily_trending_summary, marts.DAILY_TRENDING_SUMMARY_SQL),
 ]
 

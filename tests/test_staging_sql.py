@@ -7,10 +7,10 @@ from tests.compare import assert_same_rows, duck
 from tests.conftest import data_dir
 
 CASES = [
-    (jobs.stg_coins_markets, staging.STG_COINS_MARKETS_SQL),
-    (jobs.stg_coins_trending, staging.STG_COINS_TRENDING_SQL),
-    (jobs.stg_trending_nfts, staging.STG_TRENDING_NFTS_SQL),
-    (jobs.stg_trending_categories, staging.STG_TRENDING_CATEGORIES_SQL),
+    (jobs.stored_stg_coins_markets, staging.STG_COINS_MARKETS_SQL),
+    (jobs.stored_stg_coins_trending, staging.STG_COINS_TRENDING_SQL),
+    (jobs.stored_stg_trending_nfts, staging.STG_TRENDING_NFTS_SQL),
+    (jobs.stored_stg_trending_categories, staging.STG_TRENDING_CATEGORIES_SQL),
 ]
 
 
