@@ -15,6 +15,7 @@ from coinpulse.functions.money import (
     parse_amount_strict,
     strip_non_numeric,
 )
+from coinpulse.functions.records import record_digest
 
 __all__ = [
     "FieldSpec",
@@ -28,6 +29,7 @@ __all__ = [
     "price_change_pct",
     "price_diff",
     "rank_position",
+    "record_digest",
     "strip_non_numeric",
     "trend_category",
     "typed_fields",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinpulse.functions.records import record_digest
 from coinpulse.plans.staging import (
     MARKET_KEYS_READ,
     STG_COINS_MARKETS_SQL,
@@ -121,24 +122,35 @@ def late_arrival_report(feeds: DataFrame) -> DataFrame:
 def raw_repeat_counts(raw: DataFrame, keys: DataFrame, feed: str) -> DataFrame:
     """One feed's repeat measures; ``keys`` holds its ``(item_id, fetched_at)`` keys, nulls allowed.
 
-    Each measure is an aggregate keyed by the feed name, so the four one-row
-    results meet in ordinary equi-joins.
+    Rows, landings and records come from one two-level aggregate over record
+    digests: rows per (record, loaded_at), then landings per record.  The
+    first level combines copies map-side, so a record landed very many times
+    shrinks before any shuffle, and only digests move, never the JSON text.
+    Each measure is keyed by the feed name, so the one-row results meet in
+    ordinary equi-joins.
     """
     name = F.lit(feed).alias("feed")
-    totals = raw.groupBy(name).agg(F.count(F.lit(1)).alias("total_rows"))
-    landings = raw.select("data", "meta", "loaded_at").distinct().groupBy(name).agg(
-        F.count(F.lit(1)).alias("landings")
+    per_landing = (
+        raw.select(record_digest("data", "meta").alias("record"), "loaded_at")
+        .groupBy("record", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    )
+    per_record = per_landing.groupBy("record").agg(
+        F.sum("copies").alias("copies"), F.count(F.lit(1)).alias("landings")
+    )
+    totals = per_record.groupBy(name).agg(
+        F.sum("copies").alias("total_rows"),
+        F.sum("landings").alias("landings"),
+        F.count(F.lit(1)).alias("records"),
     )
-    records = raw.select("data", "meta").distinct().groupBy(name).agg(F.count(F.lit(1)).alias("records"))
     repeated = (
         keys.where(F.col("item_id").isNotNull() & F.col("fetched_at").isNotNull())
         .groupBy("item_id", "fetched_at").count()
         .groupBy(name).agg(F.count_if(F.col("count") > 1).alias("repeated_keys"))
     )
-    one = totals.join(landings, "feed", "left").join(records, "feed", "left").join(repeated, "feed", "left")
+    one = totals.join(repeated, "feed", "left")
     return one.select(
         "feed",
-        "total_rows",
+        F.col("total_rows").cast("bigint").alias("total_rows"),
         (F.col("total_rows") - F.coalesce(F.col("landings"), F.lit(0))).alias("exact_repeats"),
         (F.coalesce(F.col("landings"), F.lit(0)) - F.coalesce(F.col("records"), F.lit(0))).alias("relanded"),
         F.coalesce(F.col("repeated_keys"), F.lit(0)).alias("repeated_keys"),
@@ -156,12 +168,19 @@ def poll_completeness(poll_log: DataFrame, markets_raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("http_status") == 200, F.col("item_count"))), F.lit(0)).cast("bigint").alias("expected_items")
     )
     failed = pages.groupBy("poll_at").agg(F.count_if(F.col("ok") == 0).alias("pages_failed"))
-    records = markets_raw.select("data", "meta").distinct().select(
-        F.variant_get(F.try_parse_json("meta"), "$.request_id", "bigint").alias("request_id")
+    # Distinct landed records per request, counted by digest before the join,
+    # so the join meets one row per request instead of every landed row.
+    per_request = (
+        markets_raw.select(
+            record_digest("data", "meta").alias("record"),
+            F.variant_get(F.try_parse_json("meta"), "$.request_id", "bigint").alias("request_id"),
+        )
+        .distinct()
+        .groupBy("request_id").agg(F.count(F.lit(1)).alias("records"))
     )
     landed = (
-        records.join(ok.select("request_id", "poll_at"), ["request_id"])
-        .groupBy("poll_at").agg(F.count(F.lit(1)).alias("landed_rows"))
+        per_request.join(ok.select("request_id", "poll_at"), ["request_id"])
+        .groupBy("poll_at").agg(F.sum("records").alias("landed_rows"))
     )
     return (
         per_poll.join(failed, ["poll_at"], "left")

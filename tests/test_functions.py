@@ -108,3 +108,15 @@ def test_price_changes(spark):
     )
     got = [(round(r.d, 9), round(r.p, 9)) for r in df.collect()]
     assert got == [(10.0, 10.0), (-50.0, -100.0), (0.0, 0.0), (-11.0, -10.0)]
+
+
+def test_record_digest_counts_distinct_texts(spark):
+    from coinpulse.functions import record_digest
+
+    # Made-up records: near copies differ in one byte; nulls group together as in distinct.
+    rows = [('{"a":1}', "m"), ('{"a":1}', "m"), ('{"a":1} ', "m"), ('{"a":1}', "n"),
+            (None, "m"), (None, "m"), ("é", None), ("é", None)]
+    df = spark.createDataFrame(rows, "data string, meta string")
+    by_text = df.distinct().count()
+    by_digest = df.select(record_digest("data", "meta").alias("r")).distinct().count()
+    assert by_text == by_digest == 6
