@@ -20,6 +20,7 @@ import json
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -56,10 +57,17 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[Commit] | None = None
-        # An empty append makes sure the log exists, so reads of it never fail.
-        self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/{LOG_TABLE}"
-        )
+        try:
+            self._commits()
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # A new store: an empty append creates the log, so later reads never
+            # fail.  Existing stores are left alone, so reopening one adds no files.
+            self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/{LOG_TABLE}"
+            )
+            self._cache = []
 
     # ------------------------------------------------------------------ log
     def _commits(self) -> list[Commit]:

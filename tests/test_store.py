@@ -72,3 +72,14 @@ def test_compact_keeps_rows_and_mark(spark, store_root):
     store.compact("t")
     assert sorted(r.k for r in store.read("t").collect()) == [1, 2, 3]
     assert store.mark("t") == dt.datetime(2024, 1, 3)
+
+
+def test_reopening_a_store_adds_no_files(spark, store_root):
+    import os
+
+    store = TableStore(spark, store_root)
+    store.replace("t", spark.createDataFrame([(1,)], "x int"))
+    files = sorted(os.path.join(d, f) for d, _, names in os.walk(store_root) for f in names)
+    reopened = TableStore(spark, store_root)
+    assert reopened.row_count("t") == 1
+    assert sorted(os.path.join(d, f) for d, _, names in os.walk(store_root) for f in names) == files
