@@ -70,16 +70,28 @@ def _decode_rows(text: str) -> pd.DataFrame:
     return pdf
 
 
-def best_of_poll(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge a poll's new rows into its kept best rows and emit the renumbered list."""
-    frames = [b[MOVER_COLUMNS] for b in batches]
-    if state.exists:
-        frames.append(_decode_rows(state.get[0]))
-    rows = pd.concat(frames, ignore_index=True)
+def _best(rows: pd.DataFrame) -> pd.DataFrame:
+    """The first ``LIST_LENGTH`` rows in rank order."""
+    rows = rows.copy()
     rows["last_updated"] = pd.to_datetime(rows["last_updated"])
-    best = rows.sort_values(
+    return rows.sort_values(
         MOVER_ORDER, ascending=[False, True, True, True], na_position="last", kind="mergesort"
     ).head(LIST_LENGTH).reset_index(drop=True)
+
+
+def best_of_poll(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Merge a poll's new rows into its kept best rows and emit the renumbered list.
+
+    The poll's new rows arrive as a sequence of Arrow chunks and are folded in
+    one chunk at a time, so a poll with very many rows in one micro-batch
+    never sits in memory whole: only one chunk and the current best rows do.
+    """
+    best = _decode_rows(state.get[0]) if state.exists else None
+    for chunk in batches:
+        rows = chunk[MOVER_COLUMNS] if best is None else pd.concat([best, chunk[MOVER_COLUMNS]], ignore_index=True)
+        best = _best(rows)
+    if best is None:
+        return
     state.update((_encode_rows(best),))
     best.insert(0, "mover_rank", range(1, len(best) + 1))
     best.insert(0, "fetched_at", key[0])
