@@ -57,26 +57,21 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._cache: list[Commit] | None = None
-        try:
-            self._commits()
-        except AnalysisException as err:
-            if err.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # A new store: an empty append creates the log, so later reads never
-            # fail.  Existing stores are left alone, so reopening one adds no files.
-            self.spark.createDataFrame([], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-                f"{self.root}/{LOG_TABLE}"
-            )
-            self._cache = []
 
     # ------------------------------------------------------------------ log
     def _commits(self) -> list[Commit]:
+        """The commit log, read once per store object; a store nothing was committed to has none."""
         if self._cache is None:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
-            rows = log.select(
-                "table_name", "generation", "segment", "kind", "row_count",
-                "max_fetched_at", "schema_json", "txn", "landed_through",
-            ).collect()
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
+                rows = log.select(
+                    "table_name", "generation", "segment", "kind", "row_count",
+                    "max_fetched_at", "schema_json", "txn", "landed_through",
+                ).collect()
+            except AnalysisException as err:
+                if err.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                rows = []
             self._cache = [Commit(*r) for r in rows]
         return self._cache
 
