@@ -39,14 +39,16 @@ def read_raw(spark: SparkSession, source_dir: str, feed: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spreads rows over all cores when the files yield fewer splits than there are cores.
+    """Spreads rows over all cores when the files yield at most half as many splits as cores.
 
     Parsing JSON is the costly step of staging; a feed landed as one or two
-    large row groups would otherwise parse in one or two tasks.  Landings of
-    many files already arrive in enough splits and are left as they are.
+    large row groups would otherwise parse in one or two tasks.  The spread is
+    a round-robin shuffle of the raw text, so it is taken only when it at least
+    doubles the parallelism; landings of many files already arrive in enough
+    splits and are left as they are.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 
