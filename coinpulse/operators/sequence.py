@@ -60,6 +60,28 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     )
 
 
+def number_by_time(df: DataFrame, ts: str, out: str) -> DataFrame:
+    """Adds ``out``: each row's 1-based position in ascending ``ts`` order.
+
+    ``ts`` values must be distinct and non-null (for example the distinct
+    poll times).  Numbering is done in two levels so that no task holds every
+    row: rows are numbered inside their calendar day, and each day is offset
+    by the number of rows on earlier days, taken from a one-row-per-day count.
+    """
+    day = "__day"
+    rows = df.withColumn(day, F.to_date(F.col(ts)))
+    per_day = rows.groupBy(day).agg(F.count(F.lit(1)).alias("__n"))
+    earlier = Window.orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(day, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__offset"))
+    in_day = Window.partitionBy(day).orderBy(ts)
+    return (
+        rows.withColumn("__i", F.row_number().over(in_day))
+        .join(offsets, day)
+        .withColumn(out, (F.col("__offset") + F.col("__i")).cast("bigint"))
+        .drop(day, "__i", "__offset")
+    )
+
+
 def consecutive_runs(df: DataFrame, keys: list[str], position: str, run_id: str) -> DataFrame:
     """Adds ``run_id``: rows of a key whose integer ``position`` values are consecutive share it.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinpulse.functions.arithmetic import liquidity_ratio as ratio
@@ -10,7 +10,7 @@ from coinpulse.functions.labels import market_tier as tier
 from coinpulse.functions.labels import trend_category as category
 from coinpulse.functions.money import money_is_unparsable, parse_amount_lenient
 from coinpulse.operators.flatten import list_elements
-from coinpulse.operators.sequence import consecutive_runs, previous_value
+from coinpulse.operators.sequence import consecutive_runs, number_by_time, previous_value
 from coinpulse.plans.enriched import INT_NFTS_ENRICHED_SQL, INT_TRENDING_ENRICHED_SQL
 from coinpulse.plans.marts import DAILY_TRENDING_SUMMARY_SQL
 from coinpulse.plans.staging import (
@@ -103,12 +103,12 @@ def poll_listings(trending_stg: DataFrame) -> DataFrame:
 def trending_streaks(trending_stg: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Runs of consecutive trending polls in which each coin stayed listed.
 
-    Polls are numbered once over the distinct poll times (one row per poll,
-    a small table); each coin's listed poll numbers are then cut into runs
-    with the gaps-and-islands trick.
+    Polls are numbered once over the distinct poll times (within each day,
+    offset by the polls of earlier days); each coin's listed poll numbers are
+    then cut into runs with the gaps-and-islands trick.
     """
     polls = envelopes.where(F.col("fetched_at").isNotNull()).select("fetched_at").distinct()
-    numbered = polls.withColumn("poll_no", F.row_number().over(Window.orderBy("fetched_at")))
+    numbered = number_by_time(polls, "fetched_at", "poll_no")
     listed = poll_listings(trending_stg).join(numbered, ["fetched_at"])
     runs = consecutive_runs(listed, ["coin_id"], "poll_no", "run_id")
     return runs.groupBy("coin_id", "run_id").agg(

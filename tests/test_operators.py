@@ -95,3 +95,19 @@ def test_consecutive_runs(spark):
     df = spark.createDataFrame([("a", 1), ("a", 2), ("a", 4), ("a", 5), ("a", 6), ("b", 2)], "k string, n int")
     runs = consecutive_runs(df, ["k"], "n", "run").groupBy("k", "run").agg(F.count("*").alias("len"))
     assert sorted((r.k, r.len) for r in runs.collect()) == [("a", 2), ("a", 3), ("b", 1)]
+
+
+def test_number_by_time_matches_one_global_order(spark):
+    import datetime as dt
+    import random
+
+    from coinpulse.operators.sequence import number_by_time
+
+    # Made-up poll times spread unevenly over several days, including midnight.
+    rng = random.Random(11)
+    start = dt.datetime(2024, 1, 1)
+    times = sorted({start + dt.timedelta(minutes=rng.randrange(0, 6 * 24 * 60)) for _ in range(400)})
+    times.append(dt.datetime(2024, 1, 9))
+    df = spark.createDataFrame([(t,) for t in times], "fetched_at timestamp_ntz")
+    got = {r.fetched_at: r.n for r in number_by_time(df, "fetched_at", "n").collect()}
+    assert got == {t: i + 1 for i, t in enumerate(sorted(times))}
