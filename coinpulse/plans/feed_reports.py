@@ -100,15 +100,29 @@ def late_arrival_report(feeds: DataFrame) -> DataFrame:
     """Per feed and day: timed rows, rows that landed after a later poll had landed, worst delay.
 
     A row is late when some later poll of its feed landed strictly before it.
-    That only needs, per poll, the earliest load of every later poll: a
-    running minimum over the distinct polls (one row per poll), joined back.
+    That only needs, per poll, the earliest load of every later poll, joined
+    back.  It is found in two levels so no task holds a feed's every poll: a
+    running minimum over the later polls of the same day, and the minimum of
+    all later days from a one-row-per-day table.
     """
     timed = feeds.where(F.col("fetched_at").isNotNull())
-    per_poll = timed.groupBy("feed", "fetched_at").agg(F.min("loaded_at").alias("first_load"))
-    later = Window.partitionBy("feed").orderBy(F.col("fetched_at").desc()).rowsBetween(
+    per_poll = timed.groupBy("feed", "fetched_at").agg(F.min("loaded_at").alias("first_load")).withColumn(
+        "poll_date", F.to_date("fetched_at")
+    )
+    later_in_day = Window.partitionBy("feed", "poll_date").orderBy(F.col("fetched_at").desc()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    later_days = Window.partitionBy("feed").orderBy(F.col("poll_date").desc()).rowsBetween(
         Window.unboundedPreceding, -1
     )
-    bound = per_poll.select("feed", "fetched_at", F.min("first_load").over(later).alias("later_first_load"))
+    per_day = per_poll.groupBy("feed", "poll_date").agg(F.min("first_load").alias("day_first_load")).select(
+        "feed", "poll_date", F.min("day_first_load").over(later_days).alias("later_days_first_load")
+    )
+    bound = per_poll.select(
+        "feed", "fetched_at", "poll_date", F.min("first_load").over(later_in_day).alias("later_in_day")
+    ).join(per_day, ["feed", "poll_date"]).select(
+        "feed", "fetched_at", F.least("later_in_day", "later_days_first_load").alias("later_first_load")
+    )
     flagged = timed.join(bound, ["feed", "fetched_at"]).withColumn(
         "late", F.coalesce(F.col("later_first_load") < F.col("loaded_at"), F.lit(False))
     )
