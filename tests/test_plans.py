@@ -83,3 +83,26 @@ def test_daily_summary_join_keeps_every_row(spark):
     assert joined.count() == detail.count()
     assert "LeftOuter" in plan_text(joined, "simple") or "LeftOuter" in plan_text(joined)
     assert joined.where(F.col("fetched_at").isNotNull() & F.col("total_trending_coins").isNull()).count() == 0
+
+
+def _hash_exchanges(text):
+    """(input line, arguments line) of every hash-partitioned Exchange in a formatted plan."""
+    blocks = text.split("\n\n")
+    found = []
+    for block in blocks:
+        lines = block.strip().splitlines()
+        if not lines or not lines[0].split(" ", 1)[-1].startswith("Exchange"):
+            continue
+        inputs = next((line for line in lines if line.startswith("Input")), "")
+        arguments = next((line for line in lines if line.startswith("Arguments")), "")
+        if "hashpartitioning" in arguments:
+            found.append((inputs, arguments))
+    return found
+
+
+@pytest.mark.parametrize("job", [jobs.raw_repeat_report, jobs.poll_completeness],
+                         ids=["raw_repeat_report", "poll_completeness"])
+def test_record_counts_never_hash_shuffle_json_text(spark, job):
+    exchanges = _hash_exchanges(plan_text(job(spark, data_dir("sf0.001"))))
+    assert exchanges
+    assert not [e for e in exchanges if "data#" in e[0] or "meta#" in e[0]]
