@@ -13,6 +13,7 @@ from coinpulse.plans.staging import (
     STG_TRENDING_CATEGORIES_SQL,
     STG_TRENDING_NFTS_SQL,
 )
+from coinpulse.sources.store import TableStore
 
 
 def delay_seconds(loaded_at: Column, fetched_at: Column) -> Column:
@@ -218,6 +219,9 @@ NOT_NULL_CHECKS = [
 ]
 
 
+NOT_NULL_REPORT_SCHEMA = "table_name string, column_name string, failures bigint, passed boolean"
+
+
 def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per (table, column) check: null rows found and whether the check passed.
 
@@ -239,14 +243,16 @@ def not_null_report(tables: dict[str, DataFrame]) -> DataFrame:
     return report.withColumn("passed", F.col("failures") == 0)
 
 
-
-def stored_not_null_report(store) -> DataFrame:
+def stored_not_null_report(store: TableStore) -> DataFrame:
     """The not-null checks over the staging tables a refresh has stored (read only).
 
     Runs on its own after any full or incremental refresh; a staging table
-    that has not been written yet is left out of the report.
+    that has not been written yet is left out of the report, and a store with
+    none of them gives an empty report.
     """
     tables = {t: store.read(t) for t, _ in NOT_NULL_CHECKS if store.exists(t)}
+    if not tables:
+        return store.spark.createDataFrame([], NOT_NULL_REPORT_SCHEMA)
     return not_null_report(tables)
 
 

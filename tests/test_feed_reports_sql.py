@@ -72,3 +72,11 @@ def _files(root):
         (os.path.join(d, f), os.path.getsize(os.path.join(d, f)))
         for d, _, names in os.walk(root) for f in names
     )
+
+
+def test_not_null_report_over_an_empty_store_is_empty(spark, store_root):
+    from coinpulse.sources.store import TableStore
+
+    report = fr.stored_not_null_report(TableStore(spark, store_root))
+    assert report.count() == 0
+    assert report.columns == ["table_name", "column_name", "failures", "passed"]
