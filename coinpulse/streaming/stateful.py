@@ -22,7 +22,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -36,7 +36,7 @@ STATE_STORE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def prefer_rocksdb_state(spark) -> None:
+def prefer_rocksdb_state(spark: SparkSession) -> None:
     """Keep operator state in RocksDB unless the session already chose a state store.
 
     Late rows may revise any poll or day, so state is never expired: it grows
