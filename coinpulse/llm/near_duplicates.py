@@ -177,18 +177,45 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("label"))
 
 
+def _shared(groups: DataFrame) -> DataFrame:
+    """The rows of every ``key`` that more than one text has, with their number as ``texts``."""
+    sizes = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    return groups.join(sizes, "key")
+
+
+def _candidates(groups: DataFrame, group_texts: int) -> DataFrame:
+    """Pairs of texts of a group: all in a small group, else each text with the one that shares most."""
+    small = F.collect_list(F.when(F.col("texts") <= group_texts, F.col("id")))
+    partners = groups.groupBy("key").agg(small.alias("all"), F.max(F.struct("fame", "id"))["id"].alias("hub"))
+    partners = partners.select("key", F.when(F.size("all") > 0, F.col("all")).otherwise(F.array("hub")).alias("partners"), "hub")
+    pairs = groups.join(partners, "key").select("id", F.explode("partners").alias("partner"), "hub")
+    pairs = pairs.where("id < partner or id > partner and partner = hub")
+    return pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+
+
+def _with_labels(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
+    """The class of the text in ``column``; a text without links is its own."""
+    known = labels.select(F.col("id").alias(column), F.col("label").alias("_label"))
+    return rows.join(known, column, "left").withColumn(name, F.coalesce("_label", column)).drop("_label")
+
+
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, random_partners: int = 3
+    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, group_texts: int = 24
 ) -> DataFrame:
     """Class of every text: texts are in one class if a chain of similar texts links them.
 
     Similarity is that of the sets of five-word runs (with ``count_repeats``, of
     the runs with their counts); a text under five words is one run. Texts with
     the same words are one text from the start, so any number of copies costs one
-    comparison. Texts that share a band are compared with the text of that bucket
-    that shares most buckets in all, the likely original; then, where that left
-    them in different classes, with ``random_partners`` texts drawn per bucket.
-    So comparisons grow with the texts and not with the pairs of a large group.
+    comparison.
+
+    Texts that share a band form a group. In groups of up to ``group_texts``, all
+    pairs are compared. In a larger group, each text is compared with the likely
+    original, the text that shares most bands in all, which makes the copies of
+    one text one class. If several classes are left, texts that merely quote the
+    same passage for instance, the group is split by a second shared band, then a
+    third, until its parts are small enough to compare all. So no group is given
+    up for its size, and comparisons grow with the texts rather than their pairs.
 
     Returns the id and ``class_id``, the smallest id of the class. Texts without a
     word stand alone. Rows that share an id count as one text that has all their
@@ -196,31 +223,26 @@ def near_duplicate_classes(
     """
     signed = keep(text_signatures(docs, id_column, count_repeats).withColumnRenamed(id_column, "id"))
     contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "bands")).alias("first")).select("one", "two", "first.*"))
-    members = contents.select("id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-    members = keep(members.join(shared, "bucket"))
-    fame = members.groupBy("id").agg(F.sum("texts").alias("fame"))
-    wanted = lookup(keep(fame))
-    texts = docs.select(F.col(id_column).alias("id"), "text").join(wanted.select("id"), "id")
-    texts = keep(texts)
-    members = members.join(fame, "id")
+    groups = keep(_shared(contents.select("id", F.posexplode("bands").alias("band", "key"))))
+    fame = keep(groups.groupBy("id").agg(F.sum("texts").alias("fame")))
+    texts = keep(docs.select(F.col(id_column).alias("id"), "text").join(lookup(fame).select("id"), "id"))
+    groups = groups.join(fame, "id")
 
     links, labels = None, None
-    for chosen in (
-        [F.max(F.struct("fame", "id"))["id"]],
-        [F.min(F.struct(F.xxhash64(F.lit(n), "bucket", "id"), F.col("id").alias("id")))["id"] for n in range(random_partners)],
-    ):
-        partners = members.groupBy("bucket").agg(F.array_distinct(F.array(*chosen)).alias("partners"))
-        pairs = members.join(partners, "bucket").select("id", F.explode("partners").alias("partner")).where("id != partner")
-        pairs = pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+    while True:
+        pairs = _candidates(groups, group_texts)
         if labels is not None:  # what one class holds already needs no more links
-            for side in "ab":
-                known = labels.select(F.col("id").alias(side), F.col("label").alias(f"label_{side}"))
-                pairs = pairs.join(known, side, "left")
-            pairs = pairs.where("coalesce(label_a, a) != coalesce(label_b, b)").select("a", "b")
+            pairs = _with_labels(_with_labels(pairs, labels, "a", "class_a"), labels, "b", "class_b").where("class_a != class_b").select("a", "b")
         found = keep(verified(pairs, texts, similarity, count_repeats))
         links = found if links is None else links.unionByName(found)
         labels = components(links)
+        large = _with_labels(groups.where(F.col("texts") > group_texts), labels, "id", "class")
+        mixed = large.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("key")
+        large = large.join(mixed, "key").join(contents.select("id", "bands"), "id")
+        parts = large.select("id", "fame", "key", "band", F.posexplode("bands").alias("next", "more")).where("next > band")
+        groups = keep(_shared(parts.select("id", "fame", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))))
+        if groups.isEmpty():
+            break
 
     first = contents.select("one", "two", F.col("id").alias("first_id"))
     classes = signed.select("id", "one", "two").join(first, ["one", "two"], "left")
