@@ -177,30 +177,38 @@ def components(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("label"))
 
 
-def _shared(groups: DataFrame) -> DataFrame:
-    """The rows of every ``key`` that more than one text has, with their number as ``texts``."""
-    sizes = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
-    return groups.join(sizes, "key")
+def _pairs(texts: DataFrame, partner: str) -> DataFrame:
+    """Distinct pairs of the texts in ``id`` and ``partner``, the smaller id first."""
+    return texts.where(F.col("id") != F.col(partner)).select(F.least("id", partner).alias("a"), F.greatest("id", partner).alias("b")).distinct()
 
 
-def _candidates(groups: DataFrame, group_texts: int) -> DataFrame:
-    """Pairs of texts of a group: all in a small group, else each text with the one that shares most."""
-    small = F.collect_list(F.when(F.col("texts") <= group_texts, F.col("id")))
-    partners = groups.groupBy("key").agg(small.alias("all"), F.max(F.struct("fame", "id"))["id"].alias("hub"))
-    partners = partners.select("key", F.when(F.size("all") > 0, F.col("all")).otherwise(F.array("hub")).alias("partners"), "hub")
-    pairs = groups.join(partners, "key").select("id", F.explode("partners").alias("partner"), "hub")
-    pairs = pairs.where("id < partner or id > partner and partner = hub")
-    return pairs.select(F.least("id", "partner").alias("a"), F.greatest("id", "partner").alias("b")).distinct()
+def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int) -> DataFrame:
+    """All pairs of texts that share a ``key`` but not their ``class``, with groups split until that is little work.
 
-
-def _with_labels(rows: DataFrame, labels: DataFrame, column: str, name: str) -> DataFrame:
-    """The class of the text in ``column``; a text without links is its own."""
-    known = labels.select(F.col("id").alias(column), F.col("label").alias("_label"))
-    return rows.join(known, column, "left").withColumn(name, F.coalesce("_label", column)).drop("_label")
+    In a group, the texts outside its largest class are the partners of every
+    text. If they are more than ``few``, the group is split by each further band
+    of its texts instead.
+    """
+    out = None
+    while True:
+        classes = groups.groupBy("key", "class").agg(F.count("*").alias("n"))
+        keys = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
+        keys = keys.select("key", F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("others")).where("others > 0")
+        open_groups = keep(groups.join(keys, "key"))
+        small = open_groups.where(F.col("others") <= few)
+        others = small.where("class != main").groupBy("key").agg(F.collect_list(F.struct("id", "class")).alias("others"))
+        pairs = small.drop("others").join(others, "key").select("id", "class", F.explode("others").alias("other"))
+        pairs = pairs.where("class != other.class").select("id", F.col("other.id").alias("partner"))
+        out = pairs if out is None else out.unionByName(pairs)
+        large = open_groups.where(F.col("others") > few)
+        if large.isEmpty():
+            return _pairs(out, "partner")
+        parts = large.join(bands, "id").select("id", "class", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
+        groups = parts.select("id", "class", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, group_texts: int = 24
+    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 24
 ) -> DataFrame:
     """Class of every text: texts are in one class if a chain of similar texts links them.
 
@@ -209,13 +217,14 @@ def near_duplicate_classes(
     the same words are one text from the start, so any number of copies costs one
     comparison.
 
-    Texts that share a band form a group. In groups of up to ``group_texts``, all
-    pairs are compared. In a larger group, each text is compared with the likely
-    original, the text that shares most bands in all, which makes the copies of
-    one text one class. If several classes are left, texts that merely quote the
-    same passage for instance, the group is split by a second shared band, then a
-    third, until its parts are small enough to compare all. So no group is given
-    up for its size, and comparisons grow with the texts rather than their pairs.
+    Texts that share a band form a group. First, each text is compared with the
+    likely original of its groups, the text that shares most bands in all; that
+    makes the copies of one text one class. Then all texts of a group that are
+    still in different classes are compared. Where those are many, texts that
+    quote the same passage for instance, the group is first split by a second
+    shared band, a third, and so on, until at most ``few`` of a group's texts are
+    outside its largest class. So no pair is given up for the size of its group,
+    and comparisons grow with the texts rather than their pairs.
 
     Returns the id and ``class_id``, the smallest id of the class. Texts without a
     word stand alone. Rows that share an id count as one text that has all their
@@ -223,26 +232,18 @@ def near_duplicate_classes(
     """
     signed = keep(text_signatures(docs, id_column, count_repeats).withColumnRenamed(id_column, "id"))
     contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "bands")).alias("first")).select("one", "two", "first.*"))
-    groups = keep(_shared(contents.select("id", F.posexplode("bands").alias("band", "key"))))
+    groups = contents.select("id", F.posexplode("bands").alias("band", "key"))
+    shared = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    groups = keep(groups.join(shared, "key"))
     fame = keep(groups.groupBy("id").agg(F.sum("texts").alias("fame")))
     texts = keep(docs.select(F.col(id_column).alias("id"), "text").join(lookup(fame).select("id"), "id"))
-    groups = groups.join(fame, "id")
 
-    links, labels = None, None
-    while True:
-        pairs = _candidates(groups, group_texts)
-        if labels is not None:  # what one class holds already needs no more links
-            pairs = _with_labels(_with_labels(pairs, labels, "a", "class_a"), labels, "b", "class_b").where("class_a != class_b").select("a", "b")
-        found = keep(verified(pairs, texts, similarity, count_repeats))
-        links = found if links is None else links.unionByName(found)
-        labels = components(links)
-        large = _with_labels(groups.where(F.col("texts") > group_texts), labels, "id", "class")
-        mixed = large.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("key")
-        large = large.join(mixed, "key").join(contents.select("id", "bands"), "id")
-        parts = large.select("id", "fame", "key", "band", F.posexplode("bands").alias("next", "more")).where("next > band")
-        groups = keep(_shared(parts.select("id", "fame", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))))
-        if groups.isEmpty():
-            break
+    originals = groups.join(fame, "id").groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("original"))
+    links = keep(verified(_pairs(groups.join(originals, "key"), "original"), texts, similarity, count_repeats))
+    labels = keep(components(links)).select("id", F.col("label").alias("class"))
+    groups = groups.drop("texts").join(labels, "id", "left").withColumn("class", F.coalesce("class", "id"))
+    more = _pairs_between_classes(groups, contents.select("id", "bands"), few)
+    labels = components(links.unionByName(keep(verified(more, texts, similarity, count_repeats))))
 
     first = contents.select("one", "two", F.col("id").alias("first_id"))
     classes = signed.select("id", "one", "two").join(first, ["one", "two"], "left")

@@ -70,6 +70,11 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
+def _gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of each point from a box."""
+    return (np.maximum(np.maximum(low - points, points - high), 0) ** 2).sum(axis=1)
+
+
 def usable_vectors(vectors: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """Rows (``id``, ``vector``) whose vector has only finite components, not all 0, and the usual length."""
     size = F.size("vector")
@@ -93,10 +98,11 @@ def nearest_neighbours(
     """The ``k`` rows of ``vectors`` with the largest inner product for each query, not counting its own id.
 
     Each query first searches the tree leaf it falls into. The k-th distance found
-    there sets how far to go on: further leaves are read until the projected
-    distance to the next one is so large that, by the chi-square distribution, a
-    nearer neighbour beyond it has a probability under ``1 - confidence``. Scores
-    are exact inner products in double precision.
+    there sets how far to go on: further leaves are read until their projected
+    distance is so large that, by the chi-square distribution, a nearer neighbour
+    in them has a probability under ``1 - confidence``. Leaves that are close in
+    the tree stand on one shelf, which a task searches leaf by leaf while the k-th
+    distance shrinks. Scores are exact inner products in double precision.
 
     The tree's splits come from up to ``sample_rows`` vectors drawn by hash; every
     vector is indexed. Equal vectors are one point with its ``k + 1`` smallest ids,
@@ -115,8 +121,10 @@ def nearest_neighbours(
     sample = np.array([np.asarray(v, float) for v in sample]).reshape(len(sample), -1) if len(sample) else np.zeros((0, 1))
     tree = ProjectedTree(sample, totals["longest"] or 1.0, math.ceil(totals["rows"] / leaf_rows))
     shared = usable.sparkSession.sparkContext.broadcast(tree)
-    # A leaf that outgrows a task is cut into blocks, and queries into parts.
-    n_blocks = math.ceil(max(1, totals["rows"] / 2**tree.depth) / (16 * leaf_rows))
+    # A task gets a shelf of leaves of about this many rows, or a block of a leaf that is larger, and a part of the queries.
+    task_rows, mean_leaf = 16 * leaf_rows, max(1, totals["rows"] / 2**tree.depth)
+    shelf_leaves = 2 ** max(0, math.floor(math.log2(task_rows / mean_leaf)))
+    n_blocks = math.ceil(mean_leaf / task_rows)
     id_type, vector_type = usable.schema["id"].dataType, usable.schema["vector"].dataType
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,6 +167,34 @@ def nearest_neighbours(
                 out.append(pa.table([part["id"].take(query), held["ids"].take(point), pa.array(scores[query, point])], names=names))
         return pa.concat_tables(out)
 
+    def search_shelf(wanted: pa.Table, held: pa.Table) -> pa.Table:
+        """The best points of a shelf for each query sent to it, without those of the query's own leaf."""
+        names = ["query_id", "ids", "score"]
+        out = [pa.table([wanted["id"].slice(0, 0), held["ids"].slice(0, 0), pa.array([], pa.float64())], names=names)]
+        if not len(wanted) or not len(held):
+            return out[0]
+        tree, leaves, low, high, limit = boxes.value
+        stored, leaf_of = _matrix(held["vector"].combine_chunks()), held["leaf"].to_numpy()
+        rows_of = {leaf: np.flatnonzero(leaf_of == leaf) for leaf in np.unique(leaf_of)}
+        for first in range(0, len(wanted), 512):
+            part = wanted.slice(first, 512)
+            vectors, homes = _matrix(part["vector"].combine_chunks()), part["home"].to_numpy()
+            least = np.nan_to_num(part["reached"].to_numpy().astype(float), nan=-np.inf)
+            best, at, hits = np.full((len(part), k + 1), -np.inf), tree.project_queries(vectors), []
+            gaps = {leaf: _gap(at, low[i], high[i]) for leaf, i in zip(leaves, range(len(leaves))) if leaf in rows_of}
+            for leaf in sorted(gaps, key=lambda leaf: gaps[leaf].mean()):
+                bound = limit * np.maximum(tree.squared_distance(vectors, least), 0)
+                go = np.flatnonzero((gaps[leaf] <= bound) & ((homes != leaf) | part["block"].to_numpy().astype(bool)))
+                scores = vectors[go] @ stored[rows_of[leaf]].T
+                top = np.sort(np.concatenate([best[go], scores], axis=1), axis=1)[:, -k - 1 :]
+                best[go], least[go] = top, np.maximum(least[go], top[:, 0])
+                query, point = np.nonzero(scores >= least[go][:, None])
+                hits.append((go[query], rows_of[leaf][point], scores[query, point]))
+            query, point, score = (np.concatenate(x) for x in zip(*hits))
+            kept = score >= least[query]
+            out.append(pa.table([part["id"].take(query[kept]), held["ids"].take(point[kept]), pa.array(score[kept])], names=names))
+        return pa.concat_tables(out)
+
     found = T.StructType([T.StructField("query_id", id_type), T.StructField("ids", T.ArrayType(id_type)), T.StructField("score", T.DoubleType())])
     near = asked.groupBy("leaf").cogroup(index.where("block = 0").groupBy("leaf")).applyInArrow(search, found)
     near = keep(near)
@@ -179,16 +215,17 @@ def nearest_neighbours(
                 some = slice(first, first + 1024)
                 gap = sum(np.maximum(np.maximum(low[:, d] - at[some, d, None], at[some, d, None] - high[:, d]), 0) ** 2 for d in range(at.shape[1]))
                 query, leaf = np.nonzero(gap <= bound[some, None])
-                query = pa.array(query + first)
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(query), batch.column(1).take(query), batch.column(2).take(query), pa.array(leaves[leaf])], ["id", "vector", "home", "leaf"])
+                query, shelf = np.unique(np.stack([query + first, leaves[leaf] // shelf_leaves], axis=1), axis=0).T
+                yield pa.RecordBatch.from_arrays([*(column.take(pa.array(query)) for column in batch.columns), pa.array(shelf)], ["id", "vector", "home", "reached", "shelf"])
 
     visits = asked.join(reach, "id", "left").select("id", "vector", "leaf", "reached")
-    visits = visits.mapInArrow(onward, T.StructType([*query_fields, *T.StructType.fromDDL("home long, leaf long")]))
-    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long")))).where("leaf != home or block > 0")
+    visits = visits.mapInArrow(onward, T.StructType([*query_fields, *T.StructType.fromDDL("home long, reached double, shelf long")]))
+    visits = visits.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
     visits = visits.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(n_parts)))
-    shelves = index.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))))
-    keys = ["leaf", "block", "part"]
-    far = visits.groupBy(*keys).cogroup(shelves.groupBy(*keys)).applyInArrow(search, found)
+    shelves = index.drop("projected").withColumn("shelf", F.floor(F.col("leaf") / shelf_leaves))
+    shelves = shelves.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts - 1).cast("long"))))
+    keys = ["shelf", "block", "part"]
+    far = visits.groupBy(*keys).cogroup(shelves.groupBy(*keys)).applyInArrow(search_shelf, found)
 
     ranked = near.unionByName(far).select("query_id", F.explode("ids").alias(id_column), "score").where(F.col(id_column) != F.col("query_id"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
