@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 BEGIN, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 #: Tokens that the marks of a turn take.
 MARK_TOKENS = 3
+#: Turn numbers over which one task sums tokens up.
+STRETCH_TURNS = 512
 
 
 def escaped(text: Column) -> Column:
@@ -47,16 +49,40 @@ def _loss_spans(repeated: Column, fresh: Column) -> Column:
     return F.aggregate(fresh, start, add, lambda state: state["spans"])
 
 
+def _prefix_sums(rows: DataFrame, budget: int, history: int) -> tuple[DataFrame, DataFrame]:
+    """The rows with the tokens before each (``start``), and per conversation its ``total``, ``room`` and opening ``system`` turn.
+
+    Sums run within stretches of turn numbers and go on from those of earlier
+    stretches, so that one huge conversation is many tasks' work.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(-(2**62)))
+    rows = rows.withColumns({"number": number, "stretch": F.floor(number / STRETCH_TURNS)})
+    sizes = rows.groupBy("conv", "stretch").agg(
+        F.sum("tokens").alias("size"), F.min("number").alias("first"), F.min(F.when(F.col("role") < "system", F.col("number"))).alias("lower")
+    )
+    systems = rows.where("role = 'system'").groupBy("conv").agg(F.min(F.struct("number", "text", "tokens")).alias("system"))
+    convs = sizes.groupBy("conv").agg(F.sum("size").alias("total"), F.min("first").alias("first"), F.min("lower").alias("lower")).join(systems, "conv", "left")
+    opens = (F.col("system.number") == F.col("first")) & (F.col("lower").isNull() | (F.col("lower") > F.col("first")))
+    convs = convs.select("conv", "total", F.when(opens, F.col("system")).alias("system"))
+    room = F.greatest(F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4)).cast("long")
+    convs = convs.withColumn("room", room)
+    earlier = Window.partitionBy("conv").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    places = sizes.select("conv", "stretch", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("before")).join(convs.select("conv", "room"), "conv")
+    within = Window.partitionBy("conv", "stretch").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.join(places, ["conv", "stretch"])
+    return placed.withColumn("start", F.col("before") + F.sum("tokens").over(within) - F.col("tokens")), convs
+
+
 def chat_windows(
     turns: DataFrame, id_column: str = "conv_id", budget: int = 2048, history: int = 256
 ) -> DataFrame:
     """Cut conversations into windows of whole turns that fit a token budget.
 
     The prefix sum of turn tokens places each turn in a cell of the room that a
-    window has for new turns. A cell holds at most one turn that began before it;
-    if the cell is over-full with that turn, it gets a window of its own. So no
-    window exceeds ``budget`` unless a single turn, or the system turn, is longer
-    than its share; such turns are kept whole.
+    window has for new turns. Only the last turn of a cell can reach beyond it; if
+    the cell is over-full with that turn, it gets a window of its own. So no window
+    exceeds ``budget`` unless a single turn, or the system turn, is longer than its
+    share; such turns are kept whole.
 
     Each window starts with the conversation's opening system turn and the latest
     ``history`` tokens of whole turns before it. These are repeated turns: only
@@ -64,44 +90,48 @@ def chat_windows(
     one of them is learned from once.
 
     Turns are ordered by ``turn`` (null first), then role and text. Null roles and
-    texts count as empty. An empty table gives an empty result.
+    texts count as empty, a null id is a conversation like any other, and repeated
+    rows are repeated turns. An empty table gives an empty result.
 
-    Returns the id, ``window`` (from 0), ``formatted``, ``n_repeated`` turns at its
-    start, ``n_turns`` new ones, ``n_tokens`` and ``loss`` (code-point spans).
+    Returns the id, ``window`` (ascending, with gaps), ``formatted``, ``n_repeated``
+    turns at its start, ``n_turns`` new ones, ``n_tokens`` and ``loss`` (code-point
+    spans).
     """
+    if not 0 <= history <= budget // 4:
+        raise ValueError("history may take a quarter of the budget at most")
     role, text = (F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("role", "text"))
-    rows = turns.select(F.col(id_column).alias("conv"), "turn", role, text)
+    # The id is wrapped, as a struct with a null in it is a join key like any other.
+    rows = turns.select(F.struct(F.col(id_column).alias("id")).alias("conv"), "turn", role, text)
     rows = rows.withColumn("tokens", (token_estimate(F.col("text")) + token_estimate(F.col("role")) + MARK_TOKENS).cast("long"))
-    order = Window.partitionBy("conv").orderBy("turn", "role", "text")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumns({"upto": F.sum("tokens").over(upto), "opening": F.first(F.struct("role", "text", "tokens")).over(upto)})
-    rows = rows.withColumns({"start": F.col("upto") - F.col("tokens"), "system": F.when(F.col("opening.role") == "system", F.col("opening"))})
-    room = F.greatest(F.lit(budget - history) - F.coalesce("system.tokens", F.lit(0)), F.lit(budget // 4)).cast("long")
-    rows = rows.withColumns({"room": room, "cell": F.floor((F.col("upto") - 1) / room)})
-    late = F.col("start") < F.col("cell") * F.col("room")
-    crowded = F.sum("tokens").over(Window.partitionBy("conv", "cell")) > F.col("room")
-    rows = rows.withColumn("part", F.when(crowded & ~late, 1).otherwise(0))
-    # The system turn stands at 0; it is repeated by itself, not as history.
-    turn = F.when((F.col("start") > 0) | F.col("system").isNull(), F.struct("start", "role", "text", "tokens"))
-    recent = Window.partitionBy("conv").orderBy("start").rangeBetween(-history, -1)
-    rows = rows.withColumn("recent", F.collect_list(turn).over(recent))
-    windows = rows.groupBy("conv", "cell", "part").agg(
-        F.array_sort(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("fresh"),
-        F.min_by(F.struct("start", "system", "recent"), "start").alias("first"),
+    rows, convs = _prefix_sums(rows, budget, history)
+    cell = F.floor(F.col("start") / F.col("room"))
+    # Turns near the end of a cell may be repeated in the next one, and the system turn (at -1) in all.
+    near = F.col("start") >= (cell + 1) * F.col("room") - history
+    rows = rows.select("conv", "room", F.explode(F.when(near, F.array(cell, cell + 1)).otherwise(F.array(cell))).alias("cell"), "start", "role", "text", "tokens")
+    cells = F.sequence(F.lit(0).cast("long"), F.floor((F.col("total") - 1) / F.col("room")))
+    systems = convs.where("system is not null").select(
+        "conv", "room", F.explode(cells).alias("cell"), F.lit(-1).cast("long").alias("start"), F.lit("system").alias("role"), "system.text", "system.tokens"
+    )
+    held = rows.unionByName(systems).groupBy("conv", "cell").agg(
+        F.first("room").alias("room"), F.array_sort(F.collect_list(F.struct("start", "role", "text", "tokens"))).alias("turns")
     )
-    head = F.struct(F.lit(0).cast("long").alias("start"), "first.system.role", "first.system.text", "first.system.tokens")
-    system = F.when((F.col("first.start") > 0) & F.col("first.system").isNotNull(), F.array(head))
-    nothing = F.array().cast("array<struct<start:bigint,role:string,text:string,tokens:bigint>>")
-    windows = windows.withColumn("repeated", F.concat(F.coalesce(system, nothing), F.array_sort("first.recent")))
+    tokens = lambda turns: F.aggregate(turns, F.lit(0).cast("long"), lambda sum_, t: sum_ + t["tokens"])
+    held = held.withColumn("own", F.filter("turns", lambda t: t["start"] >= F.col("cell") * F.col("room"))).where(F.size("own") > 0)
+    n = F.size("own")
+    split = F.array(F.slice("own", F.lit(1), n - 1), F.slice("own", n, F.lit(1)))
+    windows = held.select("conv", "cell", "turns", F.posexplode(F.when((n > 1) & (tokens(F.col("own")) > F.col("room")), split).otherwise(F.array("own"))).alias("part", "fresh"))
+    first = F.col("fresh")[0]["start"]
+    system = F.col("turns")[0]["start"] == -1
+    recent = lambda t: (t["start"] >= first - history) & (t["start"] < first) & ((t["start"] > 0) | ~system)
+    windows = windows.withColumn("repeated", F.filter("turns", lambda t: (first > 0) & ((t["start"] == -1) | recent(t))))
     everything = F.concat("repeated", "fresh")
-    numbers = Window.partitionBy("conv").orderBy("cell", "part")
     return windows.select(
-        F.col("conv").alias(id_column),
-        (F.row_number().over(numbers) - 1).alias("window"),
+        F.col("conv.id").alias(id_column),
+        (2 * F.col("cell") + F.col("part")).alias("window"),
         F.array_join(F.transform(everything, _formatted), "").alias("formatted"),
         F.size("repeated").alias("n_repeated"),
         F.size("fresh").alias("n_turns"),
-        F.aggregate(everything, F.lit(0).cast("long"), lambda sum_, t: sum_ + t["tokens"]).alias("n_tokens"),
+        tokens(everything).alias("n_tokens"),
         _loss_spans(F.col("repeated"), F.col("fresh")).alias("loss"),
     )
 
@@ -111,7 +141,8 @@ def read_back(windows: DataFrame, id_column: str = "conv_id") -> DataFrame:
 
     ``turns_sha256`` covers role, line end, text, line end of every turn;
     ``loss_sha256`` the texts under the loss mask. Both are read from ``formatted``
-    alone, so they prove that formatting lost nothing.
+    alone, so they prove that formatting lost nothing. A digest needs its whole
+    conversation as one value.
     """
     pieces = F.split("formatted", "<\\|im_end\\|>")
     fresh = F.slice(pieces, F.col("n_repeated") + 1, F.col("n_turns"))

@@ -93,12 +93,11 @@ def mix_sources(
     draw = F.xxhash64(F.lit(seed), F.col(id_column))
     parts = sizes if sizes is not None else keep(docs.select("source", word_count(F.col("text")).alias("size"), draw.alias("draw")))
     plan = lookup(keep(mixing_plan(parts, weights, max_epochs)))
-    plan = plan.select(
-        F.col("source").alias("_source"), F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"), "whole", "last_draw"
-    )
-    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_source"]))
-    copies = F.col("whole") + F.coalesce(draw <= F.col("last_draw"), F.lit(False)).cast("int")
-    return joined.withColumn("mix_copies", copies).drop("_source", "whole", "last_draw")
+    plan = plan.select(F.struct("*").alias("_mix"))
+    joined = docs.join(plan, docs["source"].eqNullSafe(plan["_mix"]["source"]))
+    copies = F.col("_mix.whole") + F.coalesce(draw <= F.col("_mix.last_draw"), F.lit(False)).cast("int")
+    added = {"mix_source_size": F.col("_mix.source_size"), "mix_target": F.col("_mix.target"), "mix_copies": copies}
+    return joined.withColumns(added).drop("_mix")
 
 
 def source_mix(spark, source_dir: str) -> DataFrame:

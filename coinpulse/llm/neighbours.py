@@ -138,7 +138,7 @@ def nearest_neighbours(
     edges = index.select("leaf", F.posexplode("projected").alias("axis", "at")).groupBy("leaf", "axis").agg(F.min("at").alias("low"), F.max("at").alias("high"))
     boxes = edges.orderBy("leaf", "axis").toPandas()
     leaves = boxes["leaf"].unique()
-    low, high = (boxes[c].to_numpy().reshape(len(leaves), -1) for c in ("low", "high"))
+    low, high = (boxes[c].to_numpy().reshape(len(leaves), tree.directions.shape[1]) for c in ("low", "high"))
     box_of = shared.value, leaves, low, high, chi_square_quantile(confidence, tree.directions.shape[1])
     boxes = usable.sparkSession.sparkContext.broadcast(box_of)
 

@@ -7,6 +7,8 @@ the batches of the last one.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,34 +16,51 @@ from coinpulse.llm import language, mixing, near_duplicates, packing, personal_d
 from coinpulse.llm.tables import keep, lookup, read_table
 from coinpulse.session import work_folder
 
+#: Columns of documents that stages read. Others are carried along.
+COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: A text stays if the network gives its best language at least this probability.
 LEAST_LANGUAGE_SCORE = 0.4
 
 
+def documents_stage(stage):
+    """Give a stage's result the columns of its documents, whatever further ones are called."""
+
+    @functools.wraps(stage)
+    def run_stage(spark, docs: DataFrame, source_dir: str) -> DataFrame:
+        plain = docs.toDF(*[c if c in COLUMNS else f"extra_{i}" for i, c in enumerate(docs.columns)])
+        return stage(spark, plain, source_dir).select(*plain.columns).toDF(*docs.columns)
+
+    return run_stage
+
+
+@documents_stage
 def identify_languages(spark, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents in no known language (or without letters) and fill missing languages in."""
     network = language.train_network(docs)
     found = language.identify_language(docs, network, extra=docs.columns)
     found = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE))
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred"))
 
 
+@documents_stage
 def drop_near_duplicates(spark, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate class, the one with the smallest id."""
     classes = near_duplicates.near_duplicate_classes(docs)
     dropped = keep(classes.where("doc_id != class_id").select("doc_id").distinct())
-    return docs.join(lookup(dropped), "doc_id", "left_anti").select(*docs.columns)
+    return docs.join(lookup(dropped), "doc_id", "left_anti")
 
 
+@documents_stage
 def mask_personal_data(spark, docs: DataFrame, source_dir: str) -> DataFrame:
     """Replace personal data by its kind; ``n_chars`` follows the new text."""
-    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
+@documents_stage
 def mix_sources(spark, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or drop documents so that each source reaches its target weight."""
     mixed = mixing.mix_sources(docs).where("mix_copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies"))))
 
 
 def pack_batches(spark, docs: DataFrame, source_dir: str) -> DataFrame:
