@@ -208,7 +208,7 @@ def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int) -> Dat
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 24
+    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 4
 ) -> DataFrame:
     """Class of every text: texts are in one class if a chain of similar texts links them.
 
