@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from coinpulse.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(id, component)``: each vertex labelled with the smallest id it can reach.
 
     ``edges`` has ``src`` and ``dst`` in both directions.  Minimum labels are
     propagated along edges with joins and a grouped minimum until no label
-    changes; the loop runs at most the graph's diameter plus one times.  Each
+    changes.  Each round also takes over the label of the vertex that a label
+    names, so long chains settle in few rounds.  Each
     round's labels are checkpointed to the shared checkpoint folder so the
     plan stays short and a lost executor only replays one round.
     """
@@ -21,7 +22,7 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
     checkpoint_root(spark)
     labels = edges.select(F.col("src").alias("id")).distinct().withColumn("component", F.col("id"))
     labels = labels.checkpoint()
-    for _ in range(max_iterations):
+    while True:
         offered = edges.join(labels, edges.src == labels.id).select(
             F.col("dst").alias("id"), F.col("component")
         )
@@ -29,8 +30,9 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
             labels.unionByName(offered)
             .groupBy("id")
             .agg(F.min("component").alias("component"))
-            .checkpoint()
         )
+        ahead = labels.select(F.col("id").alias("component"), F.col("component").alias("further"))
+        updated = updated.join(ahead, "component").select("id", F.least("component", "further").alias("component")).checkpoint()
         changed = (
             updated.alias("n").join(labels.alias("o"), "id")
             .where(F.col("n.component") != F.col("o.component"))
@@ -39,4 +41,3 @@ def connected_components(edges: DataFrame, max_iterations: int = 100) -> DataFra
         labels = updated
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle within {max_iterations} rounds")

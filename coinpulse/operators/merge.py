@@ -33,10 +33,18 @@ def _non_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.where(cond)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows not replaced by the batch, then every batch row (columns as ``target``)."""
-    batch_keys = _non_null_keys(batch.select(*keys), keys).distinct()
-    kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
+def upsert(target: DataFrame, batch: DataFrame, keys: list[str], match_nulls: bool = False) -> DataFrame:
+    """Stored rows not replaced by the batch, then every batch row (columns as ``target``).
+
+    With ``match_nulls``, a null key part equals another null.
+    """
+    if match_nulls:
+        batch_keys = batch.select(*[F.col(k).alias(f"batch_{k}") for k in keys]).distinct()
+        same = [F.col(k).eqNullSafe(F.col(f"batch_{k}")) for k in keys]
+        kept = target.join(batch_keys, same, "left_anti").select(*target.columns)
+    else:
+        batch_keys = _non_null_keys(batch.select(*keys), keys).distinct()
+        kept = target.join(batch_keys, keys, "left_anti").select(*target.columns)
     return kept.unionByName(batch.select(*target.columns))
 
 
@@ -58,12 +66,13 @@ def align_sync_all(target: DataFrame, batch: DataFrame) -> DataFrame:
     ])
 
 
-def upsert_with_policy(target: DataFrame, batch: DataFrame, keys: list[str], policy: str = "ignore") -> DataFrame:
+def upsert_with_policy(target: DataFrame, batch: DataFrame, keys: list[str], policy: str = "ignore",
+                       match_nulls: bool = False) -> DataFrame:
     """``upsert`` after reconciling columns by ``policy`` (see the module notes)."""
     if policy == "ignore":
-        return upsert(target, align_ignore(target, batch), keys)
+        return upsert(target, align_ignore(target, batch), keys, match_nulls)
     if policy == "sync_all":
-        return upsert(align_sync_all(target, batch), batch, keys)
+        return upsert(align_sync_all(target, batch), batch, keys, match_nulls)
     if policy == "append_new":
         new_cols = [f for f in batch.schema.fields if f.name not in target.columns]
         lacking = [c for c in target.columns if c not in batch.columns]
@@ -76,5 +85,5 @@ def upsert_with_policy(target: DataFrame, batch: DataFrame, keys: list[str], pol
                 .agg(*[F.max(c).alias(c) for c in lacking])
             )
             filled = batch.join(carried, keys, "left")
-        return upsert(widened, filled.select(*widened.columns), keys)
+        return upsert(widened, filled.select(*widened.columns), keys, match_nulls)
     raise ValueError(f"unknown schema policy {policy!r}; use one of {POLICIES}")

@@ -12,13 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coinpulse.plans import enriched, marts, staging
-from coinpulse.session import utc_now
+from coinpulse.session import configure, utc_now
 from coinpulse.sources.store import TableStore
 
 # Mark of a table that holds no timed row.
@@ -46,8 +44,11 @@ LAST_ROWS = "int_coins_enriched_last_rows"
 
 
 def newer_than(mark: dt.datetime | None) -> Column:
-    """Rows strictly after the mark (the epoch when there is none); null poll times never pass."""
-    return F.col("fetched_at") > F.lit(mark or EPOCH).cast("timestamp_ntz")
+    """Rows strictly after the mark (the epoch when there is none); null poll times never pass.
+
+    The mark goes in as text: a datetime literal would pass through the local time zone.
+    """
+    return F.col("fetched_at") > F.lit((mark or EPOCH).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def after_high_water_mark(rows: DataFrame, mark: dt.datetime | None) -> DataFrame:
@@ -73,6 +74,7 @@ class Refresh:
     """
 
     def __init__(self, store: TableStore, run_ts: dt.datetime | None = None, full: bool = False):
+        configure(store.spark)
         self.store = store
         self.run_ts = run_ts or utc_now()
         self.full = full
@@ -84,26 +86,11 @@ class Refresh:
     def _mark(self, table: str) -> dt.datetime | None:
         return self.store.mark(table) if self._incremental(table) else None
 
-    def _write(self, table: str, rows: DataFrame, landed: Observation | None = None) -> None:
+    def _write(self, table: str, rows: DataFrame) -> None:
         if self._incremental(table):
-            self.store.append(table, rows, self.run_ts, landed=landed)
+            self.store.append(table, rows, self.run_ts)
         else:
-            self.store.replace(table, rows, self.run_ts, landed=landed)
-
-    def _landed(self, table: str, raw: DataFrame) -> tuple[DataFrame, Observation]:
-        """Raw rows that can be newer than ``table``'s mark, observed for how far they reach.
-
-        A raw row newer than the mark cannot have landed before the rows an
-        earlier run already scanned (else that run would have taken it and
-        moved the mark past it), so only rows landed since then are read.
-        The bound is a plain ``loaded_at`` filter, pushed into the scan.
-        """
-        if self._incremental(table):
-            since = self.store.landed_through(table)
-            if since is not None:
-                raw = raw.where(F.col("loaded_at") >= F.lit(since))
-        seen = Observation(f"landed_{uuid.uuid4().hex}")
-        return raw.observe(seen, F.max("loaded_at").alias("landed_through")), seen
+            self.store.replace(table, rows, self.run_ts)
 
     def _upstream(self, upstream: str, table: str) -> DataFrame | None:
         """Stored upstream rows newer than ``table``'s mark (all of them on a full build).
@@ -122,18 +109,16 @@ class Refresh:
     # -- tables ---------------------------------------------------------------
     def stg_coins_markets(self, markets_raw: DataFrame) -> None:
         table = "stg_coins_markets"
-        raw, seen = self._landed(table, markets_raw)
-        env = staging.parse_envelope(raw)
+        env = staging.parse_envelope(markets_raw)
         if self._incremental(table):
             env = after_high_water_mark(env, self._mark(table))
-        self._write(table, staging.stg_coins_markets(env, self.run_ts), seen)
+        self._write(table, staging.stg_coins_markets(env, self.run_ts))
 
     def stg_trending(self, table: str, trending_raw: DataFrame) -> None:
-        raw, seen = self._landed(table, trending_raw)
-        env = staging.parse_envelope(raw)
+        env = staging.parse_envelope(trending_raw)
         if self._incremental(table):
             env = after_high_water_mark(env, self._mark(table))
-        self._write(table, staging.stg_trending_list(env, table, self.run_ts), seen)
+        self._write(table, staging.stg_trending_list(env, table, self.run_ts))
 
     def int_coins_enriched(self) -> None:
         """Appends new enriched rows, seeded from each coin's last stored row.
@@ -141,8 +126,9 @@ class Refresh:
         The last stored row of every coin is kept in a small side table
         (``LAST_ROWS``, one row per coin) rewritten after each write, so a run
         reads O(coins) rows of state instead of aggregating the whole history.
-        If that table does not match the enriched table's mark (a run stopped
-        between the two writes), it is rebuilt from the history.
+        It names the version of the enriched table that it was made from; if that
+        isn't the present one (a run stopped between the two writes), it is
+        rebuilt from the history.
         """
         table = "int_coins_enriched"
         upstream = self._upstream("stg_coins_markets", table)
@@ -158,11 +144,11 @@ class Refresh:
         else:
             self._write(table, enriched.add_price_changes(enriched.with_previous_price(base)))
             seeds = self.store.read(table).select("coin_id", *enriched.COIN_ORDER)
-        self.store.replace(LAST_ROWS, enriched.last_stored_prices(seeds), self.run_ts)
+        self.store.replace(LAST_ROWS, enriched.last_stored_prices(seeds), self.run_ts, txn=self.store.version(table))
 
     def _last_rows(self) -> DataFrame:
         """Each coin's last stored enriched row, from the side table when it is current."""
-        if self.store.exists(LAST_ROWS) and self.store.mark(LAST_ROWS) == self.store.mark("int_coins_enriched"):
+        if self.store.committed(LAST_ROWS, self.store.version("int_coins_enriched")):
             return self.store.read(LAST_ROWS)
         history = self.store.read("int_coins_enriched").select("coin_id", *enriched.COIN_ORDER)
         return enriched.last_stored_prices(history)
@@ -194,7 +180,7 @@ class Refresh:
         if self.full or not self.store.exists("mart_top_movers"):
             self.store.replace("mart_top_movers", ranked, self.run_ts)
         else:
-            self.store.upsert("mart_top_movers", ranked, marts.TOP_MOVERS_KEY, "sync_all", self.run_ts)
+            self.store.upsert("mart_top_movers", ranked, marts.TOP_MOVERS_KEY, "sync_all", self.run_ts, match_nulls=True)
 
     def mart_trending_coins(self) -> None:
         table = "mart_trending_coins"

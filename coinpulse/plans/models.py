@@ -36,14 +36,15 @@ def coin_return_clusters(stg: DataFrame, k: int = 4, min_days: int = 5, seed: in
     Each coin's returns are standardised by its own mean and deviation, so
     clusters group coins that move together regardless of how volatile they
     are.  Days a coin has no return count as 0 (no move).  Coins with fewer
-    than ``min_days`` returns are left out.
+    than ``min_days`` returns get a null cluster.
     """
     returns = daily_returns(stg)
-    stats = returns.groupBy("coin_id").agg(
+    every = returns.groupBy("coin_id").agg(
         F.count(F.lit(1)).alias("days"),
         F.avg("daily_return").alias("mean_daily_return"),
         F.stddev_samp("daily_return").alias("volatility"),
-    ).where(F.col("days") >= min_days)
+    )
+    stats = every.where(F.col("days") >= min_days)
     span = returns.agg(F.min("day").alias("first"), F.max("day").alias("last"))
     first_day, last_day = span.first()
     n_days = (last_day - first_day).days + 1 if first_day is not None else 0
@@ -60,17 +61,19 @@ def coin_return_clusters(stg: DataFrame, k: int = 4, min_days: int = 5, seed: in
                                     lambda i: F.coalesce(F.col("m")[i], F.lit(0.0)))).alias("features"),
     )
     n_coins = stats.count()
-    clusters = max(1, min(k, n_coins))
+    if not n_coins:
+        return every.select("coin_id", F.lit(None).cast("bigint").alias("cluster"), "days", "mean_daily_return", "volatility")
+    clusters = min(k, n_coins)
     model = KMeans(k=clusters, seed=seed, featuresCol="features", predictionCol="cluster").fit(dense)
     labelled = model.transform(dense).select("coin_id", F.col("cluster").cast("bigint").alias("cluster"))
-    return labelled.join(stats, "coin_id").select("coin_id", "cluster", "days", "mean_daily_return", "volatility")
+    return every.join(labelled, "coin_id", "left").select("coin_id", "cluster", "days", "mean_daily_return", "volatility")
 
 
 DIRECTION_FEATURES = ["change_since_prev_pct", "price_change_pct_24h", "log_market_cap", "log_volume", "market_cap_rank"]
 
 
 def direction_examples(stg: DataFrame) -> DataFrame:
-    """One example per coin and poll: recent features and whether the next poll's price is higher."""
+    """One example per coin and poll: recent features and whether the next poll's price is higher (null if there is none yet)."""
     polls = one_row_per_coin_poll(stg).where(F.col("current_price") > 0)
     ranked = polls.join(
         stg.select("coin_id", "fetched_at", "market_cap_rank").where(F.col("market_cap_rank").isNotNull())
@@ -83,7 +86,7 @@ def direction_examples(stg: DataFrame) -> DataFrame:
         backwards, ["coin_id"], ["__back"], "current_price", "next_price",
         segment=-F.datediff(F.to_date("fetched_at"), F.lit("1970-01-01")),
     )
-    return with_next.where(F.col("prev_price").isNotNull() & F.col("next_price").isNotNull()).select(
+    return with_next.where(F.col("prev_price").isNotNull()).select(
         "coin_id", "fetched_at",
         ((F.col("current_price") / F.col("prev_price") - 1) * 100).alias("change_since_prev_pct"),
         F.coalesce("price_change_pct_24h", F.lit(0.0)).alias("price_change_pct_24h"),
@@ -98,14 +101,16 @@ def price_direction_model(stg: DataFrame, train_share: float = 0.8, seed: int =
     """Trains a logistic regression on the earlier polls and scores the later (held-out) ones.
 
     The split is by time: examples before the ``train_share`` quantile of poll
-    time train the model, the rest are scored.  Returns the held-out rows with
-    the true label, the predicted probability of a rise and the prediction.
+    time train the model, the rest are scored, and so is every coin's newest
+    poll, whose next price isn't known yet.  Returns the scored rows with the
+    true label (null for the newest), the predicted probability of a rise and
+    the prediction.
     """
     examples = direction_examples(stg)
     cut = examples.select(F.percentile_approx(F.unix_micros(F.col("fetched_at").cast("timestamp")), train_share, 10000)).first()[0]
     stamp = F.unix_micros(F.col("fetched_at").cast("timestamp"))
-    train = examples.where(stamp <= cut)
-    test = examples.where(stamp > cut)
+    train = examples.where((stamp <= cut) & F.col("label").isNotNull())
+    test = examples.where((stamp > cut) | F.col("label").isNull())
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=DIRECTION_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features"),

@@ -16,6 +16,7 @@ without scanning the table's data.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 from dataclasses import dataclass
@@ -32,8 +33,7 @@ MARK_COLUMN = "fetched_at"
 LOG_TABLE = "_commits"
 LOG_SCHEMA = (
     "table_name string, generation bigint, segment string, kind string, row_count bigint, "
-    "max_fetched_at timestamp_ntz, schema_json string, run_ts timestamp, committed_at timestamp, txn string, "
-    "landed_through timestamp"
+    "max_fetched_at timestamp_ntz, schema_json string, run_ts timestamp, committed_at timestamp, txn string"
 )
 
 
@@ -47,7 +47,6 @@ class Commit:
     max_fetched_at: dt.datetime | None
     schema_json: str
     txn: str | None = None
-    landed_through: dt.datetime | None = None
 
 
 class TableStore:
@@ -66,7 +65,7 @@ class TableStore:
                 log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
                 rows = log.select(
                     "table_name", "generation", "segment", "kind", "row_count",
-                    "max_fetched_at", "schema_json", "txn", "landed_through",
+                    "max_fetched_at", "schema_json", "txn",
                 ).collect()
             except AnalysisException as err:
                 if err.getCondition() != "PATH_NOT_FOUND":
@@ -86,7 +85,7 @@ class TableStore:
         row = [(
             commit.table_name, commit.generation, commit.segment, commit.kind,
             commit.row_count, commit.max_fetched_at, commit.schema_json,
-            run_ts, dt.datetime.now(dt.timezone.utc), commit.txn, commit.landed_through,
+            run_ts, dt.datetime.now(dt.timezone.utc), commit.txn,
         )]
         self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
         # This store is the only writer, so its view of the log stays current.
@@ -122,15 +121,10 @@ class TableStore:
         marks = [c.max_fetched_at for c in self._current(table) if c.max_fetched_at is not None]
         return max(marks) if marks else None
 
-    def landed_through(self, table: str) -> dt.datetime | None:
-        """Greatest landing time among the raw rows earlier writes of ``table`` scanned.
-
-        A raw row newer than the table's mark cannot have landed before this,
-        so an incremental run only needs the rows landed since (see the
-        incremental refresh).
-        """
-        seen = [c.landed_through for c in self._current(table) if c.landed_through is not None]
-        return max(seen) if seen else None
+    def version(self, table: str) -> str:
+        """A name for the table's present contents: it changes with every write that adds or replaces rows."""
+        segments = sorted(c.segment for c in self._current(table))
+        return hashlib.sha256("\n".join(segments).encode()).hexdigest()
 
     def row_count(self, table: str) -> int:
         return sum(c.row_count for c in self._current(table))
@@ -141,8 +135,7 @@ class TableStore:
         return any(c.table_name == table and c.txn == txn for c in self._commits())
 
     def _write_segment(self, table: str, df: DataFrame, generation: int, kind: str,
-                       run_ts: dt.datetime | None, txn: str | None = None,
-                       landed: Observation | None = None) -> Commit:
+                       run_ts: dt.datetime | None, txn: str | None = None) -> Commit:
         segment = f"{table}/g{generation:06d}-{uuid.uuid4().hex}"
         stats = Observation(f"commit_{uuid.uuid4().hex}")
         metrics = [F.count(F.lit(1)).alias("rows")]
@@ -159,30 +152,21 @@ class TableStore:
             max_fetched_at=got.get("mark"),
             schema_json=df.schema.json(),
             txn=txn,
-            landed_through=landed.get.get("landed_through") if landed is not None else None,
         )
         if kind == "append" and commit.row_count == 0 and txn is None:
-            before = self.landed_through(table)
-            if commit.landed_through is None or (before is not None and commit.landed_through <= before):
-                # Nothing was added and no new landings were seen: the empty
-                # segment stays unlisted and unread.
-                return commit
+            return commit  # nothing was added: the empty segment stays unlisted and unread
         self._record(commit, run_ts)
         return commit
 
     def replace(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None,
-                landed: Observation | None = None) -> Commit:
-        """Make ``df`` the table's whole contents (a new generation).
-
-        ``landed`` is an observation of ``landed_through`` (the greatest
-        ``loaded_at`` of the raw rows ``df`` was computed from), kept in the log.
-        """
+                txn: str | None = None) -> Commit:
+        """Make ``df`` the table's whole contents (a new generation), tagged ``txn`` if given."""
         entries = [c for c in self._commits() if c.table_name == table]
         generation = max((c.generation for c in entries), default=0) + 1
-        return self._write_segment(table, df, generation, "replace", run_ts, landed=landed)
+        return self._write_segment(table, df, generation, "replace", run_ts, txn)
 
     def append(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None,
-               txn: str | None = None, landed: Observation | None = None) -> Commit | None:
+               txn: str | None = None) -> Commit | None:
         """Add ``df``'s rows to the current generation (columns as stored).
 
         With ``txn``, a write already committed under that tag is skipped, so
@@ -194,14 +178,14 @@ class TableStore:
         if not current:
             entries = [c for c in self._commits() if c.table_name == table]
             generation = max((c.generation for c in entries), default=0) + 1
-            return self._write_segment(table, df, generation, "replace", run_ts, txn, landed)
+            return self._write_segment(table, df, generation, "replace", run_ts, txn)
         stored = self.schema(table)
         if [f.name for f in stored.fields] != df.columns:
             raise ValueError(f"append to {table!r} needs columns {stored.fieldNames()}, got {df.columns}")
-        return self._write_segment(table, df, current[0].generation, "append", run_ts, txn, landed)
+        return self._write_segment(table, df, current[0].generation, "append", run_ts, txn)
 
     def upsert(self, table: str, batch: DataFrame, keys: list[str], policy: str = "ignore",
-               run_ts: dt.datetime | None = None) -> Commit:
+               run_ts: dt.datetime | None = None, match_nulls: bool = False) -> Commit:
         """Merge ``batch`` on ``keys`` under a schema ``policy`` and store the result as a new generation.
 
         The merged rows are computed from the current generation and written
@@ -209,7 +193,7 @@ class TableStore:
         """
         if not self.exists(table):
             return self.replace(table, batch, run_ts)
-        merged = upsert_with_policy(self.read(table), batch, keys, policy)
+        merged = upsert_with_policy(self.read(table), batch, keys, policy, match_nulls)
         return self.replace(table, merged, run_ts)
 
     def compact(self, table: str, run_ts: dt.datetime | None = None) -> Commit:

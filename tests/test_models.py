@@ -47,7 +47,9 @@ def test_direction_model_beats_chance_on_held_out_polls(spark):
             price *= 1 + 0.01 * signal
     scored = models.price_direction_model(_stg(spark, rows)).collect()
     assert scored
-    accuracy = sum(r.rose == r.predicted_rise for r in scored) / len(scored)
+    assert {r.coin_id for r in scored if r.rose is None} == {f"c{c}" for c in range(8)}  # the newest polls
+    known = [r for r in scored if r.rose is not None]
+    accuracy = sum(r.rose == r.predicted_rise for r in known) / len(known)
     assert accuracy >= 0.9
     assert all(0.0 <= r.p_rise <= 1.0 for r in scored)
 

@@ -65,16 +65,6 @@ def test_landing_cut_reaches_the_scan(spark):
     assert "LessThan(loaded_at," in text
 
 
-def test_incremental_run_reads_only_new_landings(spark, store_root):
-    source = data_dir("sf0.001")
-    markets, trending = read_raw(spark, source, MARKETS), read_raw(spark, source, TRENDING)
-    store = TableStore(spark, store_root)
-    cut = "2026-02-10T00:00:00+00:00"
-    Refresh(store, full=True).run(landed_before(markets, cut), landed_before(trending, cut), ["stg_coins_markets"])
-    landed, _ = Refresh(store)._landed("stg_coins_markets", markets)
-    assert "GreaterThanOrEqual(loaded_at," in plan_text(landed)
-
-
 def test_daily_summary_join_keeps_every_row(spark):
     # The summary side is one row per day; adaptive execution may broadcast it
     # after measuring it, but the join itself stays a left equi-join.
