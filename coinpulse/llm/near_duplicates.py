@@ -80,16 +80,19 @@ def _elements(block: Block, count_repeats: bool) -> tuple[np.ndarray, np.ndarray
 
 
 def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: bool = False) -> DataFrame:
-    """Per text: a 128-bit digest of its words (``one``, ``two``) and the hashes of its bands.
+    """Per text: a 128-bit digest of its words (``one``, ``two``), its number of elements (``mass``) and the hashes of its bands.
 
     Texts without a word have a null digest and no bands.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, bands, empty = [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)], [np.zeros(0, bool)]
+            masses, digests, bands, empty = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)], [np.zeros(0, bool)]
             for block in blocks(batch.column(1)):
-                signature = dart_signatures(*_elements(block, count_repeats), block.size, BANDS * BAND_ROWS)
+                rows, elements, weights = _elements(block, count_repeats)
+                signature = dart_signatures(rows, elements, weights, block.size, BANDS * BAND_ROWS)
+                once = np.unique(mix(elements ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_index=True)[1]
+                masses.append(np.bincount(rows[once], weights[once], block.size).astype(np.int64))
                 parts = signature.reshape(block.size, BANDS, BAND_ROWS)
                 key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (block.size, BANDS))
                 for k in range(BAND_ROWS):
@@ -106,9 +109,9 @@ def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: b
             digest, band, none = np.concatenate(digests), np.concatenate(bands).view(np.int64), np.concatenate(empty)
             halves = [pa.array(half.view(np.int64), mask=none) for half in digest.T.copy()]
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.where(none, 0, BANDS))), pa.int32()), pa.array(band[~none].ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *halves, lists], [id_column, "one", "two", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *halves, pa.array(np.concatenate(masses)), lists], [id_column, "one", "two", "mass", "bands"])
 
-    schema = T.StructType([field_like(docs, id_column), *T.StructType.fromDDL("one long, two long, bands array<long>")])
+    schema = T.StructType([field_like(docs, id_column), *T.StructType.fromDDL("one long, two long, mass long, bands array<long>")])
     return docs.select(id_column, "text").mapInArrow(sign, schema)
 
 
@@ -182,12 +185,13 @@ def _pairs(texts: DataFrame, partner: str) -> DataFrame:
     return texts.where(F.col("id") != F.col(partner)).select(F.least("id", partner).alias("a"), F.greatest("id", partner).alias("b")).distinct()
 
 
-def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int) -> DataFrame:
+def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int, similarity: float) -> DataFrame:
     """All pairs of texts that share a ``key`` but not their ``class``, with groups split until that is little work.
 
     In a group, the texts outside its largest class are the partners of every
     text. If they are more than ``few``, the group is split by each further band
-    of its texts instead.
+    of its texts instead. Texts whose numbers of elements differ too much can't
+    be similar and aren't paired.
     """
     out = None
     while True:
@@ -196,19 +200,23 @@ def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int) -> Dat
         keys = keys.select("key", F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("others")).where("others > 0")
         open_groups = keep(groups.join(keys, "key"))
         small = open_groups.where(F.col("others") <= few)
-        others = small.where("class != main").groupBy("key").agg(F.collect_list(F.struct("id", "class")).alias("others"))
-        pairs = small.drop("others").join(others, "key").select("id", "class", F.explode("others").alias("other"))
-        pairs = pairs.where("class != other.class").select("id", F.col("other.id").alias("partner"))
+        others = small.where("class != main").groupBy("key").agg(F.collect_list(F.struct("id", "class", "mass")).alias("others"))
+        def open_pair(other):
+            once = (F.col("class") == F.col("main")) | (F.col("id") < other["id"])
+            alike = F.least("mass", other["mass"]) >= F.lit(similarity) * F.greatest("mass", other["mass"])
+            return (F.col("class") != other["class"]) & once & alike
+
+        pairs = small.drop("others").join(others, "key").select("id", F.explode(F.filter("others", open_pair)["id"]).alias("partner"))
         out = pairs if out is None else out.unionByName(pairs)
         large = open_groups.where(F.col("others") > few)
         if large.isEmpty():
             return _pairs(out, "partner")
-        parts = large.join(bands, "id").select("id", "class", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
-        groups = parts.select("id", "class", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
+        parts = large.join(bands, "id").select("id", "class", "mass", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
+        groups = parts.select("id", "class", "mass", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 4
+    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 24
 ) -> DataFrame:
     """Class of every text: texts are in one class if a chain of similar texts links them.
 
@@ -231,8 +239,8 @@ def near_duplicate_classes(
     links. Null ids get a null class.
     """
     signed = keep(text_signatures(docs, id_column, count_repeats).withColumnRenamed(id_column, "id"))
-    contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "bands")).alias("first")).select("one", "two", "first.*"))
-    groups = contents.select("id", F.posexplode("bands").alias("band", "key"))
+    contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "mass", "bands")).alias("first")).select("one", "two", "first.*"))
+    groups = contents.select("id", "mass", F.posexplode("bands").alias("band", "key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     groups = keep(groups.join(shared, "key"))
     fame = keep(groups.groupBy("id").agg(F.sum("texts").alias("fame")))
@@ -242,7 +250,7 @@ def near_duplicate_classes(
     links = keep(verified(_pairs(groups.join(originals, "key"), "original"), texts, similarity, count_repeats))
     labels = keep(components(links)).select("id", F.col("label").alias("class"))
     groups = groups.drop("texts").join(labels, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    more = _pairs_between_classes(groups, contents.select("id", "bands"), few)
+    more = _pairs_between_classes(groups, contents.select("id", "bands"), few, similarity)
     labels = components(links.unionByName(keep(verified(more, texts, similarity, count_repeats))))
 
     first = contents.select("one", "two", F.col("id").alias("first_id"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinpulse.llm.tables import field_like, keep, read_table
+from coinpulse.llm.tables import keep, read_table
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
