@@ -7,9 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coinpulse.plans import jobs, marts, staging
-from coinpulse.plans.incremental import Refresh
-from coinpulse.sources.raw import MARKETS, TRENDING, landed_before, read_raw
-from coinpulse.sources.store import TableStore
+from coinpulse.sources.raw import MARKETS, landed_before, read_raw
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
