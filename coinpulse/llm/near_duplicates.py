@@ -17,6 +17,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 16 bands of 4 coordinates miss a pair of similarity 0.8 about twice in 10,000.
 BANDS, BAND_ROWS = 16, 4
+#: Texts of a group are compared in lists of about this many.
+LIST_TEXTS = 64
 
 _COORDINATE, _HEIGHT, _GAP = (np.uint64(x) for x in (0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3))
 
@@ -80,20 +82,25 @@ def _elements(block: Block, count_repeats: bool) -> tuple[np.ndarray, np.ndarray
 
 
 def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: bool = False) -> DataFrame:
-    """Per text: a 128-bit digest of its words (``one``, ``two``), its number of elements (``mass``) and the hashes of its bands.
+    """Per text: a 128-bit digest of its words (``one``, ``two``), its number of elements (``mass``), the hashes of its bands and its ``sketch``.
 
-    Texts without a word have a null digest and no bands.
+    The sketch holds 16 bits of each coordinate, and the bands are made from it, so
+    sketches alone tell which bands two texts share. Texts without a word have a
+    null digest and no bands.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             masses, digests, bands, empty = [np.zeros(0, np.int64)], [np.zeros((0, 2), np.uint64)], [np.zeros((0, BANDS), np.uint64)], [np.zeros(0, bool)]
+            sketches = []
             for block in blocks(batch.column(1)):
                 rows, elements, weights = _elements(block, count_repeats)
                 signature = dart_signatures(rows, elements, weights, block.size, BANDS * BAND_ROWS)
                 once = np.unique(mix(elements ^ mix(rows.astype(np.uint64) + np.uint64(1))), return_index=True)[1]
                 masses.append(np.bincount(rows[once], weights[once], block.size).astype(np.int64))
-                parts = signature.reshape(block.size, BANDS, BAND_ROWS)
+                sketch = signature.astype(np.uint16)
+                sketches.extend(row.tobytes() for row in sketch)
+                parts = sketch.reshape(block.size, BANDS, BAND_ROWS).astype(np.uint64)
                 key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (block.size, BANDS))
                 for k in range(BAND_ROWS):
                     key = mix(key ^ parts[:, :, k])
@@ -109,9 +116,9 @@ def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: b
             digest, band, none = np.concatenate(digests), np.concatenate(bands).view(np.int64), np.concatenate(empty)
             halves = [pa.array(half.view(np.int64), mask=none) for half in digest.T.copy()]
             lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.where(none, 0, BANDS))), pa.int32()), pa.array(band[~none].ravel()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), *halves, pa.array(np.concatenate(masses)), lists], [id_column, "one", "two", "mass", "bands"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *halves, pa.array(np.concatenate(masses)), lists, pa.array(sketches, pa.binary())], [id_column, "one", "two", "mass", "bands", "sketch"])
 
-    schema = T.StructType([field_like(docs, id_column), *T.StructType.fromDDL("one long, two long, mass long, bands array<long>")])
+    schema = T.StructType([field_like(docs, id_column), *T.StructType.fromDDL("one long, two long, mass long, bands array<long>, sketch binary")])
     return docs.select(id_column, "text").mapInArrow(sign, schema)
 
 
@@ -185,38 +192,85 @@ def _pairs(texts: DataFrame, partner: str) -> DataFrame:
     return texts.where(F.col("id") != F.col(partner)).select(F.least("id", partner).alias("a"), F.greatest("id", partner).alias("b")).distinct()
 
 
-def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int, similarity: float) -> DataFrame:
-    """All pairs of texts that share a ``key`` but not their ``class``, with groups split until that is little work.
+def _likely_pairs(lists: DataFrame, level: int, similarity: float, closest: bool) -> DataFrame:
+    """Pairs of texts of different classes whose sketches agree as often as similar texts' do.
 
-    In a group, the texts outside its largest class are the partners of every
-    text. If they are more than ``few``, the group is split by each further band
-    of its texts instead. Texts whose numbers of elements differ too much can't
-    be similar and aren't paired.
+    A row of ``lists`` holds two lists of texts of one group. With ``closest``, each
+    text of the left list gets only its best partner in the right one. A pair that
+    meets in several groups is returned in the first.
     """
-    out = None
+    coordinates = BANDS * BAND_ROWS
+    least = coordinates * similarity - 4.5 * (coordinates * similarity * (1 - similarity)) ** 0.5
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = []
+            for column in (batch.column(0), batch.column(1)):
+                ids, classes, masses, sketches = column.values.flatten()
+                sketches = np.frombuffer(b"".join(sketches.to_pylist()), np.uint16).reshape(-1, coordinates)
+                sides.append((column.offsets.to_numpy(), ids, classes.to_numpy(), masses.to_numpy(), sketches))
+            (bounds, ids, classes, masses, sketches), (bounds_2, ids_2, classes_2, masses_2, sketches_2) = sides
+            left, right, agreed = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for row, band in enumerate(batch.column(2).to_numpy()):
+                a, b = slice(*bounds[row : row + 2]), slice(*bounds_2[row : row + 2])
+                agree = sketches[a, None] == sketches_2[None, b]
+                times = agree.sum(axis=2)
+                bands = agree[:, :, : (band + 1) * BAND_ROWS].reshape(*times.shape, band + 1, BAND_ROWS).all(axis=3).sum(axis=2)
+                light, heavy = np.minimum(masses[a, None], masses_2[None, b]), np.maximum(masses[a, None], masses_2[None, b])
+                likely = (classes[a, None] != classes_2[None, b]) & (times >= least) & (bands == level) & (light >= similarity * heavy)
+                if closest:
+                    best = np.where(likely, times, -1).argmax(axis=1)
+                    x = np.flatnonzero(likely[np.arange(len(best)), best])
+                    y = best[x]
+                else:
+                    x, y = np.nonzero(likely)
+                left.append(x + a.start), right.append(y + b.start), agreed.append(times[x, y])
+            left, right, agreed = map(np.concatenate, (left, right, agreed))
+            yield pa.RecordBatch.from_arrays([ids.take(pa.array(left)), ids_2.take(pa.array(right)), pa.array(agreed)], ["id", "partner", "times"])
+
+    id_type = lists.schema["texts"].dataType.elementType["id"].dataType
+    found = T.StructType([T.StructField("id", id_type), T.StructField("partner", id_type), T.StructField("times", T.LongType())])
+    return lists.select("texts", "others", "band").mapInArrow(compare, found)
+
+
+def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int, similarity: float, closest: bool) -> DataFrame:
+    """Likely pairs of texts that share a ``key`` but not their ``class``.
+
+    In a group, the texts outside its largest class are compared with all texts, a
+    list with a list at a time. If they are more than ``few``, the group is split by
+    each further band of its texts first. With ``closest``, each of these texts
+    gets one partner, the likeliest in all its groups.
+    """
+    found, level = None, 1
     while True:
         classes = groups.groupBy("key", "class").agg(F.count("*").alias("n"))
         keys = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
-        keys = keys.select("key", F.col("main.class").alias("main"), (F.col("n") - F.col("main.n")).alias("others")).where("others > 0")
+        keys = keys.select("key", F.col("main.class").alias("main"), F.col("main.n").alias("inside"), (F.col("n") - F.col("main.n")).alias("outside")).where("outside > 0")
         open_groups = keep(groups.join(keys, "key"))
-        small = open_groups.where(F.col("others") <= few)
-        others = small.where("class != main").groupBy("key").agg(F.collect_list(F.struct("id", "class", "mass")).alias("others"))
-        def open_pair(other):
-            once = (F.col("class") == F.col("main")) | (F.col("id") < other["id"])
-            alike = F.least("mass", other["mass"]) >= F.lit(similarity) * F.greatest("mass", other["mass"])
-            return (F.col("class") != other["class"]) & once & alike
-
-        pairs = small.drop("others").join(others, "key").select("id", F.explode(F.filter("others", open_pair)["id"]).alias("partner"))
-        out = pairs if out is None else out.unionByName(pairs)
-        large = open_groups.where(F.col("others") > few)
+        is_main = F.col("class") == F.col("main")
+        part = F.pmod(F.xxhash64("id"), F.ceil(F.when(is_main, F.col("inside")).otherwise(F.col("outside")) / LIST_TEXTS))
+        text = F.struct("id", F.xxhash64("class").alias("class"), "mass", "sketch")
+        small = open_groups.where(F.col("outside") <= few).groupBy("key", "band", is_main.alias("is_main"), part.alias("part")).agg(F.collect_list(text).alias("texts"))
+        left = small.where("not is_main").select("key", "band", "part", "texts")
+        right = small.select("key", "is_main", F.col("part").alias("other_part"), F.col("texts").alias("others"))
+        lists = left.join(right, "key")
+        if not closest:
+            lists = lists.where("is_main or part <= other_part")
+        pairs = _likely_pairs(lists, level, similarity, closest)
+        found = pairs if found is None else found.unionByName(pairs)
+        large = open_groups.where(F.col("outside") > few)
         if large.isEmpty():
-            return _pairs(out, "partner")
-        parts = large.join(bands, "id").select("id", "class", "mass", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
-        groups = parts.select("id", "class", "mass", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
+            break
+        parts = large.join(bands, "id").select("id", "class", "mass", "sketch", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
+        groups = parts.select("id", "class", "mass", "sketch", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
+        level += 1
+    if closest:
+        found = found.groupBy("id").agg(F.max(F.struct("times", "partner"))["partner"].alias("partner"))
+    return _pairs(found, "partner")
 
 
 def near_duplicate_classes(
-    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 24
+    docs: DataFrame, id_column: str = "doc_id", similarity: float = SIMILARITY, count_repeats: bool = False, few: int = 4096
 ) -> DataFrame:
     """Class of every text: texts are in one class if a chain of similar texts links them.
 
@@ -227,20 +281,22 @@ def near_duplicate_classes(
 
     Texts that share a band form a group. First, each text is compared with the
     likely original of its groups, the text that shares most bands in all; that
-    makes the copies of one text one class. Then all texts of a group that are
-    still in different classes are compared. Where those are many, texts that
-    quote the same passage for instance, the group is first split by a second
-    shared band, a third, and so on, until at most ``few`` of a group's texts are
-    outside its largest class. So no pair is given up for the size of its group,
-    and comparisons grow with the texts rather than their pairs.
+    makes most copies of one text one class. Then each text outside the largest
+    class of a group is compared with its likeliest partner in another class, twice.
+    At last all likely pairs of texts still in different classes are compared. Pairs
+    are likely if their signatures agree about as often as similar texts' do, which
+    is found on lists of signatures without making the pairs. A group with more than
+    ``few`` texts outside its largest class is first split by a second shared
+    band, a third, and so on; similar texts that share no further band, about 3 in
+    1,000 at a similarity of 0.8, are then only linked through others.
 
     Returns the id and ``class_id``, the smallest id of the class. Texts without a
     word stand alone. Rows that share an id count as one text that has all their
     links. Null ids get a null class.
     """
     signed = keep(text_signatures(docs, id_column, count_repeats).withColumnRenamed(id_column, "id"))
-    contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "mass", "bands")).alias("first")).select("one", "two", "first.*"))
-    groups = contents.select("id", "mass", F.posexplode("bands").alias("band", "key"))
+    contents = keep(signed.where("one is not null and id is not null").groupBy("one", "two").agg(F.min(F.struct("id", "mass", "bands", "sketch")).alias("first")).select("one", "two", "first.*"))
+    groups = contents.select("id", "mass", "sketch", F.posexplode("bands").alias("band", "key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
     groups = keep(groups.join(shared, "key"))
     fame = keep(groups.groupBy("id").agg(F.sum("texts").alias("fame")))
@@ -248,10 +304,12 @@ def near_duplicate_classes(
 
     originals = groups.join(fame, "id").groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("original"))
     links = keep(verified(_pairs(groups.join(originals, "key"), "original"), texts, similarity, count_repeats))
-    labels = keep(components(links)).select("id", F.col("label").alias("class"))
-    groups = groups.drop("texts").join(labels, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    more = _pairs_between_classes(groups, contents.select("id", "bands"), few, similarity)
-    labels = components(links.unionByName(keep(verified(more, texts, similarity, count_repeats))))
+    for closest in (True, True, False):
+        classes = components(links).select("id", F.col("label").alias("class"))
+        classed = groups.drop("texts").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
+        more = _pairs_between_classes(classed, contents.select("id", "bands"), few, similarity, closest)
+        links = links.unionByName(keep(verified(more, texts, similarity, count_repeats)))
+    labels = components(links)
 
     first = contents.select("one", "two", F.col("id").alias("first_id"))
     classes = signed.select("id", "one", "two").join(first, ["one", "two"], "left")
