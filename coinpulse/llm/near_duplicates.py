@@ -282,7 +282,7 @@ def near_duplicate_classes(
     Texts that share a band form a group. First, each text is compared with the
     likely original of its groups, the text that shares most bands in all; that
     makes most copies of one text one class. Then each text outside the largest
-    class of a group is compared with its likeliest partner in another class, twice.
+    class of a group is compared with its likeliest partner in another class.
     At last all likely pairs of texts still in different classes are compared. Pairs
     are likely if their signatures agree about as often as similar texts' do, which
     is found on lists of signatures without making the pairs. A group with more than
@@ -304,7 +304,7 @@ def near_duplicate_classes(
 
     originals = groups.join(fame, "id").groupBy("key").agg(F.max(F.struct("fame", "id"))["id"].alias("original"))
     links = keep(verified(_pairs(groups.join(originals, "key"), "original"), texts, similarity, count_repeats))
-    for closest in (True, True, False):
+    for closest in (True, False):
         classes = components(links).select("id", F.col("label").alias("class"))
         classed = groups.drop("texts").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
         more = _pairs_between_classes(classed, contents.select("id", "bands"), few, similarity, closest)
