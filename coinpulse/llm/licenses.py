@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,24 +67,27 @@ def normalised(sentence: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(sentence), "[^\\p{L}\\p{N}]+", " "))
 
 
-def sentences_of(text: Column) -> Column:
-    """Cut a text at line ends and after ``. ! ?``.
+def _known_runs() -> str:
+    """Pattern of every known sentence that fills whole lines, the longest first.
 
-    Long grants are usually wrapped over several lines. A text that holds the
-    start of one is cut at blank lines instead, and after a mark that ends a line.
+    A sentence may be wrapped anywhere and its lines may start with comment marks,
+    but it starts and ends with a line. So the lines next to it never matter.
     """
-    wrapped = F.lit(False)
-    for opening in ("hereby granted", "Redistribution and use", "this file except", "it under the terms", "possible under law"):
-        wrapped = wrapped | F.contains(text, F.lit(opening))
-    by_line = F.split(text, "\\n|(?<=[.!?])\\s+")
-    by_paragraph = F.split(text, "\\n\\s*\\n|(?<=[.!?])\\s+|(?<=[:;])[ \\t]*\\n")
-    return F.when(wrapped, by_paragraph).otherwise(by_line)
+    gap = "[^\\p{L}\\p{N}]"
+    runs = [(gap + "++").join(re.findall("[a-z0-9]+", words.lower())) for words in SENTENCES.values()]
+    edge = "[^\\p{L}\\p{N}\\n]*+"
+    return f"(?md)^{edge}({'|'.join(sorted(runs, key=len, reverse=True))}){edge}$"
 
 
 def known_sentences(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in its order."""
+    """Identifiers of the known sentences of a text, in its order.
+
+    No sentence goes on after a blank line or after ``. ! ?`` and white space.
+    """
     normal = F.create_map(*[part for name, words in SENTENCES.items() for part in (normalised(F.lit(words)), F.lit(name))])
-    return F.filter(F.transform(sentences_of(text), lambda s: F.try_element_at(normal, normalised(s))), F.isnotnull)
+    parts = F.split(F.lower(text), "\\n\\s*\\n|(?<=[.!?])\\s+")
+    runs = F.flatten(F.transform(parts, lambda part: F.regexp_extract_all(part, F.lit(_known_runs()), F.lit(1))))
+    return F.transform(runs, lambda run: F.try_element_at(normal, normalised(run)))
 
 
 def matched_rules(sentences: Column) -> Column:

@@ -29,6 +29,17 @@ def test_sentences_and_ordered_rules(spark):
     assert found[6] == ([], [])
 
 
+def test_a_long_grant_hides_no_short_notice(spark):
+    grant = SENTENCES["mit-grant"].replace(" software ", "\n * software ", 1) + "\n\n" + SENTENCES["mit-notice"] + ".\n"
+    found = licenses(
+        spark,
+        "Licensed under CC BY 4.0\nby the authors\n\n" + grant,
+        "Licensed under CC BY 4.0\n" + grant,
+        'Licensed under the Apache License, Version 2.0\n(the "License")\nLicensed under CC BY-SA 4.0\nby the authors',
+    )
+    assert [sorted(names) for names, _ in found] == [["CC-BY-4.0", "MIT"], ["CC-BY-4.0", "MIT"], ["Apache-2.0", "CC-BY-SA-4.0"]]
+
+
 def test_odd_documents(spark):
     rows = find_licenses(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
