@@ -44,10 +44,17 @@ def identify_languages(spark, docs: DataFrame, source_dir: str) -> DataFrame:
 
 @documents_stage
 def drop_near_duplicates(spark, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate class, the one with the smallest id."""
-    classes = near_duplicates.near_duplicate_classes(docs)
-    dropped = keep(classes.where("doc_id != class_id").select("doc_id").distinct())
-    return docs.join(lookup(dropped), "doc_id", "left_anti")
+    """Keep one row of each near-duplicate class, the one with the smallest id.
+
+    Ids may be missing or repeated, so rows are told apart by a number stored with them.
+    """
+    path = work_folder(spark, "numbered")
+    docs.withColumn("row_id", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    classes = near_duplicates.near_duplicate_classes(rows, "row_id").join(rows.select("row_id", "doc_id"), "row_id")
+    first = F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id"))
+    kept = keep(classes.groupBy("class_id").agg(first["row_id"].alias("row_id")).select("row_id"))
+    return rows.join(lookup(kept), "row_id", "left_semi")
 
 
 @documents_stage

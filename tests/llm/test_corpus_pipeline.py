@@ -26,6 +26,13 @@ def test_stages_keep_the_columns_and_their_decisions_take_effect(spark, tmp_path
     assert len(ids["pack batches"]) == len(ids["mix sources"])
 
 
+def test_one_row_of_each_class_stays_whatever_the_ids(spark):
+    texts = [" ".join(words(i, 50)) for i in range(4)]
+    rows = [(7, texts[0]), (7, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (9, texts[2]), (8, texts[2]), (7, texts[3])]
+    left = corpus_pipeline.drop_near_duplicates(spark, documents(spark, rows), "").collect()
+    assert sorted((texts.index(r.text), r.doc_id) for r in left) == [(0, 7), (1, None), (2, 8), (3, 7)]
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
