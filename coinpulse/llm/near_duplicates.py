@@ -17,6 +17,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: 16 bands of 4 coordinates miss a pair of similarity 0.8 about twice in 10,000.
 BANDS, BAND_ROWS = 16, 4
+#: What splits a large group: 48 longer bands, which miss such a pair as rarely.
+FINE_BANDS, FINE_ROWS = 48, 8
 #: Texts of a group are compared in lists of about this many.
 LIST_TEXTS = 64
 
@@ -81,6 +83,15 @@ def _elements(block: Block, count_repeats: bool) -> tuple[np.ndarray, np.ndarray
     return pairs[:, 0].astype(np.int64), pairs[:, 1], counts.astype(float)
 
 
+def _band_keys(sketch: np.ndarray, bands: int) -> np.ndarray:
+    """One hash for each of the equal parts that ``bands`` cuts every sketch into."""
+    parts = sketch.reshape(len(sketch), bands, sketch.shape[1] // bands).astype(np.uint64)
+    key = np.broadcast_to(mix(np.arange(1, bands + 1, dtype=np.uint64)), parts.shape[:2])
+    for k in range(parts.shape[2]):
+        key = mix(key ^ parts[:, :, k])
+    return key
+
+
 def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: bool = False) -> DataFrame:
     """Per text: a 128-bit digest of its words (``one``, ``two``), its number of elements (``mass``), the hashes of its bands and its ``sketch``.
 
@@ -100,11 +111,7 @@ def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: b
                 masses.append(np.bincount(rows[once], weights[once], block.size).astype(np.int64))
                 sketch = signature.astype(np.uint16)
                 sketches.extend(row.tobytes() for row in sketch)
-                parts = sketch.reshape(block.size, BANDS, BAND_ROWS).astype(np.uint64)
-                key = np.broadcast_to(mix(np.arange(1, BANDS + 1, dtype=np.uint64)), (block.size, BANDS))
-                for k in range(BAND_ROWS):
-                    key = mix(key ^ parts[:, :, k])
-                bands.append(key)
+                bands.append(_band_keys(sketch, BANDS))
                 first = np.cumsum(block.word_counts) - block.word_counts
                 place = (np.arange(len(block.rows)) - first[block.rows]).astype(np.uint64)
                 digest = np.zeros((block.size, 2), np.uint64)
@@ -122,6 +129,24 @@ def text_signatures(docs: DataFrame, id_column: str = "doc_id", count_repeats: b
     return docs.select(id_column, "text").mapInArrow(sign, schema)
 
 
+def fine_bands(texts: DataFrame, draw: int, count_repeats: bool = False) -> DataFrame:
+    """Hashes of ``FINE_BANDS`` bands (``more``) of each text (``id``, ``text``), from darts that no other ``draw`` throws."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        salt = mix(np.full(1, draw, np.uint64))
+        for batch in batches:
+            bands = [np.zeros((0, FINE_BANDS), np.uint64)]
+            for block in blocks(batch.column(1)):
+                rows, elements, weights = _elements(block, count_repeats)
+                signature = dart_signatures(rows, mix(elements ^ salt), weights, block.size, FINE_BANDS * FINE_ROWS)
+                bands.append(_band_keys(signature, FINE_BANDS))
+            keys = np.concatenate(bands).view(np.int64)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1) * FINE_BANDS, pa.int32()), pa.array(keys.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "more"])
+
+    return texts.select("id", "text").mapInArrow(sign, T.StructType([texts.schema["id"], *T.StructType.fromDDL("more array<long>")]))
+
+
 def _similarities(left: pa.Array, right: pa.Array, count_repeats: bool) -> np.ndarray:
     """Jaccard similarity of the word runs of each pair of texts."""
     out = np.zeros(len(left))
@@ -192,12 +217,12 @@ def _pairs(texts: DataFrame, partner: str) -> DataFrame:
     return texts.where(F.col("id") != F.col(partner)).select(F.least("id", partner).alias("a"), F.greatest("id", partner).alias("b")).distinct()
 
 
-def _likely_pairs(lists: DataFrame, level: int, similarity: float, closest: bool) -> DataFrame:
+def _likely_pairs(lists: DataFrame, similarity: float, closest: bool) -> DataFrame:
     """Pairs of texts of different classes whose sketches agree as often as similar texts' do.
 
     A row of ``lists`` holds two lists of texts of one group. With ``closest``, each
     text of the left list gets only its best partner in the right one. A pair that
-    meets in several groups is returned in the first.
+    shares several bands is returned for the first.
     """
     coordinates = BANDS * BAND_ROWS
     least = coordinates * similarity - 4.5 * (coordinates * similarity * (1 - similarity)) ** 0.5
@@ -217,7 +242,7 @@ def _likely_pairs(lists: DataFrame, level: int, similarity: float, closest: bool
                 times = agree.sum(axis=2)
                 bands = agree[:, :, : (band + 1) * BAND_ROWS].reshape(*times.shape, band + 1, BAND_ROWS).all(axis=3).sum(axis=2)
                 light, heavy = np.minimum(masses[a, None], masses_2[None, b]), np.maximum(masses[a, None], masses_2[None, b])
-                likely = (classes[a, None] != classes_2[None, b]) & (times >= least) & (bands == level) & (light >= similarity * heavy)
+                likely = (classes[a, None] != classes_2[None, b]) & (times >= least) & (bands == 1) & (light >= similarity * heavy)
                 if closest:
                     best = np.where(likely, times, -1).argmax(axis=1)
                     x = np.flatnonzero(likely[np.arange(len(best)), best])
@@ -233,37 +258,55 @@ def _likely_pairs(lists: DataFrame, level: int, similarity: float, closest: bool
     return lists.select("texts", "others", "band").mapInArrow(compare, found)
 
 
-def _pairs_between_classes(groups: DataFrame, bands: DataFrame, few: int, similarity: float, closest: bool) -> DataFrame:
+def _open_groups(groups: DataFrame) -> DataFrame:
+    """Groups with texts of several classes: their largest class (``main``), the texts ``inside`` and ``outside`` it, and the ``work`` of comparing them."""
+    classes = groups.groupBy("key", "class").agg(F.count("*").alias("n"))
+    keys = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n")).where("n > main.n")
+    keys = keys.select("key", F.col("main.class").alias("main"), F.col("main.n").alias("inside"), (F.col("n") - F.col("main.n")).alias("outside"))
+    return keep(groups.join(keys.withColumn("work", F.expr("double(outside) * (inside + outside)")), "key"))
+
+
+def _split_groups(groups: DataFrame, texts: DataFrame, few: int, count_repeats: bool) -> DataFrame:
+    """Open groups, those with more than ``few`` texts outside their largest class split where that saves work.
+
+    Each split draws new bands, so none makes the next one miss more. Texts so
+    alike that the parts of their group would take over half its work stay together.
+    """
+    groups = _open_groups(groups.withColumn("whole", F.lit(None).cast("long")))
+    done, draw = groups.where(F.col("outside") <= few), 0
+    large = groups.where(F.col("outside") > few)
+    while not large.isEmpty():
+        draw += 1
+        fine = fine_bands(texts.join(large.select("id").distinct(), "id", "left_semi"), draw, count_repeats)
+        parts = large.join(fine, "id").select("id", "class", "mass", "sketch", "band", F.col("key").alias("whole"), F.explode("more").alias("more"))
+        parts = _open_groups(parts.withColumn("key", F.xxhash64("whole", "more")).drop("more"))
+        needed = parts.groupBy("whole", "key").agg(F.first("work").alias("work")).groupBy("whole").agg(F.sum("work").alias("needed"))
+        sizes = large.groupBy("key").agg(F.first("work").alias("work"))
+        alike = keep(sizes.join(needed, F.col("key") == needed["whole"]).where("2 * needed > work").select("key"))
+        parts = parts.join(alike.select(F.col("key").alias("whole")), "whole", "left_anti")
+        done = done.unionByName(large.join(alike, "key", "left_semi")).unionByName(parts.where(F.col("outside") <= few))
+        large = parts.where(F.col("outside") > few)
+    return done
+
+
+def _pairs_between_classes(groups: DataFrame, texts: DataFrame, few: int, similarity: float, count_repeats: bool, closest: bool) -> DataFrame:
     """Likely pairs of texts that share a ``key`` but not their ``class``.
 
     In a group, the texts outside its largest class are compared with all texts, a
-    list with a list at a time. If they are more than ``few``, the group is split by
-    each further band of its texts first. With ``closest``, each of these texts
-    gets one partner, the likeliest in all its groups.
+    list with a list at a time. With ``closest``, each of these texts gets one
+    partner, the likeliest in all its groups.
     """
-    found, level = None, 1
-    while True:
-        classes = groups.groupBy("key", "class").agg(F.count("*").alias("n"))
-        keys = classes.groupBy("key").agg(F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("n"))
-        keys = keys.select("key", F.col("main.class").alias("main"), F.col("main.n").alias("inside"), (F.col("n") - F.col("main.n")).alias("outside")).where("outside > 0")
-        open_groups = keep(groups.join(keys, "key"))
-        is_main = F.col("class") == F.col("main")
-        part = F.pmod(F.xxhash64("id"), F.ceil(F.when(is_main, F.col("inside")).otherwise(F.col("outside")) / LIST_TEXTS))
-        text = F.struct("id", F.xxhash64("class").alias("class"), "mass", "sketch")
-        small = open_groups.where(F.col("outside") <= few).groupBy("key", "band", is_main.alias("is_main"), part.alias("part")).agg(F.collect_list(text).alias("texts"))
-        left = small.where("not is_main").select("key", "band", "part", "texts")
-        right = small.select("key", "is_main", F.col("part").alias("other_part"), F.col("texts").alias("others"))
-        lists = left.join(right, "key")
-        if not closest:
-            lists = lists.where("is_main or part <= other_part")
-        pairs = _likely_pairs(lists, level, similarity, closest)
-        found = pairs if found is None else found.unionByName(pairs)
-        large = open_groups.where(F.col("outside") > few)
-        if large.isEmpty():
-            break
-        parts = large.join(bands, "id").select("id", "class", "mass", "sketch", "band", "key", F.posexplode("bands").alias("next", "more")).where("next > band")
-        groups = parts.select("id", "class", "mass", "sketch", F.col("next").alias("band"), F.xxhash64("key", "more").alias("key"))
-        level += 1
+    groups = _split_groups(groups, texts, few, count_repeats)
+    is_main = F.col("class") == F.col("main")
+    part = F.pmod(F.xxhash64("id"), F.ceil(F.when(is_main, F.col("inside")).otherwise(F.col("outside")) / LIST_TEXTS))
+    text = F.struct("id", F.xxhash64("class").alias("class"), "mass", "sketch")
+    listed = groups.groupBy("key", "band", is_main.alias("is_main"), part.alias("part")).agg(F.collect_list(text).alias("texts"))
+    left = listed.where("not is_main").select("key", "band", "part", "texts")
+    right = listed.select("key", "is_main", F.col("part").alias("other_part"), F.col("texts").alias("others"))
+    lists = left.join(right, "key")
+    if not closest:
+        lists = lists.where("is_main or part <= other_part")
+    found = _likely_pairs(lists, similarity, closest)
     if closest:
         found = found.groupBy("id").agg(F.max(F.struct("times", "partner"))["partner"].alias("partner"))
     return _pairs(found, "partner")
@@ -286,9 +329,9 @@ def near_duplicate_classes(
     At last all likely pairs of texts still in different classes are compared. Pairs
     are likely if their signatures agree about as often as similar texts' do, which
     is found on lists of signatures without making the pairs. A group with more than
-    ``few`` texts outside its largest class is first split by a second shared
-    band, a third, and so on; similar texts that share no further band, about 3 in
-    1,000 at a similarity of 0.8, are then only linked through others.
+    ``few`` texts outside its largest class is first split by new bands, again and
+    again, if that saves comparisons. Each split misses a pair of similarity 0.8
+    about twice in 10,000.
 
     Returns the id and ``class_id``, the smallest id of the class. Texts without a
     word stand alone. Rows that share an id count as one text that has all their
@@ -307,7 +350,7 @@ def near_duplicate_classes(
     for closest in (True, False):
         classes = components(links).select("id", F.col("label").alias("class"))
         classed = groups.drop("texts").join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-        more = _pairs_between_classes(classed, contents.select("id", "bands"), few, similarity, closest)
+        more = _pairs_between_classes(classed, texts, few, similarity, count_repeats, closest)
         links = links.unionByName(keep(verified(more, texts, similarity, count_repeats)))
     labels = components(links)
 

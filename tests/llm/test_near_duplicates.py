@@ -63,6 +63,15 @@ def test_classes_equal_brute_force(spark, few):
     assert found == brute_force(rows)
 
 
+def test_near_copies_are_found_among_texts_of_one_template(spark):
+    template, rows = words(1, 100), []
+    for k in range(80):  # texts are similar to 0.70, the two of a pair to 0.81
+        rows += [template + words(100 + k, 9) + words(1000 + 2 * k + i, 12) for i in range(2)]
+    rows = [(i, " ".join(text)) for i, text in enumerate(rows)]
+    found = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, rows), few=2).collect()}
+    assert found == brute_force(rows) == {i: i - i % 2 for i in range(160)}
+
+
 def test_counted_runs_tell_repetition_apart(spark):
     docs = documents(spark, [(1, "a b c d e " * 20), (2, "a b c d e " * 3)])
     assert {r.class_id for r in near_duplicate_classes(docs).collect()} == {1}
