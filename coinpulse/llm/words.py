@@ -121,3 +121,40 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[Block]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1)
         yield Block(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+
+
+def run_hashes(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of the n words from each word on, built from runs of half the length; the last n - 1 words begin none."""
+    k, runs = 1, words
+    while 2 * k <= n:
+        runs, k = paired(runs[: max(0, len(runs) - k)], runs[k:]), 2 * k
+    return paired(runs[: max(0, len(runs) - n + k)], runs[n - k :]) if k < n else runs
+
+
+def paired(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """A hash of two runs that stand next to each other or overlap."""
+    return mix(left * np.uint64(_BASE) + right)
+
+
+def strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The byte ranges of ``data`` as an Arrow string array."""
+    offsets = np.zeros(len(starts) + 1, np.int32)
+    np.cumsum(ends - starts, out=offsets[1:])
+    places = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)
+    return pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[places]))
+
+
+def joined_words(block: Block, kept: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one space; ``kept`` has a flag for each word."""
+    starts, ends, rows = block.starts[kept], block.ends[kept], block.rows[kept]
+    followed = np.zeros(len(rows), bool)
+    followed[:-1] = rows[1:] == rows[:-1]
+    data = block.data.copy()
+    data[ends[followed]] = 0x20
+    edges = np.zeros(len(data) + 1, np.int8)
+    edges[starts] += 1
+    edges[ends + followed] -= 1
+    lengths = np.bincount(rows, weights=ends + followed - starts, minlength=block.size)
+    offsets = np.append(0, np.cumsum(lengths)).astype(np.int32)
+    taken = data[np.cumsum(edges[:-1], dtype=np.int8).view(bool)]
+    return pa.StringArray.from_buffers(block.size, pa.py_buffer(offsets), pa.py_buffer(taken))
