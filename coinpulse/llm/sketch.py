@@ -69,6 +69,6 @@ def frequent_items(
     counts = texts.mapInArrow(count, "bucket int, bit int, n long").repartition("bucket").groupBy("bucket", "bit").agg(F.sum("n").alias("n"))
     reached = counts.where(F.col("n") >= least).groupBy("bucket").agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("bits"))
     bits = np.zeros(rows * cells // 8, np.uint8)
-    for bucket, part in reached.toLocalIterator():
+    for bucket, part in reached.collect():
         bits[bucket * BUCKET // 8 : (bucket + 1) * BUCKET // 8] = np.frombuffer(part, np.uint8)
     return FrequentItems(bits, cells, rows)
