@@ -12,12 +12,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coinpulse.llm.sketch import FrequentItems, frequent_items
-from coinpulse.llm.tables import keep, read_table
+from coinpulse.llm.tables import keep, keep_packed, read_table
 from coinpulse.llm.words import Block, blocks, mix, strings
 
 _CLEAN = np.arange(256, dtype=np.uint8)
@@ -26,14 +25,22 @@ _CLEAN[list(b".,;:!?\x0b\x0c\r")] = 0x0A
 
 
 class Pieces:
-    """The words of a block of texts in lower case, and which of them are followed by one or two more in their piece."""
+    """The words of a block of texts in lower case, and which of them are followed by one or two more in their piece.
+
+    ``data`` holds them with one space between them, from ``starts`` to ``ends``.
+    """
 
     def __init__(self, languages: np.ndarray, block: Block):
         clean = Block(block.first, _CLEAN[block.data], block.offsets)
         breaks = np.zeros(len(clean.data) + 1, np.int64)
         np.cumsum(clean.data == 0x0A, out=breaks[1:])
         n = len(clean.rows)
-        self.data, self.starts, self.ends, self.rows = clean.data, clean.starts, clean.ends, clean.rows + block.first
+        self.rows = clean.rows + block.first
+        self.ends = np.cumsum(clean.ends - clean.starts + 1) - 1
+        self.starts = self.ends - (clean.ends - clean.starts)
+        places = np.arange(n and self.ends[-1] + 1) + np.repeat(clean.starts - self.starts, clean.ends - clean.starts + 1)
+        self.data = clean.data[np.minimum(places, len(clean.data) - 1)]
+        self.data[self.ends] = 0x20
         self.words = mix(clean.word_hashes ^ languages[self.rows])
         self.followed = np.zeros(n + 1, bool)
         self.followed[: max(0, n - 1)] = (clean.rows[1:] == clean.rows[:-1]) & (breaks[clean.ends[:-1]] == breaks[clean.starts[1:]])
@@ -59,12 +66,12 @@ def hash_text(text: str) -> int:
 
 
 def phrase_edges(docs: DataFrame, least: int) -> DataFrame:
-    """How often (``n``) each word ``a`` stands before ``b`` and ``c`` in its ``lang``.
+    """How often (``n``) each ``run`` of three words leads on from its first two, in each ``lang``.
 
-    ``b`` and ``c`` are null where the piece ends. Pairs that a sketch of all pairs
-    finds to be rarer than ``least`` can't be part of a phrase: what leads through
-    them is added up in edges that end before them. So the first word of every
-    occurrence counts, and so do all edges between frequent pairs.
+    A run of one or two words is an edge into nowhere: the piece ends there, or the next
+    pair is rarer than ``least`` by a sketch of all pairs, so that no phrase leads
+    through it. So every word occurrence begins one run, and a frequent pair as many
+    as it occurs.
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
 
@@ -82,25 +89,18 @@ def phrase_edges(docs: DataFrame, least: int) -> DataFrame:
     def counted(languages: pa.Array, pieces: Pieces, frequent: FrequentItems) -> pa.RecordBatch:
         pairs = pieces.pairs()
         second = pieces.followed & frequent.may_hold(pairs)
-        third = second & pieces.followed_twice & np.append(second[1:], False)[: len(second)]
+        third = second & pieces.followed_twice & np.roll(second, -1)
         edges = mix(pieces.words + second) ^ np.where(second, pairs, 0) ^ np.where(third, mix(np.roll(pairs, -1) + np.uint64(3)), 0)
         _, at, n = np.unique(edges, return_index=True, return_counts=True)
+        runs = strings(pieces.data, pieces.starts[at], pieces.ends[at + second[at] + third[at]])
+        return pa.RecordBatch.from_arrays([languages.take(pa.array(pieces.rows[at])), runs, pa.array(n)], ["lang", "run", "n"])
 
-        def word(ahead: int, there: np.ndarray) -> pa.Array:
-            place = np.minimum(at + ahead, max(0, len(edges) - 1))
-            ends = np.where(there, pieces.ends[place], pieces.starts[place])
-            return pc.if_else(pa.array(there), strings(pieces.data, pieces.starts[place], ends), None)
-
-        columns = [languages.take(pa.array(pieces.rows[at])), word(0, np.ones(len(at), bool)), word(1, second[at]), word(2, third[at]), pa.array(n)]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "a", "b", "c", "n"])
-
-    found = texts.mapInArrow(count, "lang string, a string, b string, c string, n long")
-    return found.groupBy("lang", "a", "b", "c").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "lang string, run string, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 
 
-def _score(together: str, left: Column, right: Column) -> Column:
+def _score(together: Column, left: Column, right: Column) -> Column:
     """A million times ``together`` squared by ``left`` times ``right``, rounded down, in whole numbers of up to 38 digits."""
-    squared = F.col(together).cast("decimal(16,0)") * F.col(together).cast("decimal(16,0)")
+    squared = together.cast("decimal(16,0)") * together.cast("decimal(16,0)")
     above = (F.lit(1_000_000).cast("decimal(7,0)") * squared).cast("decimal(38,0)")
     below = (left.cast("decimal(19,0)") * right.cast("decimal(19,0)")).cast("decimal(38,0)")
     return F.call_function("div", above, below)
@@ -120,28 +120,30 @@ def phrases(docs: DataFrame, least: int = 10, most: int = 2000, absorbed: int =
     ``und``, repeated rows count each time, and an empty table has no phrases. Equal scores
     go by ``a``, then by the bytes of the phrase.
     """
-    edges = keep(phrase_edges(docs, least))
-    pair, triple = ["lang", "a", "b"], ["lang", "a", "b", "c"]
-    words = keep(edges.groupBy("lang", "a").agg(F.sum("n").alias("f")))
-    totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
-    nodes = keep(edges.where("b is not null").groupBy(*pair).agg(F.sum("n").alias("f")).where(F.col("f") >= least))
-    triples = edges.where((F.col("n") >= least) & F.col("c").isNotNull())
-
-    def counts(table: DataFrame, columns: list[str], name: str) -> DataFrame:
-        keys = table.columns[: len(columns)]
-        return table.select(*(F.col(k).alias(c) for k, c in zip(keys, columns)), F.col("f").alias(name))
-
-    first, second, third = (counts(words, ["lang", c], f"f_{c}") for c in "abc")
-    passed_on = triples.select("lang", F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("c").alias("b")))).alias("node"), "n")
-    paths = passed_on.groupBy("lang", "node.a", "node.b").agg(F.max("n").alias("through"))
-    open_nodes = nodes.join(paths, pair, "left").where(F.coalesce(100 * F.col("through") < absorbed * F.col("f"), F.lit(True)))
-    two = open_nodes.join(first, ["lang", "a"]).join(second, ["lang", "b"])
-    two = two.select("lang", F.concat_ws(" ", "a", "b").alias("phrase"), F.col("f").alias("a"), F.col("f_a").alias("l"), F.col("f_b").alias("r"))
-    three = triples.join(counts(nodes, pair, "f_ab"), pair).join(counts(nodes, ["lang", "b", "c"], "f_bc"), ["lang", "b", "c"])
-    three = three.join(first, ["lang", "a"]).join(third, ["lang", "c"])
-    cuts = [F.struct(_score("n", F.col(x), F.col(y)).alias("score"), F.lit(k).alias("k"), F.col(x).alias("l"), F.col(y).alias("r")) for k, x, y in ((1, "f_a", "f_bc"), (2, "f_ab", "f_c"))]
-    three = three.select("lang", F.concat_ws(" ", *triple[1:]).alias("phrase"), F.col("n").alias("a"), F.least(*cuts).alias("cut"))
-    scored = two.withColumn("score", _score("a", F.col("l"), F.col("r"))).unionByName(three.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
+    edges = keep_packed(phrase_edges(docs, least))
+    length = F.regexp_count("run", F.lit(" ")) + 1
+    words, pairs = (
+        keep(edges.where(length >= k).groupBy("lang", F.substring_index("run", " ", k).alias("part")).agg(F.sum("n").alias("f")).where(F.col("f") >= least))
+        for k in (1, 2)
+    )
+    triples = edges.where((F.col("n") >= least) & (length == 3))
+    first, last = (lambda k, column="phrase": F.substring_index(column, " ", k)), (lambda k, column="phrase": F.substring_index(column, " ", -k))
+    passed_on = triples.select("lang", F.explode(F.array(first(2, "run"), last(2, "run"))).alias("part"), "n")
+    paths = passed_on.groupBy("lang", "part").agg(F.max("n").alias("through"))
+    two = pairs.join(paths, ["lang", "part"], "left").where(F.coalesce(100 * F.col("through") < absorbed * F.col("f"), F.lit(True)))
+    two = two.select("lang", F.col("part").alias("phrase"), F.col("f").alias("a"))
+    three = triples.select("lang", F.col("run").alias("phrase"), F.col("n").alias("a"))
+
+    def with_counts(table: DataFrame, parts: DataFrame, part: Column, name: str) -> DataFrame:
+        return table.withColumn("part", part).join(parts.withColumnRenamed("f", name), ["lang", "part"]).drop("part")
+
+    two = with_counts(with_counts(two, words, first(1), "l"), words, last(1), "r").withColumn("score", _score(F.col("a"), F.col("l"), F.col("r")))
+    three = with_counts(with_counts(three, words, first(1), "l1"), pairs, last(2), "r1")
+    three = with_counts(with_counts(three, pairs, first(2), "l2"), words, last(1), "r2")
+    cuts = [F.struct(_score(F.col("a"), F.col(f"l{k}"), F.col(f"r{k}")).alias("score"), F.lit(k), F.col(f"l{k}").alias("l"), F.col(f"r{k}").alias("r")) for k in (1, 2)]
+    three = three.withColumn("cut", F.least(*cuts)).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    scored = two.unionByName(three)
+    totals = edges.groupBy("lang").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     best = scored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= most)
     return best.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coinpulse.llm.tables import short_lived_shuffles
 from coinpulse.llm.words import mix
 
 #: Bits of a bitmap that one row of ``bitmap_construct_agg`` holds.
@@ -69,6 +70,8 @@ def frequent_items(
     counts = texts.mapInArrow(count, "bucket int, bit int, n long").repartition("bucket").groupBy("bucket", "bit").agg(F.sum("n").alias("n"))
     reached = counts.where(F.col("n") >= least).groupBy("bucket").agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("bits"))
     bits = np.zeros(rows * cells // 8, np.uint8)
-    for bucket, part in reached.collect():
+    with short_lived_shuffles(texts.sparkSession):
+        found = reached.collect()
+    for bucket, part in found:
         bits[bucket * BUCKET // 8 : (bucket + 1) * BUCKET // 8] = np.frombuffer(part, np.uint8)
     return FrequentItems(bits, cells, rows)

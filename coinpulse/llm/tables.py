@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinpulse.session import checkpoint_root
+from coinpulse.session import checkpoint_root, work_folder
 
 #: Rows up to which a lookup side may be broadcast: at a hundred bytes a row, 10 MB.
 BROADCAST_ROWS = 100_000
@@ -23,13 +24,38 @@ def field_like(df: DataFrame, column: str, name: str | None = None) -> T.StructF
     return T.StructField(name or column, df.schema[column].dataType)
 
 
+#: Lets Spark remove a query's shuffle files when the query ends, not when the driver next collects garbage.
+SHUFFLES_END = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that run inside leave no shuffle files behind, for results that are stored or collected."""
+    before = spark.conf.get(SHUFFLES_END, "false")
+    spark.conf.set(SHUFFLES_END, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLES_END, before)
+
+
 def keep(df: DataFrame) -> DataFrame:
     """Store a result that several later steps read in ``spark.checkpoint.dir``.
 
     The files outlive any executor, so a lost one costs no second pass over the texts.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint()
+    with short_lived_shuffles(df.sparkSession):
+        return df.checkpoint()
+
+
+def keep_packed(df: DataFrame) -> DataFrame:
+    """Store a large result as ``keep`` does, but as a Parquet table, which takes a fraction of the disk."""
+    spark = df.sparkSession
+    path = work_folder(spark, "kept")
+    with short_lived_shuffles(spark):
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lookup(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:

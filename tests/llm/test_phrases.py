@@ -2,7 +2,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
-from coinpulse.llm.phrases import phrases
+from pyspark.sql import functions as F
+
+from coinpulse.llm.phrases import _score, phrases
 from tests.llm.texts import ODD, documents, words
 
 
@@ -56,10 +58,9 @@ def test_equals_brute_force(spark):
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
-    rows = [(0, "aa bb " * 4_000_000, "en"), (1, "bb. aa. " * 3, "en")]
-    found = {r.phrase: r for r in phrases(documents(spark, rows)).collect()}
-    assert found == {} or all(r.score == 10**6 * r.a**2 // (r.l * r.r) for r in found.values())
-    assert [tuple(r) for r in phrases(documents(spark, rows)).orderBy("rank").collect()] == brute_force(rows, 10)
+    rows = [(3 * 10**9 + 1, 7 * 10**9, 9 * 10**9 + 3), (10**15, 10**15, 10**15 + 1), (10, 10, 10), (10**15, 10**15, 10**15)]
+    found = spark.createDataFrame(rows, "a long, l long, r long").select("*", _score(F.col("a"), F.col("l"), F.col("r"))).collect()
+    assert [r[3] for r in found] == [10**6 * a * a // (left * right) for a, left, right in rows]
 
 
 def test_empty_table(spark):
