@@ -66,24 +66,32 @@ def align_sync_all(target: DataFrame, batch: DataFrame) -> DataFrame:
     ])
 
 
-def upsert_with_policy(target: DataFrame, batch: DataFrame, keys: list[str], policy: str = "ignore",
-                       match_nulls: bool = False) -> DataFrame:
-    """``upsert`` after reconciling columns by ``policy`` (see the module notes)."""
+def align_append_new(target: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows with the batch's new columns, and the batch with stored columns it lacks from the rows it replaces."""
+    new_cols = [f for f in batch.schema.fields if f.name not in target.columns]
+    lacking = [c for c in target.columns if c not in batch.columns]
+    widened = target.select(*target.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in new_cols])
+    if lacking and not keys:  # nothing is replaced
+        batch = batch.select("*", *[F.lit(None).cast(target.schema[c].dataType).alias(c) for c in lacking])
+    elif lacking:
+        carried = _non_null_keys(target, keys).groupBy(*keys).agg(*[F.max(c).alias(c) for c in lacking])
+        batch = batch.join(carried, keys, "left")
+    return widened, batch.select(*widened.columns)
+
+
+def align_stored(target: DataFrame, batch: DataFrame, keys: list[str], policy: str = "ignore") -> tuple[DataFrame, DataFrame]:
+    """Stored rows and batch under the columns that ``policy`` gives the table (see the module notes)."""
     if policy == "ignore":
-        return upsert(target, align_ignore(target, batch), keys, match_nulls)
+        return target, align_ignore(target, batch)
     if policy == "sync_all":
-        return upsert(align_sync_all(target, batch), batch, keys, match_nulls)
+        return align_sync_all(target, batch), batch
     if policy == "append_new":
-        new_cols = [f for f in batch.schema.fields if f.name not in target.columns]
-        lacking = [c for c in target.columns if c not in batch.columns]
-        widened = target.select(*target.columns, *[F.lit(None).cast(f.dataType).alias(f.name) for f in new_cols])
-        filled = batch
-        if lacking:
-            carried = (
-                _non_null_keys(target, keys)
-                .groupBy(*keys)
-                .agg(*[F.max(c).alias(c) for c in lacking])
-            )
-            filled = batch.join(carried, keys, "left")
-        return upsert(widened, filled.select(*widened.columns), keys, match_nulls)
+        return align_append_new(target, batch, keys)
     raise ValueError(f"unknown schema policy {policy!r}; use one of {POLICIES}")
+
+
+def upsert_with_policy(target: DataFrame, batch: DataFrame, keys: list[str], policy: str = "ignore",
+                       match_nulls: bool = False) -> DataFrame:
+    """``upsert`` after reconciling columns by ``policy``."""
+    before, now = align_stored(target, batch, keys, policy)
+    return upsert(before, now, keys, match_nulls)

@@ -10,6 +10,8 @@ then holds one key's rows of one day, however long the history is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,13 @@ _SEED = "__seed"
 _CARRY = "__carry"
 
 
+def on_dates(column: str, dates: list[dt.date | None]) -> Column:
+    """Whether the date in ``column`` is one of ``dates``; None stands for no date."""
+    days = [F.lit(d.isoformat()).cast("date") for d in dates if d is not None]
+    found = F.coalesce(F.col(column).isin(*days), F.lit(False)) if days else F.lit(False)
+    return found | F.col(column).isNull() if None in dates else found
+
+
 def order_struct(order: list[str]) -> Column:
     """A struct whose ascending order is ``order`` ascending with nulls last."""
     parts = []
@@ -27,7 +36,7 @@ def order_struct(order: list[str]) -> Column:
 
 
 def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str, out: str,
-                   segment: Column | None = None) -> DataFrame:
+                   segment: Column | None = None, dates: list[dt.date | None] | None = None) -> DataFrame:
     """Adds ``out``: ``value`` of the preceding row of the same ``keys``.
 
     Rows are ordered by ``order`` (each ascending, nulls last); a key's first
@@ -35,7 +44,9 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
     should be one of the ``order`` columns so that rows tied on the whole
     order share the value and any tie order gives the same result.
     ``segment`` (default: the calendar date of the first order column) cuts
-    each key's rows into pieces ordered the same way as the rows.
+    each key's rows into pieces ordered the same way as the rows. With
+    ``dates``, only the rows of those segments are returned (None: those without
+    one), with the values they have among all rows.
     """
     seg = segment if segment is not None else F.to_date(F.col(order[0]))
     rows = df.withColumn(_SEGMENT, seg)
@@ -50,6 +61,8 @@ def previous_value(df: DataFrame, keys: list[str], order: list[str], value: str,
         F.lit(True).alias(_SEED),
     )
     both = rows.withColumn(_SEED, F.lit(False)).unionByName(seeds, allowMissingColumns=True)
+    if dates is not None:
+        both = both.where(on_dates(_SEGMENT, dates))
     in_segment = Window.partitionBy(*keys, _SEGMENT).orderBy(
         F.col(_SEED).desc(), *[F.col(o).asc_nulls_last() for o in order]
     )

@@ -63,9 +63,12 @@ def add_price_changes(with_prev: DataFrame) -> DataFrame:
     )
 
 
-def with_previous_price(base: DataFrame) -> DataFrame:
-    """Adds ``prev_price``: the coin's preceding filled price, 0 on its first row."""
-    prev = previous_value(base, ["coin_id"], COIN_ORDER, "current_price", "prev_price")
+def with_previous_price(base: DataFrame, dates: list[dt.date | None] | None = None) -> DataFrame:
+    """Adds ``prev_price``: the coin's preceding filled price, 0 on its first row.
+
+    With ``dates``, only the rows of those dates are returned.
+    """
+    prev = previous_value(base, ["coin_id"], COIN_ORDER, "current_price", "prev_price", dates=dates)
     return prev.withColumn("prev_price", F.coalesce(F.col("prev_price"), F.lit(0.0)))
 
 

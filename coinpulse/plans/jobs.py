@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
+from coinpulse.operators.snapshot import latest_snapshot
 from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, staging, trending_reports
-from coinpulse.plans.incremental import refresh_table
+from coinpulse.plans.incremental import Refresh, refresh_table
 from coinpulse.session import configure, work_folder
 from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
 from coinpulse.sources.store import TableStore
@@ -77,60 +78,66 @@ def mart_trending_coins(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ stored model tables
-def _stored_model(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    """Full refresh of ``table`` and its upstream tables into a fresh store; returns the stored rows.
+def _stored_model(spark: SparkSession, source_dir: str, table: str, location: str | None = None) -> DataFrame:
+    """Full refresh of ``table`` and its upstream tables at ``location``; returns the stored rows.
 
-    The store lives in a new folder under the session's checkpoint root.
+    Without a location, the tables go to a new folder under the session's checkpoint root.
     """
     configure(spark)
-    store = TableStore(spark, work_folder(spark, table))
+    store = TableStore(spark, location or work_folder(spark, table))
     markets, trending = read_raw(spark, source_dir, MARKETS), read_raw(spark, source_dir, TRENDING)
     return refresh_table(store, markets, trending, table, full=True)
 
 
-def stored_stg_coins_markets(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_stg_coins_markets(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores the stg_coins_markets table; returns its rows."""
-    return _stored_model(spark, source_dir, "stg_coins_markets")
+    return _stored_model(spark, source_dir, "stg_coins_markets", location)
 
 
-def stored_stg_coins_trending(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_stg_coins_trending(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores the stg_coins_trending table; returns its rows."""
-    return _stored_model(spark, source_dir, "stg_coins_trending")
+    return _stored_model(spark, source_dir, "stg_coins_trending", location)
 
 
-def stored_stg_trending_nfts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_stg_trending_nfts(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores the stg_trending_nfts table; returns its rows."""
-    return _stored_model(spark, source_dir, "stg_trending_nfts")
+    return _stored_model(spark, source_dir, "stg_trending_nfts", location)
 
 
-def stored_stg_trending_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_stg_trending_categories(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores the stg_trending_categories table; returns its rows."""
-    return _stored_model(spark, source_dir, "stg_trending_categories")
+    return _stored_model(spark, source_dir, "stg_trending_categories", location)
 
 
-def stored_int_coins_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_int_coins_enriched(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores stg_coins_markets and int_coins_enriched; returns the enriched rows."""
-    return _stored_model(spark, source_dir, "int_coins_enriched")
+    return _stored_model(spark, source_dir, "int_coins_enriched", location)
 
 
-def stored_int_trending_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_int_trending_enriched(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores stg_coins_trending and int_trending_enriched; returns the enriched rows."""
-    return _stored_model(spark, source_dir, "int_trending_enriched")
+    return _stored_model(spark, source_dir, "int_trending_enriched", location)
 
 
-def stored_int_nfts_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_int_nfts_enriched(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores stg_trending_nfts and int_nfts_enriched; fails the run on junk money text."""
-    return _stored_model(spark, source_dir, "int_nfts_enriched")
+    return _stored_model(spark, source_dir, "int_nfts_enriched", location)
 
 
-def stored_mart_top_movers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Builds and stores the market tables through mart_top_movers; returns the stored leaderboard."""
-    return _stored_model(spark, source_dir, "mart_top_movers")
+def stored_mart_top_movers(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Builds and stores the market tables and adds the latest leaderboard to those stored at ``location``.
+
+    Returns the list of this run; earlier runs' lists stay in the table.
+    """
+    _stored_model(spark, source_dir, "int_coins_enriched", location := location or work_folder(spark, "mart_top_movers"))
+    store = TableStore(spark, location)
+    Refresh(store, full=True).mart_top_movers(keep_lists=True)
+    return latest_snapshot(store.read("mart_top_movers"), "ingested_at")
 
 
-def stored_mart_trending_coins(spark: SparkSession, source_dir: str) -> DataFrame:
+def stored_mart_trending_coins(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Builds and stores the trending tables through mart_trending_coins; returns the mart rows."""
-    return _stored_model(spark, source_dir, "mart_trending_coins")
+    return _stored_model(spark, source_dir, "mart_trending_coins", location)
 
 
 # ---------------------------------------------------------------- market reports
@@ -372,18 +379,24 @@ def staging_not_null_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------ ingest and quarantine
-def ingest_raw_markets(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed market records parsed to ``(payload, fetched_at, loaded_at)``; unparsable ones set aside."""
+def _ingested(spark: SparkSession, source_dir: str, feed: str, location: str | None) -> DataFrame:
     configure(spark)
-    clean, _ = ingest_raw(read_raw(spark, source_dir, MARKETS))
+    clean, broken = ingest_raw(read_raw(spark, source_dir, feed))
+    TableStore(spark, location or work_folder(spark, f"ingest_{feed}")).replace(f"{feed}_quarantine", broken)
     return clean
 
 
-def ingest_raw_trending(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed trending polls parsed to ``(payload, fetched_at, loaded_at)``; unparsable ones set aside."""
-    configure(spark)
-    clean, _ = ingest_raw(read_raw(spark, source_dir, TRENDING))
-    return clean
+def ingest_raw_markets(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Landed market records parsed to ``(payload, fetched_at, loaded_at)``.
+
+    Those that don't parse go to the table ``raw_coins_markets_quarantine`` at ``location`` with their text.
+    """
+    return _ingested(spark, source_dir, MARKETS, location)
+
+
+def ingest_raw_trending(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Landed trending polls parsed likewise; the quarantine table is ``raw_coins_trending_quarantine``."""
+    return _ingested(spark, source_dir, TRENDING, location)
 
 
 def quarantine_market_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from coinpulse.functions.json_fields import parse_payload, poll_time
 
 MARKETS = "raw_coins_markets"
 TRENDING = "raw_coins_trending"
+ARCHIVE = "raw_markets_archive"
 POLL_LOG = "poll_log"
 
 RAW_SCHEMA = "data string, meta string, loaded_at timestamp"

@@ -1,217 +1,154 @@
-"""Stored pipeline tables on plain Parquet, with append, replace and upsert.
-
-Every write lands in a new, immutable segment folder under the table's folder,
-and only then is a row appended to a small commit log table (``_commits``).
-Readers see just the segments the log lists, so a job that dies mid-write
-leaves an orphan folder that nobody reads and the next run starts from the
-last committed state.  A replace starts a new *generation*; reads take the
-newest one.  Nothing is ever deleted or overwritten in place, which also means
-a table can be rebuilt while its previous generation is being read.
-
-The log records, per segment, its row count and greatest ``fetched_at``, so
-the high-water mark of a table and the segments newer than a mark are known
-without scanning the table's data.
+"""The pipeline's stored tables: Parquet folders, partitioned by the date of the poll.
+
+A table is the folder ``<root>/<table>``; any Spark session can read it with
+``spark.read.parquet``. Rows with a ``fetched_at`` are filed under
+``fetch_date=<date>`` (those without a poll time under Hive's default
+partition), so that a report reads only the dates it asks for and an upsert
+rewrites only the dates it touches. ``fetch_date`` belongs to the layout: tables are
+returned without it.
+
+One writer at a time. A write that fails while its rows are being computed
+changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import json
-import uuid
-from dataclasses import dataclass
+import zlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from coinpulse.operators.merge import upsert_with_policy
+from coinpulse.operators.merge import align_stored, upsert
+from coinpulse.operators.sequence import on_dates
+from coinpulse.session import checkpoint_root
 
 MARK_COLUMN = "fetched_at"
-
-LOG_TABLE = "_commits"
-LOG_SCHEMA = (
-    "table_name string, generation bigint, segment string, kind string, row_count bigint, "
-    "max_fetched_at timestamp_ntz, schema_json string, run_ts timestamp, committed_at timestamp, txn string"
-)
-
-
-@dataclass(frozen=True)
-class Commit:
-    table_name: str
-    generation: int
-    segment: str
-    kind: str
-    row_count: int
-    max_fetched_at: dt.datetime | None
-    schema_json: str
-    txn: str | None = None
+DATE_COLUMN = "fetch_date"
+BATCH_COLUMN = "stream_batch"
+LAYOUT = (DATE_COLUMN, BATCH_COLUMN)
 
 
 class TableStore:
-    """The pipeline's stored tables under one root folder (one writer at a time)."""
+    """The stored tables under one root folder that the caller names."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._cache: list[Commit] | None = None
+        self._schemas: dict[str, StructType] = {}  # of tables this store has seen
+
+    def path(self, table: str) -> str:
+        return f"{self.root}/{table}"
 
-    # ------------------------------------------------------------------ log
-    def _commits(self) -> list[Commit]:
-        """The commit log, read once per store object; a store nothing was committed to has none."""
-        if self._cache is None:
+    # ---------------------------------------------------------------- reads
+    def _files(self, table: str) -> DataFrame | None:
+        """The table with its layout columns, or None if it was never written."""
+        if table not in self._schemas:
             try:
-                log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/{LOG_TABLE}")
-                rows = log.select(
-                    "table_name", "generation", "segment", "kind", "row_count",
-                    "max_fetched_at", "schema_json", "txn",
-                ).collect()
+                found = self.spark.read.parquet(self.path(table)).schema
             except AnalysisException as err:
-                if err.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                rows = []
-            self._cache = [Commit(*r) for r in rows]
-        return self._cache
-
-    def _current(self, table: str) -> list[Commit]:
-        entries = [c for c in self._commits() if c.table_name == table]
-        if not entries:
-            return []
-        generation = max(c.generation for c in entries)
-        return [c for c in entries if c.generation == generation]
-
-    def _record(self, commit: Commit, run_ts: dt.datetime | None) -> None:
-        row = [(
-            commit.table_name, commit.generation, commit.segment, commit.kind,
-            commit.row_count, commit.max_fetched_at, commit.schema_json,
-            run_ts, dt.datetime.now(dt.timezone.utc), commit.txn,
-        )]
-        self.spark.createDataFrame(row, LOG_SCHEMA).write.mode("append").parquet(f"{self.root}/{LOG_TABLE}")
-        # This store is the only writer, so its view of the log stays current.
-        self._commits().append(commit)
+                if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                    return None
+                raise
+            kinds = {DATE_COLUMN: DateType(), BATCH_COLUMN: StringType()}
+            self._schemas[table] = StructType([StructField(f.name, kinds.get(f.name, f.dataType)) for f in found])
+        return self.spark.read.schema(self._schemas[table]).parquet(self.path(table))
 
-    # ---------------------------------------------------------------- reads
     def exists(self, table: str) -> bool:
-        return bool(self._current(table))
+        return self._files(table) is not None
 
-    def schema(self, table: str) -> StructType:
-        current = self._current(table)
-        if not current:
+    def filed(self, table: str) -> DataFrame:
+        """The table's rows with the ``fetch_date`` they are filed under, if they have poll times."""
+        files = self._files(table)
+        if files is None:
             raise KeyError(f"table {table!r} has not been written under {self.root}")
-        return StructType.fromJson(json.loads(current[-1].schema_json))
+        return files.drop(BATCH_COLUMN)
 
-    def read(self, table: str, newer_than: dt.datetime | None = None) -> DataFrame:
-        """The table's current rows.
+    def schema(self, table: str) -> StructType:
+        return self.read(table).schema
 
-        With ``newer_than``, only segments holding some ``fetched_at`` after it
-        are read; the caller still filters rows.
-        """
-        current = self._current(table)
-        schema = self.schema(table)
-        if newer_than is not None:
-            current = [c for c in current if c.max_fetched_at is not None and c.max_fetched_at > newer_than]
-        paths = [f"{self.root}/{c.segment}" for c in current if c.row_count > 0]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+    def read(self, table: str, since: dt.datetime | None = None) -> DataFrame:
+        """The table's rows; with ``since``, only those filed under its date or a later one."""
+        files = self.filed(table)
+        if since is not None:
+            files = files.where(F.col(DATE_COLUMN) >= F.lit(since.date().isoformat()).cast("date"))
+        return files.drop(DATE_COLUMN)
 
     def mark(self, table: str) -> dt.datetime | None:
-        """The table's high-water mark: its greatest stored ``fetched_at``."""
-        marks = [c.max_fetched_at for c in self._current(table) if c.max_fetched_at is not None]
-        return max(marks) if marks else None
-
-    def version(self, table: str) -> str:
-        """A name for the table's present contents: it changes with every write that adds or replaces rows."""
-        segments = sorted(c.segment for c in self._current(table))
-        return hashlib.sha256("\n".join(segments).encode()).hexdigest()
+        """The table's high-water mark: its greatest stored ``fetched_at``, read from the last date that has one."""
+        files = self.filed(table)
+        last = files.agg(F.max(DATE_COLUMN)).first()[0]
+        return None if last is None else files.where(F.col(DATE_COLUMN) == F.lit(last)).agg(F.max(MARK_COLUMN)).first()[0]
 
     def row_count(self, table: str) -> int:
-        return sum(c.row_count for c in self._current(table))
+        return self.read(table).count()
 
     # --------------------------------------------------------------- writes
-    def committed(self, table: str, txn: str) -> bool:
-        """Whether a write tagged ``txn`` was committed to ``table`` (makes replays idempotent)."""
-        return any(c.table_name == table and c.txn == txn for c in self._commits())
-
-    def _write_segment(self, table: str, df: DataFrame, generation: int, kind: str,
-                       run_ts: dt.datetime | None, txn: str | None = None) -> Commit:
-        segment = f"{table}/g{generation:06d}-{uuid.uuid4().hex}"
-        stats = Observation(f"commit_{uuid.uuid4().hex}")
-        metrics = [F.count(F.lit(1)).alias("rows")]
-        if MARK_COLUMN in df.columns:
-            metrics.append(F.max(MARK_COLUMN).alias("mark"))
-        df.observe(stats, *metrics).write.mode("errorifexists").parquet(f"{self.root}/{segment}")
-        got = stats.get
-        commit = Commit(
-            table_name=table,
-            generation=generation,
-            segment=segment,
-            kind=kind,
-            row_count=int(got.get("rows", 0) or 0),
-            max_fetched_at=got.get("mark"),
-            schema_json=df.schema.json(),
-            txn=txn,
-        )
-        if kind == "append" and commit.row_count == 0 and txn is None:
-            return commit  # nothing was added: the empty segment stays unlisted and unread
-        self._record(commit, run_ts)
-        return commit
-
-    def replace(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None,
-                txn: str | None = None) -> Commit:
-        """Make ``df`` the table's whole contents (a new generation), tagged ``txn`` if given."""
-        entries = [c for c in self._commits() if c.table_name == table]
-        generation = max((c.generation for c in entries), default=0) + 1
-        return self._write_segment(table, df, generation, "replace", run_ts, txn)
-
-    def append(self, table: str, df: DataFrame, run_ts: dt.datetime | None = None,
-               txn: str | None = None) -> Commit | None:
-        """Add ``df``'s rows to the current generation (columns as stored).
-
-        With ``txn``, a write already committed under that tag is skipped, so
-        a replayed micro-batch adds nothing twice.
+    def _write(self, table: str, rows: DataFrame, mode: str, overwrite: str = "dynamic", batch: str | None = None) -> None:
+        by = []
+        if MARK_COLUMN in rows.columns:
+            rows, by = rows.withColumn(DATE_COLUMN, F.to_date(MARK_COLUMN)), [DATE_COLUMN]
+        if batch is not None:
+            rows, by = rows.withColumn(BATCH_COLUMN, F.lit(batch)), [*by, BATCH_COLUMN]
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
+        writer.partitionBy(*by).parquet(self.path(table)) if by else writer.parquet(self.path(table))
+
+    def _keep_columns(self, table: str, schema: StructType) -> None:
+        """Give a table without rows a file that names its columns."""
+        if not self.exists(table):
+            empty = self.spark.createDataFrame([], schema)
+            folder = f"/{DATE_COLUMN}=__HIVE_DEFAULT_PARTITION__" if MARK_COLUMN in schema.names else ""
+            empty.coalesce(1).write.mode("append").parquet(self.path(table) + folder)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Make ``rows`` the table's whole contents. They are computed in full before the old ones go."""
+        if self.exists(table):
+            checkpoint_root(self.spark)
+            rows = rows.checkpoint()
+        self._write(table, rows, "overwrite", "static")
+        self._schemas.pop(table, None)
+        self._keep_columns(table, rows.schema)
+
+    def append(self, table: str, rows: DataFrame, policy: str = "ignore") -> None:
+        """Add rows. If their columns aren't the stored ones, ``policy`` decides on the table's.
+
+        The policy is applied before anything is written. Only if it changes the
+        stored columns is the whole table written anew.
         """
-        if txn is not None and self.committed(table, txn):
-            return None
-        current = self._current(table)
-        if not current:
-            entries = [c for c in self._commits() if c.table_name == table]
-            generation = max((c.generation for c in entries), default=0) + 1
-            return self._write_segment(table, df, generation, "replace", run_ts, txn)
-        stored = self.schema(table)
-        if [f.name for f in stored.fields] != df.columns:
-            raise ValueError(f"append to {table!r} needs columns {stored.fieldNames()}, got {df.columns}")
-        return self._write_segment(table, df, current[0].generation, "append", run_ts, txn)
-
-    def upsert(self, table: str, batch: DataFrame, keys: list[str], policy: str = "ignore",
-               run_ts: dt.datetime | None = None, match_nulls: bool = False) -> Commit:
-        """Merge ``batch`` on ``keys`` under a schema ``policy`` and store the result as a new generation.
-
-        The merged rows are computed from the current generation and written
-        beside it, so the rewrite never reads and writes the same files.
+        if self.exists(table):
+            stored = self.read(table)
+            before, rows = align_stored(stored, rows, [], policy)
+            if before.schema.simpleString() != stored.schema.simpleString():
+                return self.replace(table, before.unionByName(rows))
+        self._write(table, rows, "append")
+        self._keep_columns(table, rows.schema)
+
+    def append_batch(self, table: str, rows: DataFrame, checkpoint: str, batch_id: int) -> None:
+        """Add one micro-batch of the stream with this ``checkpoint``; a batch that is replayed replaces itself."""
+        self._write(table, rows, "overwrite", batch=f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
+        self._keep_columns(table, rows.schema)
+
+    def overwrite_dates(self, table: str, rows: DataFrame) -> None:
+        """Replace the dates that ``rows`` have rows for; other dates keep their files.
+
+        ``rows`` may be computed from the table itself: old files go once the new ones are written.
         """
-        if not self.exists(table):
-            return self.replace(table, batch, run_ts)
-        merged = upsert_with_policy(self.read(table), batch, keys, policy, match_nulls)
-        return self.replace(table, merged, run_ts)
+        self._write(table, rows, "overwrite")
 
-    def compact(self, table: str, run_ts: dt.datetime | None = None) -> Commit:
-        """Rewrites the table's many appended segments as one new generation.
+    def upsert(self, table: str, batch: DataFrame, keys: list[str], policy: str = "ignore", match_nulls: bool = False) -> None:
+        """Merge ``batch`` on ``keys`` under a schema ``policy``.
 
-        Incremental runs add one segment each; compacting now and then keeps
-        the number of files a read lists small.  The rows are unchanged.
+        If the stored columns stay as they are and the poll time is part of the key, only
+        the dates of the batch are read and written, else the whole table.
         """
-        return self.replace(table, self.read(table), run_ts)
-
-    def read_at_or_after(self, table: str, ts: dt.datetime) -> DataFrame:
-        """Segments that hold some ``fetched_at`` at or after ``ts`` (rows still to be filtered)."""
-        current = self._current(table)
-        schema = self.schema(table)
-        paths = [
-            f"{self.root}/{c.segment}" for c in current
-            if c.row_count > 0 and c.max_fetched_at is not None and c.max_fetched_at >= ts
-        ]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not self.exists(table):
+            return self.replace(table, batch)
+        stored = self.filed(table)
+        before, now = align_stored(stored.drop(DATE_COLUMN), batch, keys, policy)
+        if MARK_COLUMN not in keys or before.schema.simpleString() != stored.drop(DATE_COLUMN).schema.simpleString():
+            return self.replace(table, upsert(before, now, keys, match_nulls))
+        dates = [r[0] for r in now.select(F.to_date(MARK_COLUMN)).distinct().collect()]
+        touched = stored.where(on_dates(DATE_COLUMN, dates)).select(*before.columns)
+        self.overwrite_dates(table, upsert(touched, now, keys, match_nulls))

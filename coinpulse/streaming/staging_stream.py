@@ -1,9 +1,8 @@
 """Continuous staging: each micro-batch of landed rows is typed and appended.
 
 The stream's own checkpoint replaces the high-water mark, so late rows are
-staged too.  Appends are tagged with the query id and batch id in the table
-store's log: a batch replayed after a restart is recognised and skipped, so
-no row is lost or repeated.
+staged too.  Each micro-batch has files of its own in the tables: a batch replayed
+after a restart replaces them, so no row is lost or repeated.
 """
 
 from __future__ import annotations
@@ -19,18 +18,13 @@ from coinpulse.sources.store import TableStore
 TRENDING_STAGING = [t for t in STAGING_TABLES if t != "stg_coins_markets"]
 
 
-def _txn(checkpoint: str, batch_id: int) -> str:
-    """Tag of one micro-batch: its query's checkpoint and its batch id."""
-    return f"{checkpoint}:{batch_id}"
-
-
 def stage_markets(raw: DataFrame, store: TableStore, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Start a query appending each batch of landed market rows to ``stg_coins_markets``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         staged = staging.stg_coins_markets(staging.parse_envelope(batch), utc_now())
-        store.append("stg_coins_markets", staged, txn=_txn(checkpoint, batch_id))
+        store.append_batch("stg_coins_markets", staged, checkpoint, batch_id)
 
     writer = raw.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -52,7 +46,7 @@ def stage_trending(raw: DataFrame, store: TableStore, checkpoint: str,
         try:
             for table in TRENDING_STAGING:
                 rows = staging.stg_trending_list(envelopes, table, run_ts)
-                store.append(table, rows, txn=_txn(checkpoint, batch_id))
+                store.append_batch(table, rows, checkpoint, batch_id)
         finally:
             envelopes.unpersist()
 

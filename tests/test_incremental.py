@@ -6,7 +6,7 @@ import time
 import pytest
 
 from coinpulse.operators.graph import connected_components
-from coinpulse.plans.incremental import LAST_ROWS, Refresh
+from coinpulse.plans.incremental import Refresh
 from coinpulse.sources.store import TableStore
 from tests.builders import coin, loaded, raw_rows
 
@@ -45,21 +45,15 @@ def test_the_mark_is_the_same_in_every_time_zone(spark, store_root, zone, monkey
         time.tzset()
 
 
-def test_previous_prices_after_a_full_refresh_that_stopped_before_its_seeds(spark, store_root, monkeypatch):
-    run(spark, store_root, [(coin("a", 1.0, 1.0), at(1), loaded(1))], full=True)
-    corrected = [(coin("a", 7.0, 1.0), at(1), loaded(2))]
-    replace = TableStore.replace
+def test_a_coin_that_comes_back_after_weeks_has_its_last_price(spark, store_root):
+    def poll(coin_id, price, day):
+        return coin(coin_id, price, 1.0), f"2024-01-{day:02}T00:00:00Z", loaded(24 * day)
 
-    def stop_at_seeds(store, table, *args, **options):
-        if table == LAST_ROWS:
-            raise InterruptedError
-        return replace(store, table, *args, **options)
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(TableStore, "replace", stop_at_seeds)
-        run(spark, store_root, corrected, full=True)
-    store = run(spark, store_root, [*corrected, (coin("a", 8.0, 1.0), at(3), loaded(3))])
-    assert store.read("int_coins_enriched").where("current_price = 8").first().prev_price == 7.0
+    first = [poll("a", 1.0, 1), poll(None, 5.0, 1), poll("b", 2.0, 20)]
+    run(spark, store_root, first, full=True)
+    store = run(spark, store_root, [*first, poll("a", 3.0, 21), poll("b", 4.0, 21), poll("c", 9.0, 21), poll(None, 6.0, 21)])
+    new = store.read("int_coins_enriched").where("fetched_at = '2024-01-21'").collect()
+    assert {r.coin_id: r.prev_price for r in new} == {"a": 1.0, "b": 2.0, "c": 0.0, None: 5.0}
 
 
 def test_ranking_the_same_poll_again_repeats_no_place(spark, store_root):

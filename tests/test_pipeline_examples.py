@@ -180,7 +180,6 @@ def test_new_rows_skip_untimed_history_when_seeded(spark, store_root):
     Refresh(store).run(raw, None, TABLES[:2])
     new = [r for r in store.read("int_coins_enriched").collect() if r.fetched_at is not None and r.fetched_at.hour == 12]
     assert [(r.current_price, r.prev_price) for r in new] == [(110.0, 100.0)]
-    assert store.read(incremental.LAST_ROWS).count() == 1
 
 
 def test_rank_changes_between_full_polls(spark):
