@@ -36,6 +36,16 @@ def dates_to_correct(stored: DataFrame, added: DataFrame) -> list[dt.date | None
     return [r[0] for r in touched.select(F.explode("days").alias("d")).select("d.day").distinct().collect()]
 
 
+def add_enriched(store: TableStore, staged: DataFrame, compared: DataFrame, run_ts: dt.datetime) -> None:
+    """Add the ``staged`` rows that ``compared``, a part of ``int_coins_enriched``, lacks, and correct the rows after them."""
+    added = _missing(enriched.fill_market_defaults(staged, run_ts), compared, run_ts)
+    if not added.isEmpty():
+        stored = store.read("int_coins_enriched")
+        rows = stored.select(added.columns).unionByName(added)
+        dates = dates_to_correct(stored, added)
+        store.overwrite_dates("int_coins_enriched", enriched.add_price_changes(enriched.with_previous_price(rows, dates)))
+
+
 def backfill_market_history(store: TableStore, landed: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
     """Bring ``stg_coins_markets`` and ``int_coins_enriched`` up to all ``landed`` records; returns the latter.
 
@@ -56,11 +66,5 @@ def backfill_market_history(store: TableStore, landed: DataFrame, run_ts: dt.dat
     if not missing.isEmpty():
         store.append("stg_coins_markets", missing)
 
-    stored = store.read("int_coins_enriched")
-    filled = enriched.fill_market_defaults(store.read("stg_coins_markets"), run_ts)
-    added = _missing(filled, stored, run_ts)
-    if not added.isEmpty():
-        rows = stored.select(added.columns).unionByName(added)
-        dates = dates_to_correct(stored, added)
-        store.overwrite_dates("int_coins_enriched", enriched.add_price_changes(enriched.with_previous_price(rows, dates)))
+    add_enriched(store, store.read("stg_coins_markets"), store.read("int_coins_enriched"), run_ts)
     return store.read("int_coins_enriched")

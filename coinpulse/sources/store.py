@@ -31,6 +31,10 @@ BATCH_COLUMN = "stream_batch"
 LAYOUT = (DATE_COLUMN, BATCH_COLUMN)
 
 
+def _batch_name(checkpoint: str, batch_id: int) -> str:
+    return f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}"
+
+
 class TableStore:
     """The stored tables under one root folder that the caller names."""
 
@@ -69,6 +73,10 @@ class TableStore:
     def schema(self, table: str) -> StructType:
         return self.read(table).schema
 
+    def read_dates(self, table: str, dates: list[dt.date | None]) -> DataFrame:
+        """The rows filed under ``dates``; None stands for those without a poll time."""
+        return self.filed(table).where(on_dates(DATE_COLUMN, dates)).drop(DATE_COLUMN)
+
     def read(self, table: str, since: dt.datetime | None = None) -> DataFrame:
         """The table's rows; with ``since``, only those filed under its date or a later one."""
         files = self.filed(table)
@@ -76,9 +84,14 @@ class TableStore:
             files = files.where(F.col(DATE_COLUMN) >= F.lit(since.date().isoformat()).cast("date"))
         return files.drop(DATE_COLUMN)
 
-    def mark(self, table: str) -> dt.datetime | None:
-        """The table's high-water mark: its greatest stored ``fetched_at``, read from the last date that has one."""
-        files = self.filed(table)
+    def mark(self, table: str, without: tuple[str, int] | None = None) -> dt.datetime | None:
+        """The table's high-water mark: its greatest stored ``fetched_at``, read from the last date that has one.
+
+        ``without`` names a micro-batch, by checkpoint and id, whose rows don't count.
+        """
+        files = self._files(table)
+        if without is not None:
+            files = files.where(F.col(BATCH_COLUMN) != _batch_name(*without))
         last = files.agg(F.max(DATE_COLUMN)).first()[0]
         return None if last is None else files.where(F.col(DATE_COLUMN) == F.lit(last)).agg(F.max(MARK_COLUMN)).first()[0]
 
@@ -95,11 +108,12 @@ class TableStore:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", overwrite)
         writer.partitionBy(*by).parquet(self.path(table)) if by else writer.parquet(self.path(table))
 
-    def _keep_columns(self, table: str, schema: StructType) -> None:
+    def _keep_columns(self, table: str, schema: StructType, batch: str | None = None) -> None:
         """Give a table without rows a file that names its columns."""
         if not self.exists(table):
             empty = self.spark.createDataFrame([], schema)
             folder = f"/{DATE_COLUMN}=__HIVE_DEFAULT_PARTITION__" if MARK_COLUMN in schema.names else ""
+            folder += f"/{BATCH_COLUMN}={batch}" if batch else ""
             empty.coalesce(1).write.mode("append").parquet(self.path(table) + folder)
 
     def replace(self, table: str, rows: DataFrame) -> None:
@@ -127,8 +141,13 @@ class TableStore:
 
     def append_batch(self, table: str, rows: DataFrame, checkpoint: str, batch_id: int) -> None:
         """Add one micro-batch of the stream with this ``checkpoint``; a batch that is replayed replaces itself."""
-        self._write(table, rows, "overwrite", batch=f"{zlib.crc32(checkpoint.encode()):08x}-{batch_id}")
-        self._keep_columns(table, rows.schema)
+        batch = _batch_name(checkpoint, batch_id)
+        self._write(table, rows, "overwrite", batch=batch)
+        self._keep_columns(table, rows.schema, batch)
+
+    def read_batch(self, table: str, checkpoint: str, batch_id: int) -> DataFrame:
+        """The rows that ``append_batch`` stored for this micro-batch."""
+        return self._files(table).where(F.col(BATCH_COLUMN) == _batch_name(checkpoint, batch_id)).drop(*LAYOUT)
 
     def overwrite_dates(self, table: str, rows: DataFrame) -> None:
         """Replace the dates that ``rows`` have rows for; other dates keep their files.
@@ -150,5 +169,5 @@ class TableStore:
         if MARK_COLUMN not in keys or before.schema.simpleString() != stored.drop(DATE_COLUMN).schema.simpleString():
             return self.replace(table, upsert(before, now, keys, match_nulls))
         dates = [r[0] for r in now.select(F.to_date(MARK_COLUMN)).distinct().collect()]
-        touched = stored.where(on_dates(DATE_COLUMN, dates)).select(*before.columns)
+        touched = self.read_dates(table, dates).select(*before.columns)
         self.overwrite_dates(table, upsert(touched, now, keys, match_nulls))
