@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
+import string
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -15,9 +18,11 @@ from coinpulse.llm.tables import field_like, read_table
 from coinpulse.llm.words import Block, blocks
 
 KINDS = ("email", "ip", "card", "phone")
+#: What may stand before the @ of an address, and what must follow it.
+MAILBOX = string.ascii_letters + string.digits + "._%+-"
+HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -179,11 +184,12 @@ class ShapeField:
             d_between += ((hot[:, t - 1, :, None] * hot[:, t, None, :] - pair) * live[:, t, None, None]).sum(0)
         return np.einsum("btk,btn->kn", x, miss) / rows, d_between / rows
 
-    def label(self, block: Block, run: int = 64) -> np.ndarray:
-        """Label of every word of a block by Viterbi's search over runs of words of one text.
+    def label(self, block: Block) -> np.ndarray:
+        """Label of every word of a block by Viterbi's search over each whole text.
 
-        Runs in which no word can gain from another label than 0, whatever its
-        neighbours are, are left at 0 without a search; that changes no result.
+        A word that loses more by another label than its two transitions could ever
+        win back is 0 in the best labelling. The search runs between such words,
+        which split a text without changing the result.
         """
         shapes, rows = word_shapes(block), block.rows
         emit = self.scores[1][shapes]
@@ -191,17 +197,22 @@ class ShapeField:
         emit[1:] += self.scores[0][shapes[:-1]] * linked[:, None]
         emit[:-1] += self.scores[2][shapes[1:]] * linked[:, None]
         labels = np.zeros(len(shapes), np.int64)
-        most = 2 * max(0.0, self.between.max() - self.between[0, 0])
-        lively = (emit[:, 1:].max(axis=1) - emit[:, 0] + most) > 0
-        first = np.searchsorted(rows, rows)  # first word of each word's text
-        runs = np.append(True, (rows[1:] != rows[:-1]) | ((np.arange(1, len(rows)) - first[1:]) % run == 0)) if len(rows) else np.zeros(0, bool)
-        starts = np.flatnonzero(runs)
-        ends = np.append(starts[1:], len(rows))
-        upto = np.append(0, np.cumsum(lively))
-        busy = upto[ends] > upto[starts]
-        starts, ends = starts[busy], ends[busy]
-        if not len(starts):
-            return labels
+        before, after = self.between - self.between[:, :1], self.between - self.between[:1]
+        gain = np.maximum(before.max(axis=0) + after.max(axis=1), 0)  # by label, over any neighbours
+        lively = (emit[:, 1:] - emit[:, :1] + gain[1:]).max(axis=1) > 0
+        edge = np.append(True, ~linked) if len(rows) else np.zeros(0, bool)
+        starts = np.flatnonzero(lively & (edge | ~np.append(False, lively[:-1])[: len(lively)]))
+        stops = np.flatnonzero(lively & (np.append(edge[1:], True)[: len(lively)] | ~np.append(lively[1:], False)[: len(lively)])) + 1
+        emit[starts] += self.between[0] * ~edge[starts, None]
+        last = np.append(edge[1:], True)[: len(lively)]
+        emit[stops - 1] += self.between[:, 0] * ~last[stops - 1, None]
+        sizes = np.ceil(np.log2(stops - starts))
+        for size in np.unique(sizes):  # runs of like length at a time, as they are searched side by side
+            self._search(emit, starts[sizes == size], stops[sizes == size], labels)
+        return labels
+
+    def _search(self, emit: np.ndarray, starts: np.ndarray, ends: np.ndarray, labels: np.ndarray) -> None:
+        """Write the best labels of the runs of words from ``starts`` to ``ends``."""
         longest = int((ends - starts).max())
         best, came = emit[starts].copy(), np.zeros((longest, len(starts), emit.shape[1]), np.int8)
         for t in range(1, longest):
@@ -215,7 +226,6 @@ class ShapeField:
             on = starts + t < ends
             labels[(starts + t)[on]] = pick[on]
             pick = came[t][np.arange(len(pick)), pick]
-        return labels
 
     def spans(self, block: Block) -> dict[int, list[tuple[int, int, str]]]:
         """Labelled word runs per text of the block, as code-point spans without outer punctuation."""
@@ -223,13 +233,14 @@ class ShapeField:
         hits = np.flatnonzero(labels)
         if not len(hits):
             return found
+        points = np.append(0, np.cumsum((block.data & 0xC0) != 0x80))  # code points before each byte
         breaks = (np.diff(hits) > 1) | (np.diff(labels[hits]) != 0) | (np.diff(block.rows[hits]) != 0)
         for part in np.split(hits, np.flatnonzero(breaks) + 1):
             row, a, b = int(block.rows[part[0]]), int(block.starts[part[0]]), int(block.ends[part[-1]])
             piece = bytes(block.data[a:b]).decode()
             kept = piece.strip(OUTER)
             if kept and plausible(LABELS[labels[part[0]]], kept):
-                start = len(bytes(block.data[block.offsets[row] : a]).decode()) + piece.index(kept)
+                start = int(points[a] - points[block.offsets[row]]) + piece.index(kept)
                 found.setdefault(row, []).append((start, start + len(kept), LABELS[labels[part[0]]]))
         return found
 
@@ -239,24 +250,34 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Addresses from the left, each found from its ``@`` outwards, so that long runs without one cost nothing."""
+    end, at = 0, text.find("@")
+    while at >= 0:
+        start = end + len(text[end:at].rstrip(MAILBOX))
+        host = HOST.match(text, at + 1) if start < at else None
+        if host:
+            yield start, host.end()
+        end = host.end() if host else at + 1
+        at = text.find("@", end)
+
+
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans of the fixed patterns, by start, then in the order of ``KINDS``.
 
     Matches are taken from the left without overlap within a kind; one that fails
-    its check is dropped and not tried again in part.
+    its check is dropped and not tried again in part. The time is proportional to the text.
     """
-    out = []
-    for rank, kind in enumerate(KINDS):
-        if kind == "email" and "@" not in text or kind == "phone" and "+" not in text:
-            continue
-        for found in PATTERNS[kind].finditer(text):
+    out = [(start, KINDS.index("email"), end) for start, end in _emails(text)]
+    for kind, pattern in PATTERNS.items():
+        for found in pattern.finditer(text) if kind != "phone" or "+" in text else ():
             if kind == "ip" and any(len(p.lstrip("0")) > 3 or int(p) > 255 for p in found[0].split(".")):
                 continue
             if kind in ("card", "phone"):
                 digits = re.sub("[^0-9]", "", found[0])
                 if not (14 <= len(digits) <= 19 and passes_luhn(digits) if kind == "card" else 10 <= len(digits) <= 15):
                     continue
-            out.append((found.start(), rank, found.end()))
+            out.append((found.start(), KINDS.index(kind), found.end()))
     return [(start, end, KINDS[rank]) for start, rank, end in sorted(out)]
 
 
@@ -277,7 +298,8 @@ def plausible(kind: str, text: str) -> bool:
 
 def all_spans(base: list[tuple[int, int, str]], more: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """The pattern spans with those added spans that touch none of them."""
-    added = [s for s in more if all(s[1] <= start or end <= s[0] for start, end, _ in base)]
+    starts, reach = [s[0] for s in base], [0, *itertools.accumulate((s[1] for s in base), max)]
+    added = [s for s in more if reach[bisect.bisect_left(starts, s[1])] <= s[0]]
     return sorted([*base, *added], key=lambda s: (s[0], LABELS.index(s[2])))
 
 
