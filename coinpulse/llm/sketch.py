@@ -71,7 +71,7 @@ def frequent_items(
     reached = counts.where(F.col("n") >= least).groupBy("bucket").agg(F.bitmap_construct_agg(F.col("bit").cast("long")).alias("bits"))
     bits = np.zeros(rows * cells // 8, np.uint8)
     with short_lived_shuffles(texts.sparkSession):
-        found = reached.collect()
+        found = reached.select("*").collect()
     for bucket, part in found:
         bits[bucket * BUCKET // 8 : (bucket + 1) * BUCKET // 8] = np.frombuffer(part, np.uint8)
     return FrequentItems(bits, cells, rows)

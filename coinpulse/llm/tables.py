@@ -30,7 +30,7 @@ SHUFFLES_END = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have the queries that run inside leave no shuffle files behind, for results that are stored or collected."""
+    """Have the DataFrames made and run inside leave no shuffle files behind, for results that are stored or collected."""
     before = spark.conf.get(SHUFFLES_END, "false")
     spark.conf.set(SHUFFLES_END, "true")
     try:
@@ -46,7 +46,7 @@ def keep(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     with short_lived_shuffles(df.sparkSession):
-        return df.checkpoint()
+        return df.select("*").checkpoint()
 
 
 def keep_packed(df: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def keep_packed(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = work_folder(spark, "kept")
     with short_lived_shuffles(spark):
-        df.write.parquet(path)
+        df.select("*").write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
