@@ -15,7 +15,7 @@ from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
 from coinpulse.operators.snapshot import latest_snapshot
-from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, staging, trending_reports
+from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, price_history, staging, trending_reports
 from coinpulse.plans.incremental import Refresh, refresh_table
 from coinpulse.session import configure, work_folder
 from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
@@ -217,6 +217,16 @@ def approx_change_quantiles_per_poll(spark: SparkSession, source_dir: str) -> Da
     return market_reports.approx_change_quantiles_per_poll(stg_coins_markets(spark, source_dir))
 
 
+def market_index_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A market-cap-weighted index of all polled coins, chained from day to day."""
+    return price_history.market_index_daily(stg_coins_markets(spark, source_dir))
+
+
+def coin_volatility_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coin and day, the deviation of its poll-to-poll returns."""
+    return price_history.coin_volatility_daily(stg_coins_markets(spark, source_dir))
+
+
 # -------------------------------------------------------------- trending reports
 def market_tier(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market-cap tier of each trending coin row."""
