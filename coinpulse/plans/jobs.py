@@ -15,10 +15,10 @@ from coinpulse.functions import money
 from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
 from coinpulse.operators.snapshot import latest_snapshot
-from coinpulse.plans import enriched, feed_reports, market_reports, marts, models, price_history, staging, trending_reports
+from coinpulse.plans import enriched, feed_reports, market_history, market_reports, marts, models, price_history, staging, trending_reports
 from coinpulse.plans.incremental import Refresh, refresh_table
 from coinpulse.session import configure, work_folder
-from coinpulse.sources.raw import MARKETS, TRENDING, ingest_raw, read_poll_log, read_raw
+from coinpulse.sources.raw import ARCHIVE, MARKETS, TRENDING, ingest_raw, is_record, read_poll_log, read_raw
 from coinpulse.sources.store import TableStore
 
 
@@ -222,6 +222,47 @@ def market_index_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return price_history.market_index_daily(stg_coins_markets(spark, source_dir))
 
 
+def _market_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Envelopes of the markets feed and its archive, without records that aren't JSON objects."""
+    configure(spark)
+    landed = read_raw(spark, source_dir, MARKETS).unionByName(read_raw(spark, source_dir, ARCHIVE))
+    return staging.parse_envelope(landed.where(is_record()))
+
+
+def coin_risk_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per coin: its deepest fall from a peak and how strongly it moves with the market."""
+    return market_history.coin_risk_report(staging.stg_coins_markets(_market_history(spark, source_dir)))
+
+
+def market_tier_migration(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """How many coins move between market-cap tiers per day.
+
+    The rank changes behind them go to the table ``market_rank_changes`` at ``location``.
+    """
+    envelopes = _market_history(spark, source_dir)
+    rows = staging.stg_coins_markets(envelopes)
+    store = TableStore(spark, location or work_folder(spark, "market_tier_migration"))
+    store.replace("market_rank_changes", market_reports.market_rank_changes(rows, envelopes))
+    return market_history.market_tier_migration(rows, envelopes)
+
+
+def movers_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily returns of the top 20 movers, held until the next day, beside those of all coins."""
+    envelopes = _market_history(spark, source_dir)
+    return market_history.movers_backtest(staging.stg_coins_markets(envelopes), envelopes)
+
+
+def watchlist_poll_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Gaps in the minute-level polling of watch-list coins."""
+    configure(spark)
+    return market_reports.watchlist_poll_gaps(read_raw(spark, source_dir, MARKETS))
+
+
+def trending_price_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each coin's market price moved around the start of each trending streak."""
+    return market_reports.trending_price_impact(trending_streaks(spark, source_dir), stg_coins_markets(spark, source_dir))
+
+
 def coin_volatility_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per coin and day, the deviation of its poll-to-poll returns."""
     return price_history.coin_volatility_daily(stg_coins_markets(spark, source_dir))

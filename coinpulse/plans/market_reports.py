@@ -6,9 +6,10 @@ Each function takes staged (``stg_coins_markets``) or enriched
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from coinpulse.functions.json_fields import parse_payload
 from coinpulse.operators.asof import asof_latest
 from coinpulse.operators.ranking import top_k, top_k_per_group
 from coinpulse.operators.sequence import previous_value
@@ -102,7 +103,7 @@ def one_row_per_coin_poll(stg: DataFrame) -> DataFrame:
     """One row per (coin, poll): repeats and pagination overlaps resolved, copies counted.
 
     The kept row has the greatest provider time (nulls lowest), then a
-    non-null price, then the greatest cap, volume and 24h change.  A partial
+    non-null price, then the greatest cap, volume, 24h change and price.  A partial
     aggregate, so repeated rows are combined before the shuffle.
     """
     kept = F.struct("last_updated", "current_price", "market_cap", "total_volume", "price_change_pct_24h")
@@ -112,6 +113,7 @@ def one_row_per_coin_poll(stg: DataFrame) -> DataFrame:
         F.col("market_cap"),
         F.col("total_volume"),
         F.col("price_change_pct_24h"),
+        F.col("current_price"),
     )
     return (
         stg.where(F.col("coin_id").isNotNull() & F.col("fetched_at").isNotNull())
@@ -197,12 +199,16 @@ def daily_market_summary(coins_enriched: DataFrame, envelopes: DataFrame) -> Dat
     )
 
 
+def full_poll_times(envelopes: DataFrame) -> DataFrame:
+    """The times of full (not watch-list) markets polls."""
+    return envelopes.where(F.col("is_full_poll") & F.col("fetched_at").isNotNull()).select("fetched_at").distinct()
+
+
 def market_rank_changes(stg: DataFrame, envelopes: DataFrame) -> DataFrame:
     """Every change of a coin's market-cap rank between consecutive full polls."""
-    full_times = envelopes.where(F.col("is_full_poll") & F.col("fetched_at").isNotNull()).select("fetched_at").distinct()
     polls = (
         one_row_per_coin_poll_with_rank(stg)
-        .join(full_times, ["fetched_at"], "left_semi")
+        .join(full_poll_times(envelopes), ["fetched_at"], "left_semi")
         .where(F.col("market_cap_rank").isNotNull())
         .withColumn("__prev", F.struct(F.col("fetched_at").alias("at"), F.col("market_cap_rank").alias("rank")))
     )
@@ -219,12 +225,12 @@ def market_rank_changes(stg: DataFrame, envelopes: DataFrame) -> DataFrame:
 
 
 def one_row_per_coin_poll_with_rank(stg: DataFrame) -> DataFrame:
-    """``one_row_per_coin_poll`` carrying the kept row's market-cap rank as well."""
+    """``one_row_per_coin_poll`` carrying the kept row's market-cap rank, the smallest of tied rows."""
     kept = F.struct("last_updated", "current_price", "market_cap", "total_volume",
                     "price_change_pct_24h", "market_cap_rank")
     preference = F.struct(
         F.col("last_updated"), F.col("current_price").isNotNull(), F.col("market_cap"),
-        F.col("total_volume"), F.col("price_change_pct_24h"),
+        F.col("total_volume"), F.col("price_change_pct_24h"), -F.col("market_cap_rank"),
     )
     return (
         stg.where(F.col("coin_id").isNotNull() & F.col("fetched_at").isNotNull())
@@ -267,6 +273,53 @@ def approx_change_quantiles_per_poll(stg: DataFrame, accuracy: int = 10000) -> D
     )
 
 
+def watchlist_poll_gaps(raw: DataFrame) -> DataFrame:
+    """Gaps in the polling of single coins: intervals in which at least one usual poll is missing.
+
+    A coin's usual interval is the median time between its watch-list polls (the lower one of two).
+    """
+    meta = parse_payload(F.col("meta"))
+    polls = raw.select(
+        F.try_variant_get(meta, "$.ids", "string").alias("coin_id"), F.variant_get(meta, "$.fetched_at", "timestamp_ntz").alias("gap_end")
+    ).where("coin_id is not null and gap_end is not null").distinct()
+    between = previous_value(polls, ["coin_id"], ["gap_end"], "gap_end", "gap_start").where("gap_start is not null")
+    between = between.withColumn("length", F.timestamp_diff("MICROSECOND", "gap_start", "gap_end"))
+    # The median by counted lengths, since a coin may have most of the polls but has few different lengths.
+    lengths = between.groupBy("coin_id", "length").agg(F.count("*").alias("n"))
+    up_to = Window.partitionBy("coin_id").orderBy("length")
+    lengths = lengths.select("coin_id", "length", F.sum("n").over(up_to).alias("seen"), F.sum("n").over(Window.partitionBy("coin_id")).alias("all"))
+    usual = lengths.where("2 * seen >= all").groupBy("coin_id").agg(F.min("length").alias("usual"))
+    missed = F.expr("(2 * length + usual) div (2 * usual) - 1")
+    return between.join(usual, "coin_id").withColumn("missed_polls", missed).where("missed_polls >= 1").select(
+        "coin_id", "gap_start", "gap_end", (F.col("length") / 1e6).alias("gap_seconds"), "missed_polls"
+    )
+
+
+def trending_price_impact(streaks: DataFrame, market_stg: DataFrame) -> DataFrame:
+    """Each coin's market price a day before, at, and a day after the start of each of its trending ``streaks``.
+
+    The price after is null if the market feed ends before that day does.
+    """
+    starts = streaks.select("coin_id", "started_at", "polls")
+    offsets = F.explode(F.array(*[F.lit(day) for day in (-1, 0, 1)])).alias("day")
+    events = starts.select("*", offsets).withColumn("fetched_at", F.col("started_at") + F.make_dt_interval("day"))
+    timed = market_stg.where("coin_id is not null and fetched_at is not null and current_price is not null")
+    prices = timed.select("coin_id", "fetched_at", "last_updated", "current_price")
+    found = asof_latest(events, prices, "coin_id", "fetched_at", ["current_price"], ["last_updated", "current_price"], "m")
+    over = (F.col("day") < 1) | (F.col("fetched_at") <= market_stg.select(F.max("fetched_at")).scalar())
+
+    def on(day: int, name: str) -> Column:
+        return F.max(F.when((F.col("day") == day) & over, F.col("m.current_price"))).alias(name)
+
+    def change(start: str, end: str) -> Column:
+        return (F.col(end) - F.col(start)) / F.nullif(F.col(start), F.lit(0.0)) * 100
+
+    priced = found.groupBy(*starts.columns).agg(on(-1, "price_before"), on(0, "price_at_start"), on(1, "price_after"))
+    return priced.select(
+        "*", change("price_before", "price_at_start").alias("change_before_pct"), change("price_at_start", "price_after").alias("change_after_pct")
+    )
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the market reports over views named as the landed tables.
 
@@ -340,7 +393,7 @@ from (
   select *, count(*) over (partition by coin_id, fetched_at) as copies,
     row_number() over (partition by coin_id, fetched_at order by last_updated desc nulls last,
       (current_price is not null) desc, market_cap desc nulls last, total_volume desc nulls last,
-      price_change_pct_24h desc nulls last) as pick
+      price_change_pct_24h desc nulls last, current_price desc nulls last) as pick
   from {_STG} where coin_id is not null and fetched_at is not null
 ) where pick = 1
 """
@@ -350,7 +403,7 @@ with kept as (
   select coin_id, fetched_at, market_cap_rank from (
     select *, row_number() over (partition by coin_id, fetched_at order by last_updated desc nulls last,
       (current_price is not null) desc, market_cap desc nulls last, total_volume desc nulls last,
-      price_change_pct_24h desc nulls last) as pick
+      price_change_pct_24h desc nulls last, market_cap_rank nulls last) as pick
     from {_STG} where coin_id is not null and fetched_at is not null
   ) where pick = 1
 ),

@@ -12,11 +12,11 @@ from coinpulse.operators.sequence import previous_value
 from coinpulse.plans.market_reports import ONE_ROW_PER_COIN_POLL_SQL, one_row_per_coin_poll
 
 
-def market_index_daily(stg: DataFrame) -> DataFrame:
-    """A market-cap-weighted price index, chained from date to date.
+def daily_closes(stg: DataFrame) -> DataFrame:
+    """Each coin's ``close`` (price and market cap) per date, with the one before.
 
-    Only coins that close on both dates move it, so listings and delistings don't. It starts
-    at 100, and stays where it is on a date that shares no coin with the one before.
+    ``since`` is the date of the coin's close before, ``then``, and ``change`` the price change
+    from it in percent. ``before`` is the date before on which any coin has a close.
     """
     priced = one_row_per_coin_poll(stg).where("current_price > 0 and market_cap > 0")
     last = F.max_by(F.struct("current_price", "market_cap"), "fetched_at").alias("close")
@@ -25,13 +25,22 @@ def market_index_daily(stg: DataFrame) -> DataFrame:
     closes = closes.select("*", F.lag("index_date").over(by_coin).alias("since"), F.lag("close").over(by_coin).alias("then"))
     in_order = Window.orderBy("index_date")  # one row per date
     dates = closes.select("index_date").distinct().withColumn("before", F.lag("index_date").over(in_order))
-    member = F.col("since") == F.col("before")
     change = (F.col("close.current_price") - F.col("then.current_price")) / F.col("then.current_price") * 100
+    return closes.withColumn("change", change).join(dates, "index_date")
+
+
+def market_index_daily(stg: DataFrame) -> DataFrame:
+    """A market-cap-weighted price index, chained from date to date.
+
+    Only coins that close on both dates move it, so listings and delistings don't. It starts
+    at 100, and stays where it is on a date that shares no coin with the one before.
+    """
+    member = F.col("since") == F.col("before")
     weight = F.when(member, F.col("then.market_cap"))
-    daily = closes.join(dates, "index_date").groupBy("index_date").agg(
-        F.count_if(member).alias("members"), (F.sum(change * weight) / F.sum(weight)).alias("return_pct")
+    daily = daily_closes(stg).groupBy("index_date").agg(
+        F.count_if(member).alias("members"), (F.sum(F.col("change") * weight) / F.sum(weight)).alias("return_pct")
     )
-    growth = F.product(F.coalesce(1 + F.col("return_pct") / 100, F.lit(1.0))).over(in_order)
+    growth = F.product(F.coalesce(1 + F.col("return_pct") / 100, F.lit(1.0))).over(Window.orderBy("index_date"))
     return daily.select("index_date", "members", "return_pct", (100 * growth).alias("index_level"))
 
 

@@ -63,11 +63,16 @@ def with_poll_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("fetched_at", poll_time(F.col("meta")))
 
 
-def _is_object(value: Column) -> Column:
+def is_object(value: Column) -> Column:
     """True when a VARIANT holds a JSON object (false for null, arrays and scalars)."""
     return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
 
 
+def is_record() -> Column:
+    """Whether ``data`` and ``meta`` of a landed row are both JSON objects."""
+    return is_object(parse_payload(F.col("data"))) & is_object(parse_payload(F.col("meta")))
+
+
 def ingest_raw(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse landed records into ``(payload VARIANT, fetched_at, loaded_at)``.
 
@@ -82,7 +87,7 @@ def ingest_raw(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         "meta",
         "loaded_at",
     )
-    good = _is_object(F.col("payload")) & _is_object(F.col("meta_v"))
+    good = is_object(F.col("payload")) & is_object(F.col("meta_v"))
     clean = parsed.where(good).select(
         "payload",
         F.variant_get("meta_v", "$.fetched_at", "timestamp_ntz").alias("fetched_at"),
