@@ -16,6 +16,7 @@ from coinpulse.functions.json_fields import poll_time
 from coinpulse.operators import graph
 from coinpulse.operators.snapshot import latest_snapshot
 from coinpulse.plans import enriched, feed_reports, market_history, market_reports, marts, models, price_history, staging, trending_reports
+from coinpulse.plans import trending_forecast as forecast
 from coinpulse.plans.incremental import Refresh, refresh_table
 from coinpulse.session import configure, work_folder
 from coinpulse.sources.raw import ARCHIVE, MARKETS, TRENDING, ingest_raw, is_record, read_poll_log, read_raw
@@ -484,3 +485,13 @@ def coin_return_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 def price_direction_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Held-out predictions of whether each coin's price rises by its next poll."""
     return models.price_direction_model(stg_coins_markets(spark, source_dir))
+
+
+def trending_forecast(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """Forecasts which coins trend on the next day; the score on unseen days goes to ``trending_forecast_score`` at ``location``."""
+    envelopes = trending_envelopes(spark, source_dir)
+    store = TableStore(spark, location or work_folder(spark, "trending_forecast"))
+    days = forecast.trending_days(staging.stg_coins_trending(envelopes), envelopes, stg_coins_markets(spark, source_dir))
+    scored, area = forecast.trending_forecast(days)
+    store.replace("trending_forecast_score", spark.createDataFrame([(area,)], "area_under_roc double"))
+    return scored

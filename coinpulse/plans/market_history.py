@@ -11,21 +11,18 @@ from coinpulse.operators.ranking import top_k_per_group
 from coinpulse.plans.market_reports import full_poll_times, one_row_per_coin_poll, one_row_per_coin_poll_with_rank
 from coinpulse.plans.price_history import daily_closes, market_index_daily
 
-PRICE = F.col("close.current_price")
-
-
 def coin_risk_report(stg: DataFrame) -> DataFrame:
     """Per coin: its deepest fall from one daily close to a later one, and its beta to the market index.
 
     Beta is the covariance of the coin's returns with those of the index, over the variance of the
     index on the same dates. It is null with fewer than two returns or an index that didn't move.
     """
-    closes = daily_closes(stg)
+    closes, price = daily_closes(stg), F.col("close.current_price")
     # A coin has one close a date, so these windows stay small.
     earlier = Window.partitionBy("coin_id").orderBy("index_date").rowsBetween(Window.unboundedPreceding, -1)
     age = F.datediff(F.lit("9999-12-31").cast("date"), "index_date")  # the earliest date is the greatest
-    peak = F.max(F.struct(PRICE.alias("price"), age, "index_date")).over(earlier)
-    falls = closes.withColumn("peak", peak).withColumn("fall", (F.col("peak.price") - PRICE) / F.col("peak.price") * 100)
+    peak = F.max(F.struct(price.alias("price"), age, "index_date")).over(earlier)
+    falls = closes.withColumn("peak", peak).withColumn("fall", (F.col("peak.price") - price) / F.col("peak.price") * 100)
     deepest = F.max(F.when(F.col("fall") > 0, F.struct("fall", age, F.col("peak.index_date").alias("peak_date"), F.col("index_date").alias("trough_date"))))
     falls = falls.groupBy("coin_id").agg(F.count("*").alias("closes"), deepest.alias("worst"))
 

@@ -117,13 +117,13 @@ def price_direction_model(stg: DataFrame, train_share: float = 0.8, seed: int =
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01),
     ])
     model = pipeline.fit(train)
-    p_rise = _rise_probability(model.stages[1].std.toArray(), model.stages[2])
+    p_rise = fitted_probability(DIRECTION_FEATURES, model.stages[1].std.toArray(), model.stages[2])
     scored = test.select("coin_id", "fetched_at", F.col("label").cast("int").alias("rose"), p_rise.alias("p_rise"))
     return scored.withColumn("predicted_rise", (F.col("p_rise") > 0.5).cast("int"))
 
 
-def _rise_probability(std, classifier) -> Column:
-    """The fitted classifier's probability of a rise, as a column expression over the raw features.
+def fitted_probability(features: list[str], std, classifier) -> Column:
+    """The fitted classifier's probability of a true label, as a column expression over the raw features.
 
     Scoring with the fitted weights keeps the held-out pass inside generated
     code and avoids shipping the model object (and its training summary, which
@@ -132,7 +132,7 @@ def _rise_probability(std, classifier) -> Column:
     """
     weights = classifier.coefficients.toArray()
     margin = F.lit(float(classifier.intercept))
-    for name, w, s in zip(DIRECTION_FEATURES, weights, std):
+    for name, w, s in zip(features, weights, std):
         if s > 0:
             margin = margin + F.lit(float(w / s)) * F.col(name)
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
