@@ -40,6 +40,27 @@ def test_a_long_grant_hides_no_short_notice(spark):
     assert [sorted(names) for names, _ in found] == [["CC-BY-4.0", "MIT"], ["CC-BY-4.0", "MIT"], ["Apache-2.0", "CC-BY-SA-4.0"]]
 
 
+def test_usual_wordings(spark):
+    mozilla = """/* This Source Code Form is subject to the terms of the Mozilla Public
+     * License, v. 2.0. If a copy of the MPL was not distributed with this
+     * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+    expected = {
+        "This project is licensed under the MIT License.": "MIT",
+        "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        mozilla: "MPL-2.0",
+        "This library is distributed under the terms of the GNU Lesser General Public License, version 2.1 or later.": "LGPL-2.1-or-later",
+        "Words before. This software is released under the 3-Clause BSD License.": "BSD-3-Clause",
+        "License: GPLv3": "GPL-3.0-only",
+        "// SPDX-License-Identifier: AGPL-3.0-or-later": "AGPL-3.0-or-later",
+        SENTENCES["isc-grant"] + ".": "ISC",
+        "Distributed under the Eclipse Public License 2.0": "EPL-2.0",
+        "Released under the\n-- Apache License 2.0!": "Apache-2.0",
+    }
+    assert licenses(spark, *expected) == [([name], []) for name in expected.values()]
+    nothing = ["A license: MIT has one", "This project is licensed under a MIT License of sorts", "Licensed under", "MIT", "License: none"]
+    assert licenses(spark, *nothing) == [([], [])] * len(nothing)
+
+
 def test_odd_documents(spark):
     rows = find_licenses(documents(spark, ODD)).collect()
     assert len(rows) == len(ODD)
