@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinpulse.llm.tables import field_like, read_table
+from coinpulse.llm.tables import field_like, keep, lookup, read_table
 from coinpulse.llm.words import blocks
 
 #: The answer for texts without a letter.
@@ -110,15 +110,20 @@ class ByteNetwork:
         return np.concatenate(out)
 
 
-def train_network(labelled: DataFrame, texts_per_language: int = 400, windows_per_text: int = 6, seed: int = 3, order: Column | None = None) -> ByteNetwork:
+def train_network(labelled: DataFrame, texts_per_language: int = 400, windows_per_text: int = 6, seed: int = 3) -> ByteNetwork:
     """Fit the network on up to ``texts_per_language`` texts of each ``lang``, chosen by a hash of the text.
 
     Rows with a null language or text are passed over. Windows come from all
     parts of a text.
     """
-    order = F.xxhash64(F.lit(seed), F.col("text")) if order is None else order
+    order = F.xxhash64(F.lit(seed), F.col("text"))
     pick = Window.partitionBy("lang").orderBy("_order", "text")
     usable = labelled.where("lang is not null and text is not null").select("lang", "text", order.alias("_order"))
+    # Texts that can hardly be chosen go first, so that no task gets more of a language as the input grows.
+    sizes = keep(usable.groupBy(F.col("lang").alias("of_lang")).agg(F.count("*").alias("_texts")))
+    usable = usable.join(lookup(sizes), F.col("lang") == F.col("of_lang")).where(
+        F.col("_order") / 2.0**64 + 0.5 <= 4.0 * texts_per_language / F.col("_texts")
+    )
     sample = usable.withColumn("_nth", F.row_number().over(pick)).where(F.col("_nth") <= texts_per_language).select("lang", "text").toPandas()
     sample = sample.sort_values(["lang", "text"], ignore_index=True)
     languages = sorted(sample["lang"].unique())

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinpulse.llm.tables import keep, read_table
+from coinpulse.llm.tables import first_by_hash, keep, read_table
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -108,6 +108,7 @@ def nearest_neighbours(
     vector is indexed. Equal vectors are one point with its ``k + 1`` smallest ids,
     which is all a result can use of them. Null, zero and non-finite vectors, and
     those of another length than most, take no part. Ties go to the smaller id.
+    A query row given twice counts once. Without queries or vectors the result is empty.
 
     Returns ``query_id``, ``rank`` (from 1), the neighbour's id and ``score``.
     """
@@ -117,7 +118,7 @@ def nearest_neighbours(
     points = few.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
     totals = usable.agg(F.count("*").alias("rows"), F.max(norm).alias("longest")).first()
-    sample = usable.orderBy(F.xxhash64(F.lit(7), "id")).limit(sample_rows).select("vector").toPandas()["vector"]
+    sample = first_by_hash(usable, F.xxhash64(F.lit(7), "id"), sample_rows).select("vector").toPandas()["vector"]
     sample = np.array([np.asarray(v, float) for v in sample]).reshape(len(sample), -1) if len(sample) else np.zeros((0, 1))
     tree = ProjectedTree(sample, totals["longest"] or 1.0, math.ceil(totals["rows"] / leaf_rows))
     shared = usable.sparkSession.sparkContext.broadcast(tree)
@@ -142,7 +143,7 @@ def nearest_neighbours(
     box_of = shared.value, leaves, low, high, chi_square_quantile(confidence, tree.directions.shape[1])
     boxes = usable.sparkSession.sparkContext.broadcast(box_of)
 
-    asked = usable_vectors(queries, id_column, vector_column)
+    asked = usable_vectors(queries, id_column, vector_column).distinct()
     n_parts = max(1, math.ceil(asked.count() / 8192))
 
     def home(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from coinpulse.llm.tables import field_like, keep, read_table
+from coinpulse.llm.tables import field_like, first_by_hash, keep, read_table
 from coinpulse.llm.words import Block, blocks, mix
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -197,7 +197,7 @@ def judge_quality(
     counts = keep(rule_statistics(docs, id_column))
     names = [*COUNTS, *SHAPES]
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    sample = counts.where("n_words >= 10").orderBy(F.xxhash64(F.lit(3), F.col(id_column))).limit(sample_rows).select(*names).toPandas()
+    sample = first_by_hash(counts.where("n_words >= 10"), F.xxhash64(F.lit(3), F.col(id_column)), sample_rows).select(*names).toPandas()
     forest = IsolationForest(features(sample.to_numpy().reshape(-1, len(names))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

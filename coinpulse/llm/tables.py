@@ -78,3 +78,16 @@ def numbered(df: DataFrame, groups: Sequence[str], order: Column, tie: Sequence[
     within = Window.partitionBy(*keys).orderBy("_order", *tie)
     placed = cut.withColumn("_row", F.row_number().over(within) - 1).join(starts, keys)
     return placed.withColumn(name, F.col("_start") + F.col("_row")).drop("_order", "_shard", "_row", "_start")
+
+
+def first_by_hash(df: DataFrame, order: Column, rows: int) -> DataFrame:
+    """The ``rows`` rows with the smallest ``order``, a 64-bit hash of the row.
+
+    Rows that can hardly be among them are dropped first, so that tasks send about twice
+    as many rows as are wanted, however many tasks there are.
+    """
+    total = df.count()
+    ordered = df.withColumn("_order", order)
+    if total > 2 * rows:
+        ordered = ordered.where(F.col("_order") < int(-(2**63) + 2**64 * 2 * rows / total))
+    return ordered.orderBy("_order").limit(rows).drop("_order")

@@ -55,3 +55,10 @@ def test_few_or_no_vectors(spark):
     few = table(spark, [(1, [1, 2]), (2, [2, 1])])
     assert nearest_neighbours(few, few).count() == 2
     assert nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
+
+
+def test_a_query_given_twice_counts_once(spark):
+    vectors = table(spark, [(i, [i + 1, 1]) for i in range(6)])
+    asked = table(spark, [(2, [3, 1])] * 3)
+    found = nearest_neighbours(asked, vectors, k=2).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 5), (2, 4)]
