@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coinpulse.llm.sketch import FrequentItems, frequent_items
 from coinpulse.llm.tables import keep, keep_packed, read_table
-from coinpulse.llm.words import Block, blocks, mix, strings
+from coinpulse.llm.words import Block, blocks, mix, paired, strings
 
 _CLEAN = np.arange(256, dtype=np.uint8)
 _CLEAN[ord("A") : ord("Z") + 1] += 32
@@ -41,7 +41,8 @@ class Pieces:
         places = np.arange(n and self.ends[-1] + 1) + np.repeat(clean.starts - self.starts, clean.ends - clean.starts + 1)
         self.data = clean.data[np.minimum(places, len(clean.data) - 1)]
         self.data[self.ends] = 0x20
-        self.words = mix(clean.word_hashes ^ languages[self.rows])
+        # Not symmetric: the word "de" in a text in "en" is another one than "en" in "de", and than "en" in "en".
+        self.words = paired(languages[self.rows], clean.word_hashes)
         self.followed = np.zeros(n + 1, bool)
         self.followed[: max(0, n - 1)] = (clean.rows[1:] == clean.rows[:-1]) & (breaks[clean.ends[:-1]] == breaks[clean.starts[1:]])
         self.followed_twice = self.followed[:-1] & self.followed[1:]

@@ -57,6 +57,12 @@ def test_equals_brute_force(spark):
         assert len(found) > 100
 
 
+def test_words_that_name_a_language_stay_apart(spark):
+    rows = [(i, f"la casa de en. {lang}. {lang}", lang) for i in range(20) for lang in ("de", "en", "fr")]
+    found = sorted(map(tuple, phrases(documents(spark, rows).coalesce(1)).collect()))
+    assert found == brute_force(rows, 10)
+
+
 def test_scores_stay_exact_beyond_64_bits(spark):
     rows = [(3 * 10**9 + 1, 7 * 10**9, 9 * 10**9 + 3), (10**15, 10**15, 10**15 + 1), (10, 10, 10), (10**15, 10**15, 10**15)]
     found = spark.createDataFrame(rows, "a long, l long, r long").select("*", _score(F.col("a"), F.col("l"), F.col("r"))).collect()
