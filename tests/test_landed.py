@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from coinpulse.plans.incremental import ALL_TABLES, Refresh
 from coinpulse.plans.landed import take_landed
-from coinpulse.sources.raw import MARKETS, TRENDING, read_raw
+from coinpulse.sources.raw import MARKETS, TRENDING, filed_by, read_raw
 from coinpulse.sources.store import TableStore
 from coinpulse.streaming.jobs import refresh_from_files
 from tests.builders import coin, loaded, raw_rows
@@ -52,3 +52,12 @@ def test_late_rows_are_counted_and_corrected_for(spark, store_root):
     assert "mart_top_movers" not in late and store.row_count("mart_top_movers") == 2
     found = store.read("int_coins_enriched").where("fetched_at = '2024-01-12'").first()
     assert (found.prev_price, found.price_diff) == (2.0, 1.0)
+
+
+def test_a_feed_filed_by_landing_date_is_read_a_date_at_a_time(spark, tmp_path):
+    raw = raw_rows(spark, [(coin("a", float(hours), 1.0), "2024-01-01T00:00:00Z", loaded(hours)) for hours in (0, 1, 1, 24)])
+    filed = filed_by(raw, F.to_date("loaded_at"), "landed_on", str(tmp_path / "filed"))
+    assert filed.count() == raw.count() and filed.drop("landed_on").exceptAll(raw).isEmpty()
+    for file in (tmp_path / "filed" / "landed_on=2024-01-01").glob("*.parquet"):
+        file.write_bytes(b"broken on purpose: reading it fails")
+    assert [r.loaded_at for r in filed.where("landed_on = '2024-01-02'").collect()] == [r.loaded_at for r in raw.where("loaded_at >= '2024-01-02'").collect()]
